@@ -19,16 +19,22 @@ A window with an ORDER BY but no PARTITION BY puts every row into one task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from ledgerline.session import run_folder
 
+# The per-slice pass runs in Python workers, which need not have this package
+# installed: ship this module's functions by value with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 POS = "seq_pos"
 RUN_START = "seq_run_start"
 RUN_SUM = "seq_sum"
@@ -137,43 +143,34 @@ def sequence(
         *[F.min_by(k, _LOCAL).alias(f"_first_{i}") for i, k in enumerate(run_cols)],
         *[F.max_by(k, _LOCAL).alias(f"_last_{i}") for i, k in enumerate(run_cols)],
     )
-    # At most one row per slice: a single ordered pass over it is cheap.
-    before = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, 0)
-    prev = Window.orderBy(_SLICE)
-    offsets = per_slice.withColumns(
+    # One summary row per slice: the table's size is the slice count, a
+    # setting, so it is collected and the offsets become array literals.
+    summaries = sorted(per_slice.collect(), key=lambda r: r[_SLICE])
+    offsets = _slice_offsets(summaries, len(run_cols))
+    width = max([r[_SLICE] for r in summaries], default=-1) + 1
+
+    def lookup(field: str) -> Column:
+        values = [0] * width
+        for o in offsets:
+            values[o["slice"]] = o[field]
+        return F.element_at(
+            F.array(*[F.lit(v).cast("long") for v in values]) if values else F.array().cast("array<bigint>"),
+            F.col(_SLICE) + 1,
+        )
+
+    result = staged.withColumns(
         {
-            "_off_n": F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"),
-            "_off_sum": F.coalesce(F.sum("_tsum").over(before), F.lit(0)).cast("long"),
-            "_off_cnt": F.coalesce(F.sum("_tcnt").over(before), F.lit(0)).cast("long"),
+            "_n": lookup("n"),
+            "_off_n": lookup("off_n"),
+            "_off_sum": lookup("off_sum"),
+            "_off_cnt": lookup("off_cnt"),
+            "_first_run_global": lookup("first_run_global"),
         }
     )
-    if run_key:
-        continues = F.lag(F.lit(True), 1, False).over(prev)
-        for i in range(len(run_cols)):
-            continues = continues & F.col(f"_first_{i}").eqNullSafe(
-                F.lag(f"_last_{i}").over(prev)
-            )
-        offsets = offsets.withColumn("_continues", continues)
-        restart = (F.col("_last_runloc") > 0) | ~F.col("_continues")
-        offsets = offsets.withColumn(
-            "_last_run_global",
-            F.last(
-                F.when(restart, F.col("_off_n") + F.col("_last_runloc")), ignorenulls=True
-            ).over(upto),
-        ).withColumn(
-            "_first_run_global",
-            F.when(F.col("_continues"), F.lag("_last_run_global").over(prev)).otherwise(
-                F.col("_off_n")
-            ),
-        )
-    else:
-        offsets = offsets.withColumn("_first_run_global", F.col("_off_n"))
-    offsets = offsets.select(
-        _SLICE, "_n", "_off_n", "_off_sum", "_off_cnt", "_first_run_global"
+    offsets_df = spark.createDataFrame(
+        [(o["slice"], o["n"], o["off_n"]) for o in offsets],
+        f"{_SLICE} int, _n long, _off_n long",
     )
-
-    result = staged.join(F.broadcast(offsets), _SLICE)
     added: dict[str, Column] = {POS: F.col("_off_n") + F.col(_LOCAL)}
     if run_key:
         added[RUN_START] = F.when(F.col(_RUNLOC) == 0, F.col("_first_run_global")).otherwise(
@@ -184,7 +181,7 @@ def sequence(
         added[RUN_COUNT] = total_cnt
         added[RUN_SUM] = F.when(total_cnt > 0, F.col("_off_sum") + F.col(_RSUM))
     if value is not None and moving > 1:
-        fix = _head_corrections(staged, offsets, moving)
+        fix = _head_corrections(staged, offsets_df, moving)
         result = result.join(F.broadcast(fix), [_SLICE, _LOCAL], "left")
         wcnt = F.col(_WCNT) + F.coalesce(F.col("_fix_cnt"), F.lit(0))
         added[WINDOW_COUNT] = wcnt
@@ -233,6 +230,41 @@ def _head_corrections(staged: DataFrame, offsets: DataFrame, moving: int) -> Dat
     )
 
 
+def _slice_offsets(summaries: list, run_width: int) -> list[dict]:
+    """Offsets of each slice from the summaries of all slices, in slice order:
+    rows, value sum and value count before it, and the global position where
+    its first run of equal run-key values starts (runs may span slices)."""
+    out = []
+    off_n = off_sum = off_cnt = 0
+    prev = None
+    prev_last_run_global = 0
+    for r in summaries:
+        continues = prev is not None and all(
+            r[f"_first_{i}"] == prev[f"_last_{i}"] for i in range(run_width)
+        )
+        first_run_global = prev_last_run_global if continues else off_n
+        if r["_last_runloc"] > 0 or not continues:
+            last_run_global = off_n + r["_last_runloc"]
+        else:
+            last_run_global = prev_last_run_global
+        out.append(
+            {
+                "slice": r[_SLICE],
+                "n": r["_n"],
+                "off_n": off_n,
+                "off_sum": off_sum,
+                "off_cnt": off_cnt,
+                "first_run_global": first_run_global,
+            }
+        )
+        off_n += r["_n"]
+        off_sum += r["_tsum"]
+        off_cnt += r["_tcnt"]
+        prev = r
+        prev_last_run_global = last_run_global
+    return out
+
+
 def _unscaled(name: str, t: DecimalType) -> Column:
     return (F.col(name) * F.lit(10**t.scale)).cast("long")
 

@@ -300,11 +300,13 @@ GRID_POINTS = 1000
 def approx_product_revenue_percentile(spark: SparkSession, folder: str) -> DataFrame:
     """Completed revenue per selling product and its approximate ascending percent
     rank, read off a grid of revenue quantiles instead of a global sort."""
+    products = merged_products(spark, folder).select("product_id")
     totals = (
         completed(merged_sales(spark, folder))
         .groupBy("product_id")
         .agg(F.sum("total_amount").alias("total_revenue"))
         .where(F.col("total_revenue") > 0)
+        .join(products, "product_id", "left_semi")
     )
     fractions = [i / GRID_POINTS for i in range(1, GRID_POINTS + 1)]
     summary = totals.agg(

@@ -90,17 +90,52 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
+def _split(row):
+    """Exact part (everything but floats) and float part of a row."""
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, float) and not (v.is_integer() and abs(v) < 1e15):
+            exact.append("<float>")
+            floats.append(v)
+        elif isinstance(v, float) and math.isnan(v):
+            exact.append(None)
+        else:
+            exact.append(_norm(v))
+    return tuple(exact), floats
+
+
+def _close(a, b):
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b))
+
+
 def assert_same_rows(spark_df, sql: str, folder: str, columns=None):
-    """The Spark result and the DuckDB result hold the same multiset of rows."""
+    """The Spark result and the DuckDB result hold the same multiset of rows.
+
+    Doubles compare with a relative tolerance of 1e-9: means of doubles depend
+    on summation order, which differs between engines and partitionings."""
     columns = columns or spark_df.columns
-    got = normalized(spark_df.select(*columns).collect())
+    got_rows = spark_df.select(*columns).collect()
     con = duck(folder)
     rel = con.sql(sql)
     assert list(rel.columns) == list(columns), (rel.columns, columns)
-    want = normalized(rel.fetchall())
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
-    )
+    want_rows = rel.fetchall()
+    got = normalized(got_rows)
+    want = normalized(want_rows)
+    if got == want:
+        return
+    assert len(got_rows) == len(want_rows), (len(got_rows), len(want_rows))
+    buckets: dict = {}
+    for row in want_rows:
+        key, floats = _split(row)
+        buckets.setdefault(key, []).append(floats)
+    unmatched = []
+    for row in got_rows:
+        key, floats = _split(row)
+        candidates = buckets.get(key, [])
+        for i, cand in enumerate(candidates):
+            if _close(floats, cand):
+                candidates.pop(i)
+                break
+        else:
+            unmatched.append(row)
+    assert not unmatched, f"{len(unmatched)} rows unmatched, e.g. {unmatched[:3]}"

@@ -94,11 +94,11 @@ def _split(row):
     """Exact part (everything but floats) and float part of a row."""
     exact, floats = [], []
     for v in row:
-        if isinstance(v, float) and not (v.is_integer() and abs(v) < 1e15):
+        if isinstance(v, float) and math.isnan(v):
+            exact.append(None)
+        elif isinstance(v, float):
             exact.append("<float>")
             floats.append(v)
-        elif isinstance(v, float) and math.isnan(v):
-            exact.append(None)
         else:
             exact.append(_norm(v))
     return tuple(exact), floats

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import checks, consolidation, extracts, kpis, lod_views, reports
+from ledgerline.plans import checks, consolidation, extracts, kpis, lod_views, reconciliation, reports
 from ledgerline.plans.sql import reference_queries
 from tests.conftest import assert_same_rows, table_folder
 
@@ -16,6 +16,7 @@ QUERIES = {
     **{n: getattr(extracts, n) for n in dir(extracts) if not n.startswith("_")},
     **{n: getattr(kpis, n) for n in dir(kpis) if not n.startswith("_")},
     **{n: getattr(lod_views, n) for n in dir(lod_views) if not n.startswith("_")},
+    **{n: getattr(reconciliation, n) for n in dir(reconciliation) if not n.startswith("_")},
 }
 
 REFERENCE = reference_queries()

@@ -10,11 +10,14 @@ A window with an ORDER BY but no PARTITION BY puts every row into one task.
    each row its local index, local running sum and count, its local moving
    window, and the local start of its run of equal "run key" values.
 3. The result is written once as a stage table in the job's run folder, which
-   fixes the slice numbers and cuts the lineage.
-4. A table with one row per slice (its size is the slice count, a setting, not
-   the data) gives the offsets of each slice; it is broadcast back.  The first
-   rows of each slice borrow their moving-window predecessors from the last
-   rows of earlier slices through another slice-bounded table.
+   fixes the slice numbers and cuts the lineage.  While it is written, each
+   slice reports a small summary (rows, totals, first and last run keys and
+   its last few rows) through an accumulator.
+4. From the summaries (one per slice: their number is the slice count, a
+   setting, not the data) the driver derives each slice's offsets and what the
+   first rows of each slice take into their moving windows from earlier
+   slices; they are applied to the stage table as array literals, a narrow
+   projection with no further shuffle or join.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.accumulators import AccumulatorParam
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
@@ -129,48 +133,37 @@ def sequence(
             for name in (_LOCAL, _RSUM, _RCNT, _WSUM, _WCNT, _RUNLOC)
         ]
     )
-    local_pass = _make_local_pass(run_cols, max(moving, 1))
+    # Each slice reports its summary (rows, totals, first and last run keys,
+    # last rows) through an accumulator keyed by slice: the summaries arrive
+    # with the write itself, and a re-run task only rewrites its own entry.
+    summaries_acc = spark.sparkContext.accumulator({}, _SliceSummaries())
+    lookback = max(moving, 1) - 1
+    local_pass = _make_local_pass(run_cols, max(moving, 1), summaries_acc)
     staged_plan = ranged.mapInPandas(local_pass, out_schema)
     stage_path = run_folder(spark, "sequence")
     staged_plan.write.parquet(stage_path)
     staged = spark.read.schema(out_schema).parquet(stage_path)
 
-    per_slice = staged.groupBy(_SLICE).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by(_RSUM, _LOCAL).alias("_tsum"),
-        F.max_by(_RCNT, _LOCAL).alias("_tcnt"),
-        F.max_by(_RUNLOC, _LOCAL).alias("_last_runloc"),
-        *[F.min_by(k, _LOCAL).alias(f"_first_{i}") for i, k in enumerate(run_cols)],
-        *[F.max_by(k, _LOCAL).alias(f"_last_{i}") for i, k in enumerate(run_cols)],
-    )
-    # One summary row per slice: the table's size is the slice count, a
-    # setting, so it is collected and the offsets become array literals.
-    summaries = sorted(per_slice.collect(), key=lambda r: r[_SLICE])
-    offsets = _slice_offsets(summaries, len(run_cols))
-    width = max([r[_SLICE] for r in summaries], default=-1) + 1
+    # One summary per slice: their number is the slice count, a setting, so
+    # the offsets are computed here and applied as array literals.
+    summaries = [summaries_acc.value[k] for k in sorted(summaries_acc.value)]
+    offsets = _slice_offsets(summaries, lookback)
+    width = max([o["slice"] for o in offsets], default=-1) + 1
 
     def lookup(field: str) -> Column:
         values = [0] * width
         for o in offsets:
             values[o["slice"]] = o[field]
-        return F.element_at(
-            F.array(*[F.lit(v).cast("long") for v in values]) if values else F.array().cast("array<bigint>"),
-            F.col(_SLICE) + 1,
-        )
+        return _element(values, F.col(_SLICE))
 
     result = staged.withColumns(
         {
-            "_n": lookup("n"),
             "_off_n": lookup("off_n"),
             "_off_sum": lookup("off_sum"),
             "_off_cnt": lookup("off_cnt"),
             "_first_run_global": lookup("first_run_global"),
         }
     )
-    offsets_df = spark.createDataFrame(
-        [(o["slice"], o["n"], o["off_n"]) for o in offsets],
-        f"{_SLICE} int, _n long, _off_n long",
-    )
     added: dict[str, Column] = {POS: F.col("_off_n") + F.col(_LOCAL)}
     if run_key:
         added[RUN_START] = F.when(F.col(_RUNLOC) == 0, F.col("_first_run_global")).otherwise(
@@ -181,13 +174,18 @@ def sequence(
         added[RUN_COUNT] = total_cnt
         added[RUN_SUM] = F.when(total_cnt > 0, F.col("_off_sum") + F.col(_RSUM))
     if value is not None and moving > 1:
-        fix = _head_corrections(staged, offsets_df, moving)
-        result = result.join(F.broadcast(fix), [_SLICE, _LOCAL], "left")
-        wcnt = F.col(_WCNT) + F.coalesce(F.col("_fix_cnt"), F.lit(0))
+        fix_sum = [0] * (width * lookback)
+        fix_cnt = [0] * (width * lookback)
+        for o in offsets:
+            for i, (fs, fc) in enumerate(o["head_fix"]):
+                fix_sum[o["slice"] * lookback + i] = fs
+                fix_cnt[o["slice"] * lookback + i] = fc
+        head = F.col(_LOCAL) < lookback
+        at = F.col(_SLICE) * lookback + F.col(_LOCAL)
+        wcnt = F.col(_WCNT) + F.when(head, _element(fix_cnt, at)).otherwise(0)
+        wsum = F.col(_WSUM) + F.when(head, _element(fix_sum, at)).otherwise(0)
         added[WINDOW_COUNT] = wcnt
-        added[WINDOW_SUM] = F.when(
-            wcnt > 0, F.col(_WSUM) + F.coalesce(F.col("_fix_sum"), F.lit(0))
-        )
+        added[WINDOW_SUM] = F.when(wcnt > 0, wsum)
     result = result.withColumns(added)
     result = result.withColumns(
         {name: F.when(F.col(f"_seq_nn_{name}"), F.col(name)) for name in longs}
@@ -203,68 +201,88 @@ def sequence(
     return result.select(*carry, *added.keys())
 
 
-def _head_corrections(staged: DataFrame, offsets: DataFrame, moving: int) -> DataFrame:
-    """Moving-window contributions that the first rows of each slice take from
-    the last rows of earlier slices.  Both sides hold at most ``moving - 1``
-    rows per slice."""
-    lookback = moving - 1
-    with_pos = staged.join(F.broadcast(offsets.select(_SLICE, "_n", "_off_n")), _SLICE)
-    tails = with_pos.where(F.col(_LOCAL) >= F.col("_n") - lookback).select(
-        (F.col("_off_n") + F.col(_LOCAL)).alias("_tpos"), _V, _F
-    )
-    heads = (
-        with_pos.where(F.col(_LOCAL) < lookback)
-        .select(
-            _SLICE,
-            _LOCAL,
-            "_off_n",
-            F.explode(F.sequence(F.lit(1), F.lit(lookback))).alias("_back"),
-        )
-        .withColumn("_tpos", F.col("_off_n") + F.col(_LOCAL) - F.col("_back"))
-        .where((F.col("_tpos") >= 0) & (F.col("_tpos") < F.col("_off_n")))
-    )
-    return (
-        heads.join(tails, "_tpos")
-        .groupBy(_SLICE, _LOCAL)
-        .agg(F.sum(F.col(_V) * F.col(_F)).alias("_fix_sum"), F.sum(_F).alias("_fix_cnt"))
+def _element(values: list[int], index: Column) -> Column:
+    """``values[index]`` from a literal array of longs (0-based index)."""
+    if not values:
+        return F.lit(0).cast("long")
+    return F.element_at(
+        F.array(*[F.lit(int(v)).cast("long") for v in values]), (index + 1).cast("int")
     )
 
 
-def _slice_offsets(summaries: list, run_width: int) -> list[dict]:
+def _same(a, b) -> bool:
+    return (a is None and b is None) or (a is not None and b is not None and a == b)
+
+
+def _slice_offsets(summaries: list[dict], lookback: int) -> list[dict]:
     """Offsets of each slice from the summaries of all slices, in slice order:
-    rows, value sum and value count before it, and the global position where
-    its first run of equal run-key values starts (runs may span slices)."""
+    rows, value sum and value count before it, the global position where its
+    first run of equal run-key values starts (runs may span slices), and what
+    its first ``lookback`` rows take into their moving windows from the last
+    rows of earlier slices."""
     out = []
     off_n = off_sum = off_cnt = 0
     prev = None
     prev_last_run_global = 0
+    carry_v: list[int] = []
+    carry_f: list[int] = []
     for r in summaries:
         continues = prev is not None and all(
-            r[f"_first_{i}"] == prev[f"_last_{i}"] for i in range(run_width)
+            _same(a, b) for a, b in zip(r["first"], prev["last"])
         )
         first_run_global = prev_last_run_global if continues else off_n
-        if r["_last_runloc"] > 0 or not continues:
-            last_run_global = off_n + r["_last_runloc"]
+        if r["last_runloc"] > 0 or not continues:
+            last_run_global = off_n + r["last_runloc"]
         else:
             last_run_global = prev_last_run_global
+        head_fix = []
+        for i in range(lookback):
+            take = lookback - i
+            vs, fs = carry_v[-take:] if carry_v else [], carry_f[-take:] if carry_f else []
+            head_fix.append((sum(vs), sum(fs)))
         out.append(
             {
-                "slice": r[_SLICE],
-                "n": r["_n"],
+                "slice": r["slice"],
                 "off_n": off_n,
                 "off_sum": off_sum,
                 "off_cnt": off_cnt,
                 "first_run_global": first_run_global,
+                "head_fix": head_fix,
             }
         )
-        off_n += r["_n"]
-        off_sum += r["_tsum"]
-        off_cnt += r["_tcnt"]
+        off_n += r["n"]
+        off_sum += r["tsum"]
+        off_cnt += r["tcnt"]
+        if lookback:
+            carry_v = (carry_v + r["tail_v"])[-lookback:]
+            carry_f = (carry_f + r["tail_f"])[-lookback:]
         prev = r
         prev_last_run_global = last_run_global
     return out
 
 
+class _SliceSummaries(AccumulatorParam):
+    """Accumulates ``{slice: summary}`` dictionaries."""
+
+    def zero(self, value):
+        return {}
+
+    def addInPlace(self, value1, value2):
+        value1.update(value2)
+        return value1
+
+
+def _plain(v):
+    """A run-key value as a plain, comparable Python value (None for any null)."""
+    if v is None or v is pd.NaT:
+        return None
+    if isinstance(v, float) and np.isnan(v):
+        return None
+    if isinstance(v, np.generic):
+        return v.item()
+    return v
+
+
 def _unscaled(name: str, t: DecimalType) -> Column:
     return (F.col(name) * F.lit(10**t.scale)).cast("long")
 
@@ -280,10 +298,12 @@ def _null_safe_equal(a: pd.Series, b: pd.Series) -> np.ndarray:
     return same | (a_null & b_null)
 
 
-def _make_local_pass(run_key: list[str], moving: int):
+def _make_local_pass(run_key: list[str], moving: int, summaries):
     lookback = moving - 1
 
     def local_pass(batches):
+        slice_id = None
+        first_key = None
         local = 0
         rsum = 0
         rcnt = 0
@@ -295,6 +315,9 @@ def _make_local_pass(run_key: list[str], moving: int):
             n = len(pdf)
             if n == 0:
                 continue
+            if slice_id is None:
+                slice_id = int(pdf[_SLICE].iloc[0])
+                first_key = [_plain(pdf[k].iloc[0]) for k in run_key]
             v = pdf[_V].to_numpy(dtype=np.int64) * pdf[_F].to_numpy(dtype=np.int64)
             f = pdf[_F].to_numpy(dtype=np.int64)
             idx = np.arange(local, local + n, dtype=np.int64)
@@ -349,5 +372,21 @@ def _make_local_pass(run_key: list[str], moving: int):
             if lookback > 0:
                 tail_v = ext_v[-lookback:]
                 tail_f = ext_f[-lookback:]
+        if slice_id is not None:
+            summaries.add(
+                {
+                    slice_id: {
+                        "slice": slice_id,
+                        "n": local,
+                        "tsum": rsum,
+                        "tcnt": rcnt,
+                        "last_runloc": run_start,
+                        "first": first_key,
+                        "last": [_plain(x) for x in (last_key or [])],
+                        "tail_v": [int(x) for x in tail_v],
+                        "tail_f": [int(x) for x in tail_f],
+                    }
+                }
+            )
 
     return local_pass

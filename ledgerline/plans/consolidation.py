@@ -127,17 +127,56 @@ def run_consolidation(
     """Build and write the enriched fact and both clean dimensions as a new version
     under ``output``, logging the row counts of every stage.
 
+    Extract counts come from one job over the source files; every other count
+    is observed while the outputs are written, so logging costs no extra pass.
     A failed read or write raises and leaves earlier versions as they were."""
-    for table in ("customers_a", "customers_b", "products_a", "products_b", "purchases_a", "purchases_b"):
-        read_table(spark, folder, table)
-    version = new_version_path(output)
-    stages = {(r["entity"], r["stage"]): r["row_count"] for r in _source_stage_counts(spark, folder)}
-    for (entity, stage), n in sorted(stages.items()):
-        log.info("%s after %s: %d rows", entity, stage, n)
+    sources = {
+        ("customers", "a"): "customers_a",
+        ("customers", "b"): "customers_b",
+        ("products", "a"): "products_a",
+        ("products", "b"): "products_b",
+        ("sales", "a"): "purchases_a",
+        ("sales", "b"): "purchases_b",
+    }
+    extract = union_all(
+        [
+            read_table(spark, folder, table).agg(
+                F.lit(entity).alias("entity"), F.lit(f"extract_{side}").alias("stage"),
+                F.count(F.lit(1)).alias("row_count"),
+            )
+            for (entity, side), table in sources.items()
+        ]
+    )
+    stages = {(r["entity"], r["stage"]): r["row_count"] for r in extract.collect()}
+    for entity in ("customers", "products", "sales"):
+        stages[(entity, "union")] = stages[(entity, "extract_a")] + stages[(entity, "extract_b")]
 
+    version = new_version_path(output)
+    # The clean dimensions are written first and the fact joins the written
+    # tables: each dimension is merged and cleaned once, and the join sees
+    # their real sizes when it chooses between broadcast and sort-merge.
+    customers_seen = Observation("customers")
+    products_seen = Observation("products")
+    customers_path = f"{version}/customers"
+    products_path = f"{version}/products"
+    clean_customers(spark, folder).observe(
+        customers_seen, F.count(F.lit(1)).alias("rows")
+    ).write.mode("errorifexists").parquet(customers_path)
+    clean_products(spark, folder).observe(
+        products_seen, F.count(F.lit(1)).alias("rows")
+    ).write.mode("errorifexists").parquet(products_path)
+
+    merged = Observation("merged_sales")
     unmatched = Observation("unmatched")
     final = Observation("final")
-    attached = _attached(spark, folder, sales_primary).observe(
+    sales = merged_sales(spark, folder, sales_primary).observe(
+        merged, F.count(F.lit(1)).alias("rows")
+    )
+    attached = attach_dimensions(
+        sales,
+        spark.read.schema(CUSTOMERS).parquet(customers_path),
+        spark.read.schema(PRODUCTS).parquet(products_path),
+    ).observe(
         unmatched,
         F.count_if(missing_customer()).alias("sales_missing_customer"),
         F.count_if(missing_product()).alias("sales_missing_product"),
@@ -147,34 +186,37 @@ def run_consolidation(
     )
     fact_path = f"{version}/sales_enriched"
     fact.write.mode("errorifexists").parquet(fact_path)
+
+    stages[("customers", "dedup")] = customers_seen.get["rows"]
+    stages[("products", "dedup")] = products_seen.get["rows"]
+    stages[("sales", "dedup")] = merged.get["rows"]
+    stages[("sales", "final")] = final.get["rows"]
+    for entity in ("customers", "products", "sales"):
+        for stage in ("extract_a", "extract_b", "union", "dedup"):
+            log.info("%s after %s: %d rows", entity, stage, stages[(entity, stage)])
+    log.info("sales after final: %d rows", stages[("sales", "final")])
     missing = unmatched.get
     if missing["sales_missing_customer"]:
         log.error("%d sales have no customer name", missing["sales_missing_customer"])
     if missing["sales_missing_product"]:
         log.error("%d sales have no product name", missing["sales_missing_product"])
-    stages[("sales", "final")] = final.get["rows"]
-    log.info("sales after final: %d rows", stages[("sales", "final")])
-
-    customers_path = f"{version}/customers"
-    products_path = f"{version}/products"
-    clean_customers(spark, folder).write.mode("errorifexists").parquet(customers_path)
-    clean_products(spark, folder).write.mode("errorifexists").parquet(products_path)
     return ConsolidationRun(
-        fact_path, customers_path, products_path, {**stages, **{("sales", k): v for k, v in missing.items()}}
+        fact_path,
+        customers_path,
+        products_path,
+        {**stages, **{("sales", k): v for k, v in missing.items()}},
     )
 
 
-def _source_stage_counts(spark: SparkSession, folder: str) -> list:
+def read_run(spark: SparkSession, run: ConsolidationRun) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The enriched fact and clean customers and products written by a run."""
     return (
-        stage_counts_sources(spark, folder).collect()
+        spark.read.schema(ENRICHED).parquet(run.fact_path),
+        spark.read.schema(CUSTOMERS).parquet(run.customers_path),
+        spark.read.schema(PRODUCTS).parquet(run.products_path),
     )
 
 
-def stage_counts_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """The extract, union and dedup counts of :func:`stage_counts` (bounded: 12 rows)."""
-    return stage_counts(spark, folder).where(F.col("stage") != "final")
-
-
 def consolidate(spark: SparkSession, folder: str) -> DataFrame:
     """Run the consolidation job into a new run folder and return the written fact."""
     run = run_consolidation(spark, folder, run_folder(spark, "consolidate"))

@@ -9,7 +9,9 @@ from ledgerline.operators import reconcile
 from ledgerline.operators.merge import stack_sources
 from ledgerline.operators.quality import union_all
 from ledgerline.plans.inputs import consolidated, merged_customers, merged_products, merged_sales
+from ledgerline.plans.consolidation import read_run, run_consolidation
 from ledgerline.session import run_folder
+from ledgerline.sources.versions import new_version_path
 from ledgerline.sources.tables import read_table
 
 ENTITIES = [
@@ -70,13 +72,24 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reconcile_sections(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_sections(
+    spark: SparkSession,
+    folder: str,
+    fact: DataFrame | None = None,
+    customers: DataFrame | None = None,
+    products: DataFrame | None = None,
+) -> DataFrame:
     """The ten sections of the root-cause report as rows ``(section, metric, item, value)``:
     stage comparison per entity, key differences per entity, orphan keys of the
     enriched fact against the clean dimensions, and the status and category
-    distributions.  Key lists stay rows; nothing is collected."""
-    data = consolidated(spark, folder)
-    transformed = {"customers": data.customers, "products": data.products, "sales": data.fact}
+    distributions.  Key lists stay rows; nothing is collected.
+
+    The transformed tables default to the consolidation plan; pass the tables a
+    consolidation run wrote to compare the raw sources with its real output."""
+    if fact is None or customers is None or products is None:
+        data = consolidated(spark, folder)
+        fact, customers, products = data.fact, data.customers, data.products
+    transformed = {"customers": customers, "products": products, "sales": fact}
     parts = []
     for entity, prefix, key in ENTITIES:
         raw = _raw(spark, folder, prefix)
@@ -100,14 +113,14 @@ def reconcile_sections(spark: SparkSession, folder: str) -> DataFrame:
     for entity, prefix, key in ENTITIES:
         diff = reconcile.key_diff(_raw(spark, folder, prefix), transformed[entity], key, entity)
         section = f"{entity[:-1] if entity != 'sales' else 'sales'}_mismatches"
+        counts = diff.agg(
+            F.count_if(F.col("side") == "missing_in_transformed").alias("missing_count"),
+            F.count_if(F.col("side") == "extra_in_transformed").alias("extra_count"),
+        )
         parts.append(
-            diff.groupBy("side")
-            .agg(F.count(F.lit(1)).alias("value"))
-            .select(
+            counts.unpivot([], ["missing_count", "extra_count"], "metric", "value").select(
                 F.lit(section).alias("section"),
-                F.concat(F.regexp_replace("side", "_in_transformed", ""), F.lit("_count")).alias(
-                    "metric"
-                ),
+                "metric",
                 F.lit(None).cast("string").alias("item"),
                 F.col("value").cast("long"),
             )
@@ -121,10 +134,10 @@ def reconcile_sections(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     for fk, parent, section in (
-        ("customer_id", data.customers, "customer_fk_analysis"),
-        ("product_id", data.products, "product_fk_analysis"),
+        ("customer_id", customers, "customer_fk_analysis"),
+        ("product_id", products, "product_fk_analysis"),
     ):
-        prof = reconcile.orphan_profile(data.fact, parent, fk, fk, fk)
+        prof = reconcile.orphan_profile(fact, parent, fk, fk, fk)
         parts.append(
             prof.select(
                 F.lit(section).alias("section"),
@@ -133,7 +146,7 @@ def reconcile_sections(spark: SparkSession, folder: str) -> DataFrame:
                 F.col("orphaned_record_count").cast("long").alias("value"),
             )
         )
-        counts = data.fact.agg(F.count_distinct(fk).alias("child_key_count")).crossJoin(
+        counts = fact.agg(F.count_distinct(fk).alias("child_key_count")).crossJoin(
             parent.agg(F.count_distinct(fk).alias("parent_key_count"))
         ).crossJoin(prof.agg(F.count(F.lit(1)).alias("total_orphaned_keys")))
         parts.append(
@@ -147,8 +160,8 @@ def reconcile_sections(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     for df, column, section in (
-        (data.fact, "status", "sales_status_distribution"),
-        (data.products, "category", "product_category_distribution"),
+        (fact, "status", "sales_status_distribution"),
+        (products, "category", "product_category_distribution"),
     ):
         prof = reconcile.column_profile(df, column)
         parts.append(
@@ -176,10 +189,13 @@ def reconcile_sections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The root-cause report: ten sections written as JSON lines and returned as rows.
-
-    ``output`` defaults to a new run folder under the checkpoint root."""
-    sections = reconcile_sections(spark, folder)
-    path = output or run_folder(spark, "reconcile_report")
-    sections.write.mode("overwrite").json(path)
+    """The root-cause report of a consolidation run: the job runs, then its written
+    tables are compared with the raw sources in ten sections, written as a new
+    JSON-lines version under ``output`` (default: a run folder) and returned."""
+    root = output or run_folder(spark, "reconcile_report")
+    run = run_consolidation(spark, folder, f"{root}/consolidated")
+    fact, customers, products = read_run(spark, run)
+    sections = reconcile_sections(spark, folder, fact, customers, products)
+    path = new_version_path(f"{root}/report")
+    sections.write.mode("errorifexists").json(path)
     return spark.read.schema(sections.schema).json(path)

@@ -254,9 +254,12 @@ def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_with_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers with at least one sale of any status, all ten columns, once each."""
-    sales = merged_sales(spark, folder).select("customer_id")
-    return merged_customers(spark, folder).join(sales, "customer_id", "left_semi")
+    """Customers with at least one sale of any status, all ten columns, once each.
+
+    The buyers are reduced to distinct keys first (map-side), so a customer with
+    a large share of the sales is one row before the semi join."""
+    buyers = merged_sales(spark, folder).select("customer_id").distinct()
+    return merged_customers(spark, folder).join(buyers, "customer_id", "left_semi")
 
 
 def customer_spend_all(spark: SparkSession, folder: str) -> DataFrame:

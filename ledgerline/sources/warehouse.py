@@ -36,7 +36,7 @@ def has_repeated_key(df: DataFrame, key: str) -> bool:
 
 def has_unknown_reference(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> bool:
     """Whether a non-null ``child.fk`` value is missing from ``parent.pk``."""
-    refs = child.select(fk).where(F.col(fk).isNotNull())
+    refs = child.select(fk).where(F.col(fk).isNotNull()).distinct()
     unknown = refs.join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
     return len(unknown.limit(1).collect()) > 0
 

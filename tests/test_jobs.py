@@ -145,3 +145,40 @@ def test_approx_queries_within_bounds(spark):
         assert abs(r["revenue_percentile_approx"] - exact_rank[r["product_id"]]) <= 0.01
 
 
+
+
+def test_consolidation_run_logs_the_stage_counts(spark, tmp_path):
+    folder = table_folder("odd")
+    run = consolidation.run_consolidation(spark, folder, str(tmp_path / "out"))
+    want = {
+        (e, s): n
+        for e, s, n in duck(folder).sql(reference_sql("stage_counts")).fetchall()
+    }
+    got = {k: v for k, v in run.counts.items() if k in want}
+    assert got == want
+    fact, customers, products = consolidation.read_run(spark, run)
+    assert fact.count() == want[("sales", "final")]
+    assert customers.count() == want[("customers", "dedup")]
+    assert products.count() == want[("products", "dedup")]
+
+
+def test_reconcile_report_has_ten_sections_matching_compare_stages(spark):
+    from ledgerline.plans import reconciliation
+
+    folder = table_folder("odd")
+    report = reconciliation.reconcile_report(spark, folder)
+    sections = {r["section"] for r in report.select("section").distinct().collect()}
+    assert sections == {
+        "customers_comparison", "products_comparison", "sales_comparison",
+        "customer_mismatches", "product_mismatches", "sales_mismatches",
+        "customer_fk_analysis", "product_fk_analysis",
+        "sales_status_distribution", "product_category_distribution",
+    }
+    stages = {r["entity"]: r for r in reconciliation.compare_stages(spark, folder).collect()}
+    got = {
+        (r["section"], r["metric"]): r["value"]
+        for r in report.where(F.col("section").endswith("_comparison")).collect()
+    }
+    for entity, row in stages.items():
+        for metric in ("raw_record_count", "transformed_record_count", "null_values_raw"):
+            assert got[(f"{entity}_comparison", metric)] == row[metric]

@@ -114,17 +114,17 @@ def sequence(
         run_cols.append(name)
         if name in longs:
             run_cols.append(f"_seq_nn_{name}")
-    prepared = prepared.withColumns(
-        {
-            **{f"_seq_nn_{name}": F.col(name).isNotNull() for name in longs},
-            **{name: F.coalesce(F.col(name), F.lit(0).cast("long")) for name in longs},
-        }
-    )
-
+    # The fill happens after the sort, so a null ordering key still sorts as null.
     ranged = (
         prepared.repartitionByRange(slices, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(_SLICE, F.spark_partition_id())
+        .withColumns(
+            {
+                **{f"_seq_nn_{name}": F.col(name).isNotNull() for name in longs},
+                **{name: F.coalesce(F.col(name), F.lit(0).cast("long")) for name in longs},
+            }
+        )
     )
     out_schema = StructType(
         ranged.schema.fields

@@ -247,7 +247,7 @@ def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
         with_cohort.groupBy("cohort_month", "order_month")
         .agg(
             F.count(F.lit(1)).alias("active_customers"),
-            F.sum("revenue").alias("cohort_revenue"),
+            F.sum("revenue").cast("decimal(20,2)").alias("cohort_revenue"),
         )
         .orderBy("cohort_month", "order_month")
     )

@@ -147,9 +147,10 @@ def nightly_refresh(spark: SparkSession, folder: str, state: str | None = None)
 
     Equal stamps overlap between runs on purpose: a late change stamped exactly
     at the mark is still picked up, and re-applying one is harmless."""
+    resume = state is not None
     state = state or run_folder(spark, "nightly_refresh")
-    mark = read_mark(spark, state)
-    target_path = latest_committed(spark, f"{state}/sales")
+    mark = read_mark(spark, state) if resume else None
+    target_path = latest_committed(spark, f"{state}/sales") if resume else None
     target = (
         spark.read.schema(SALES_STAMPED).parquet(target_path)
         if target_path

@@ -58,32 +58,35 @@ def refresh_sales_target(
     initial_target: DataFrame,
     state: str,
     file_pattern: str | None = None,
+    resume: bool = True,
 ) -> DataFrame:
     """Keep ``<state>/sales`` current by upserting each micro-batch of changes.
 
-    Restarting with the same ``state`` resumes from the checkpoint."""
+    Restarting with the same ``state`` resumes from the checkpoint and from the
+    last committed version of the target.  ``resume=False`` declares ``state`` a
+    new, empty folder, so nothing is looked up."""
+    current = {"path": latest_committed(spark, f"{state}/sales") if resume else None}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = latest_committed(spark, f"{state}/sales")
-        target = (
-            spark.read.schema(SALES_STAMPED).parquet(current) if current else initial_target
-        )
+        path = current["path"]
+        target = spark.read.schema(SALES_STAMPED).parquet(path) if path else initial_target
         version = new_version_path(f"{state}/sales")
         upsert(target, batch, "sale_id").write.mode("errorifexists").parquet(version)
         commit(spark, version)
+        current["path"] = version
 
     run_available(change_stream(spark, changes_path, file_pattern), apply, f"{state}/checkpoint")
-    current = latest_committed(spark, f"{state}/sales")
-    if current is None:
+    if current["path"] is None:
         return initial_target
-    return spark.read.schema(SALES_STAMPED).parquet(current)
+    return spark.read.schema(SALES_STAMPED).parquet(current["path"])
 
 
 def incremental_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The sales target (purchases_a) kept current from the sale change stream."""
+    resume = state is not None
     state = state or run_folder(spark, "incremental_refresh")
     return refresh_sales_target(
-        spark, folder, read_table(spark, folder, "purchases_a"), state, "sale_changes.parquet"
+        spark, folder, read_table(spark, folder, "purchases_a"), state, "sale_changes.parquet", resume
     )
 
 
@@ -115,7 +118,11 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def maintain_monthly_extract(
-    spark: SparkSession, changes_path: str, state: str, file_pattern: str | None = None
+    spark: SparkSession,
+    changes_path: str,
+    state: str,
+    file_pattern: str | None = None,
+    resume: bool = True,
 ) -> DataFrame:
     """Keep the (month, customer, product) revenue extract of the newest version of
     every sale current from the change stream.
@@ -124,8 +131,10 @@ def maintain_monthly_extract(
     their new versions, so only the touched groups change; a group left with
     no sales disappears."""
 
+    committed = {"path": latest_committed(spark, f"{state}/state") if resume else None}
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = latest_committed(spark, f"{state}/state")
+        current = committed["path"]
         if current:
             versions = spark.read.schema(SALES_STAMPED).parquet(f"{current}/versions")
             extract = spark.read.schema(EXTRACT_STATE).parquet(f"{current}/extract")
@@ -176,9 +185,10 @@ def maintain_monthly_extract(
         refreshed.write.mode("errorifexists").parquet(f"{version}/versions")
         combined.write.mode("errorifexists").parquet(f"{version}/extract")
         commit(spark, version)
+        committed["path"] = version
 
     run_available(change_stream(spark, changes_path, file_pattern), apply, f"{state}/checkpoint")
-    current = latest_committed(spark, f"{state}/state")
+    current = committed["path"]
     if current is None:
         extract = spark.createDataFrame([], EXTRACT_STATE)
     else:
@@ -192,5 +202,6 @@ def maintain_monthly_extract(
 
 def streaming_monthly_extract(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The monthly revenue extract of the newest version of each changed sale."""
+    resume = state is not None
     state = state or run_folder(spark, "streaming_monthly_extract")
-    return maintain_monthly_extract(spark, folder, state, "sale_changes.parquet")
+    return maintain_monthly_extract(spark, folder, state, "sale_changes.parquet", resume)

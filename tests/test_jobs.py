@@ -182,3 +182,15 @@ def test_reconcile_report_has_ten_sections_matching_compare_stages(spark):
     for entity, row in stages.items():
         for metric in ("raw_record_count", "transformed_record_count", "null_values_raw"):
             assert got[(f"{entity}_comparison", metric)] == row[metric]
+
+
+def test_nightly_refresh_second_run_resumes_from_the_mark(spark):
+    folder = table_folder("odd")
+    state = os.path.join(tempfile.mkdtemp(prefix="nightly-"), "state")
+    first = extracts.nightly_refresh(spark, folder, state)
+    mark = extracts.read_mark(spark, state)
+    con = duck(folder)
+    assert mark == con.sql("SELECT max(last_modified) FROM sale_changes").fetchall()[0][0]
+    second = extracts.nightly_refresh(spark, folder, state)
+    assert _rows(second, "sale_id") == _rows(first, "sale_id")
+    assert extracts.read_mark(spark, state) == mark

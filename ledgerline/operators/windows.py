@@ -45,6 +45,7 @@ RUN_SUM = "seq_sum"
 RUN_COUNT = "seq_count"
 WINDOW_SUM = "seq_window_sum"
 WINDOW_COUNT = "seq_window_count"
+TOTAL = "seq_total"
 
 _SLICE = "_seq_slice"
 _LOCAL = "_seq_local"
@@ -73,6 +74,7 @@ def sequence(
     come back exact.  Added columns:
 
     * ``seq_pos``: 0-based position in the order.
+    * ``seq_total``: the number of rows.
     * ``seq_run_start`` (with ``run_key``): position of the first row of the
       row's run of consecutive rows with equal ``run_key`` values (nulls equal).
       For a rank with ties ``1 + seq_run_start`` is the rank; for a row number
@@ -164,7 +166,11 @@ def sequence(
             "_first_run_global": lookup("first_run_global"),
         }
     )
-    added: dict[str, Column] = {POS: F.col("_off_n") + F.col(_LOCAL)}
+    total_rows = sum(r["n"] for r in summaries)
+    added: dict[str, Column] = {
+        POS: F.col("_off_n") + F.col(_LOCAL),
+        TOTAL: F.lit(total_rows).cast("long"),
+    }
     if run_key:
         added[RUN_START] = F.when(F.col(_RUNLOC) == 0, F.col("_first_run_global")).otherwise(
             F.col("_off_n") + F.col(_RUNLOC)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import days_until, month_start, months_crossed, recency_band
 from ledgerline.functions.numeric import mean, mean_money, percent, ratio
 from ledgerline.operators.lod import attach
-from ledgerline.operators.windows import POS, RUN_START, sequence
+from ledgerline.operators.windows import POS, RUN_START, TOTAL, sequence
 from ledgerline.plans.inputs import enriched_fact
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
@@ -362,15 +362,14 @@ def state_share_percentile(spark: SparkSession, folder: str) -> DataFrame:
     pairs = fact.select("country", "state").distinct()
     per_state = fact.groupBy("state").agg(_rev().alias("state_revenue"))
     per_country = fact.groupBy("country").agg(_rev().alias("country_revenue"))
-    n_states = per_state.agg(F.count(F.lit(1)).alias("_n"))
     ranked = sequence(
         per_state,
         [F.col("state_revenue").asc_nulls_first(), F.col("state").asc_nulls_first()],
         run_key=["state_revenue"],
-    ).crossJoin(F.broadcast(n_states))
+    )
     percentile = (
-        F.when(F.col("_n") <= 1, F.lit(0.0))
-        .otherwise(F.col(RUN_START).cast("double") / (F.col("_n") - 1))
+        F.when(F.col(TOTAL) <= 1, F.lit(0.0))
+        .otherwise(F.col(RUN_START).cast("double") / (F.col(TOTAL) - 1))
         .alias("state_revenue_percentile")
     )
     states = ranked.select("state", "state_revenue", percentile)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import month_label
 from ledgerline.functions.numeric import exact_percent_2dp, mean_money, ratio
 from ledgerline.operators.enrich import profit
-from ledgerline.operators.windows import POS, RUN_START, WINDOW_COUNT, WINDOW_SUM, RUN_SUM, sequence
+from ledgerline.operators.windows import POS, RUN_START, RUN_SUM, TOTAL, WINDOW_COUNT, WINDOW_SUM, sequence
 from ledgerline.plans.inputs import completed, merged_customers, merged_products, merged_sales
 
 
@@ -193,16 +193,15 @@ def _completed_product_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _percent_rank_by_revenue(rows: DataFrame, name: str) -> DataFrame:
     """(r - 1) / (n - 1) with r = 1 + rows of strictly smaller total_revenue; 0 when n = 1."""
-    total = rows.agg(F.count(F.lit(1)).alias("_n"))
     ranked = sequence(
         rows,
         [F.col("total_revenue").asc_nulls_first(), F.col("product_id").asc()],
         run_key=["total_revenue"],
     )
-    return ranked.crossJoin(F.broadcast(total)).select(
+    return ranked.select(
         *rows.columns,
-        F.when(F.col("_n") <= 1, F.lit(0.0))
-        .otherwise(F.col(RUN_START).cast("double") / (F.col("_n") - 1))
+        F.when(F.col(TOTAL) <= 1, F.lit(0.0))
+        .otherwise(F.col(RUN_START).cast("double") / (F.col(TOTAL) - 1))
         .alias(name),
     )
 

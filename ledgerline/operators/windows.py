@@ -69,7 +69,10 @@ def sequence(
 ) -> DataFrame:
     """Add the position of every row in a total order, and figures along it.
 
-    ``order_by`` must be a total order (end it with a unique key).  Columns of
+    ``order_by`` must be a total order (end it with a unique key).  ``slices``
+    fixes the number of range partitions; by default the shuffle uses
+    ``spark.sql.shuffle.partitions`` and adaptive execution merges small
+    neighbouring slices.  Columns of
     ``df`` are carried through; decimal columns travel as unscaled integers and
     come back exact.  Added columns:
 
@@ -85,8 +88,6 @@ def sequence(
       this row and up to ``moving - 1`` rows immediately before it.
     """
     spark = df.sparkSession
-    if slices is None:
-        slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     run_key = list(run_key)
     carry = list(df.columns)
     decimals = {
@@ -117,8 +118,16 @@ def sequence(
         if name in longs:
             run_cols.append(f"_seq_nn_{name}")
     # The fill happens after the sort, so a null ordering key still sorts as null.
+    # Without an explicit slice count, adaptive execution merges adjacent range
+    # partitions up to its advisory size; merged slices stay contiguous in the
+    # order, which is all the offsets below rely on.
+    partitioned = (
+        prepared.repartitionByRange(*order_by)
+        if slices is None
+        else prepared.repartitionByRange(slices, *order_by)
+    )
     ranged = (
-        prepared.repartitionByRange(slices, *order_by)
+        partitioned
         .sortWithinPartitions(*order_by)
         .withColumn(_SLICE, F.spark_partition_id())
         .withColumns(

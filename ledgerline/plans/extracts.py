@@ -98,8 +98,7 @@ def write_extract(spark: SparkSession, folder: str, output: str | None = None) -
     month with a huge share of the sales is spread over several tasks and
     files instead of one."""
     fact = consolidate_plan(spark, folder).withColumn("sale_month", month_label("sale_date"))
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = fact.repartitionByRange(slices, "sale_month", "sale_date").sortWithinPartitions(
+    laid_out = fact.repartitionByRange("sale_month", "sale_date").sortWithinPartitions(
         "sale_month", "sale_date"
     )
     path = new_version_path(output or run_folder(spark, "write_extract"))

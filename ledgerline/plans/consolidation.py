@@ -30,7 +30,7 @@ from ledgerline.schemas import CUSTOMERS, ENRICHED, ENRICHED_COLUMNS, PRODUCTS,
 from ledgerline.session import run_folder
 from ledgerline.sources import csv as csv_io
 from ledgerline.sources.tables import read_table
-from ledgerline.sources.versions import new_version_path
+from ledgerline.sources.versions import commit, new_version_path
 from ledgerline.sources.warehouse import load_batch
 
 log = logging.getLogger(__name__)
@@ -186,6 +186,7 @@ def run_consolidation(
     )
     fact_path = f"{version}/sales_enriched"
     fact.write.mode("errorifexists").parquet(fact_path)
+    commit(spark, version)
 
     stages[("customers", "dedup")] = customers_seen.get["rows"]
     stages[("products", "dedup")] = products_seen.get["rows"]
@@ -227,6 +228,7 @@ def export_enriched_csv(spark: SparkSession, folder: str, output: str | None = N
     """Write the enriched fact as a new CSV version for a BI tool and read it back."""
     target = new_version_path(output or run_folder(spark, "export_enriched_csv"))
     csv_io.write_csv(consolidate_plan(spark, folder).select(*ENRICHED_COLUMNS), target)
+    commit(spark, target)
     return csv_io.read_csv(spark, target, ENRICHED)
 
 

@@ -86,6 +86,7 @@ def archive_split(
     labelled = incremental.label_archive(merged_sales(spark, folder), cutoff)
     path = new_version_path(output or run_folder(spark, "archive_split"))
     labelled.write.mode("errorifexists").partitionBy("part").parquet(path)
+    commit(spark, path)
     schema = StructType(SALES.fields + [StructField("part", SALES.fields[-1].dataType)])
     return spark.read.schema(schema).parquet(path).select(*SALE_COLUMNS, "part")
 
@@ -103,6 +104,7 @@ def write_extract(spark: SparkSession, folder: str, output: str | None = None) -
     )
     path = new_version_path(output or run_folder(spark, "write_extract"))
     laid_out.write.mode("errorifexists").partitionBy("sale_month").parquet(path)
+    commit(spark, path)
     schema = StructType(ENRICHED.fields + [StructField("sale_month", SALES.fields[-1].dataType)])
     return spark.read.schema(schema).parquet(path)
 
@@ -116,6 +118,7 @@ def upsert_changes(spark: SparkSession, folder: str, output: str | None = None)
     merged = incremental.upsert(target, changes, "sale_id")
     path = new_version_path(output or run_folder(spark, "upsert_changes"))
     merged.write.mode("errorifexists").parquet(path)
+    commit(spark, path)
     return spark.read.schema(SALES_STAMPED).parquet(path)
 
 

@@ -11,7 +11,7 @@ from ledgerline.operators.quality import union_all
 from ledgerline.plans.inputs import consolidated, merged_customers, merged_products, merged_sales
 from ledgerline.plans.consolidation import read_run, run_consolidation
 from ledgerline.session import run_folder
-from ledgerline.sources.versions import new_version_path
+from ledgerline.sources.versions import commit, new_version_path
 from ledgerline.sources.tables import read_table
 
 ENTITIES = [
@@ -198,4 +198,5 @@ def reconcile_report(spark: SparkSession, folder: str, output: str | None = None
     sections = reconcile_sections(spark, folder, fact, customers, products)
     path = new_version_path(f"{root}/report")
     sections.write.mode("errorifexists").json(path)
+    commit(spark, path)
     return spark.read.schema(sections.schema).json(path)

@@ -1,7 +1,8 @@
 """Versioned outputs: a job never deletes or overwrites what it is given.
 
-Each run writes a new ``version=<stamp>`` folder under the output path; the
-newest version is the current one.  Earlier versions stay until an operator
+Each run writes a new ``version=<stamp>`` folder under the output path and
+commits it once every part is written; the newest committed version is the
+current one.  Earlier versions stay until an operator
 expires them, so a reader of the previous version is never cut off and a
 failed write leaves the current version untouched.
 """
@@ -22,18 +23,6 @@ def new_version_path(output: str) -> str:
     return f"{output.rstrip('/')}/version={stamp}_{uuid.uuid4().hex[:8]}"
 
 
-def latest_version_path(spark: SparkSession, output: str, fmt: str = "parquet") -> str | None:
-    """The newest ``version=`` folder under ``output``, or None if there is none."""
-    try:
-        files = spark.read.format(fmt).load(output).inputFiles()
-    except Exception:
-        return None
-    versions = {m.group(1) for f in files for m in [_VERSION.search(f)] if m}
-    if not versions:
-        return None
-    return f"{output.rstrip('/')}/version={max(versions)}"
-
-
 def commit(spark: SparkSession, version_path: str) -> None:
     """Mark a version folder complete.  Readers of :func:`latest_committed` only see
     versions whose every output was written before the mark.  The mark lives in

@@ -194,3 +194,16 @@ def test_nightly_refresh_second_run_resumes_from_the_mark(spark):
     second = extracts.nightly_refresh(spark, folder, state)
     assert _rows(second, "sale_id") == _rows(first, "sale_id")
     assert extracts.read_mark(spark, state) == mark
+
+
+def test_each_run_adds_a_committed_version(spark, tmp_path):
+    from ledgerline.sources.versions import latest_committed
+
+    folder = table_folder(SF)
+    output = str(tmp_path / "fact")
+    first = consolidation.run_consolidation(spark, folder, output)
+    assert latest_committed(spark, output) == first.fact_path.rsplit("/", 1)[0]
+    second = consolidation.run_consolidation(spark, folder, output)
+    assert latest_committed(spark, output) == second.fact_path.rsplit("/", 1)[0]
+    # The earlier version is kept, untouched.
+    assert spark.read.parquet(first.fact_path).count() == spark.read.parquet(second.fact_path).count()

@@ -16,8 +16,9 @@ A window with an ORDER BY but no PARTITION BY puts every row into one task.
 4. From the summaries (one per slice: their number is the slice count, a
    setting, not the data) the driver derives each slice's offsets and what the
    first rows of each slice take into their moving windows from earlier
-   slices; they are applied to the stage table as array literals, a narrow
-   projection with no further shuffle or join.
+   slices.  They are applied to the stage table as array literals (few
+   slices) or through a broadcast of the slice-sized table (many slices);
+   either way there is no further shuffle.
 """
 
 from __future__ import annotations
@@ -66,13 +67,15 @@ def sequence(
     moving: int = 0,
     run_key: Sequence[str] = (),
     slices: int | None = None,
+    literal_limit: int = 512,
 ) -> DataFrame:
     """Add the position of every row in a total order, and figures along it.
 
     ``order_by`` must be a total order (end it with a unique key).  ``slices``
     fixes the number of range partitions; by default the shuffle uses
     ``spark.sql.shuffle.partitions`` and adaptive execution merges small
-    neighbouring slices.  Columns of
+    neighbouring slices.  Up to ``literal_limit`` slices, their offsets are
+    inlined as literals; beyond it they are broadcast as a slice-sized table.  Columns of
     ``df`` are carried through; decimal columns travel as unscaled integers and
     come back exact.  Added columns:
 
@@ -155,26 +158,67 @@ def sequence(
     staged_plan.write.parquet(stage_path)
     staged = spark.read.schema(out_schema).parquet(stage_path)
 
-    # One summary per slice: their number is the slice count, a setting, so
-    # the offsets are computed here and applied as array literals.
+    # One summary per slice: their number is the slice count, a setting, not
+    # the data.  The offsets are computed here and applied as array literals
+    # when there are few slices, else through a broadcast of the per-slice
+    # table (one row per slice), which costs one call to build.
     summaries = [summaries_acc.value[k] for k in sorted(summaries_acc.value)]
     offsets = _slice_offsets(summaries, lookback)
     width = max([o["slice"] for o in offsets], default=-1) + 1
+    head = F.col(_LOCAL) < lookback
+    if width <= literal_limit:
 
-    def lookup(field: str) -> Column:
-        values = [0] * width
+        def lookup(field: str) -> Column:
+            values = [0] * width
+            for o in offsets:
+                values[o["slice"]] = o[field]
+            return _element(values, F.col(_SLICE))
+
+        fix_sum = [0] * (width * lookback)
+        fix_cnt = [0] * (width * lookback)
         for o in offsets:
-            values[o["slice"]] = o[field]
-        return _element(values, F.col(_SLICE))
-
-    result = staged.withColumns(
-        {
-            "_off_n": lookup("off_n"),
-            "_off_sum": lookup("off_sum"),
-            "_off_cnt": lookup("off_cnt"),
-            "_first_run_global": lookup("first_run_global"),
-        }
-    )
+            for i, (fs, fc) in enumerate(o["head_fix"]):
+                fix_sum[o["slice"] * lookback + i] = fs
+                fix_cnt[o["slice"] * lookback + i] = fc
+        at = F.col(_SLICE) * lookback + F.col(_LOCAL)
+        result = staged.withColumns(
+            {
+                "_off_n": lookup("off_n"),
+                "_off_sum": lookup("off_sum"),
+                "_off_cnt": lookup("off_cnt"),
+                "_first_run_global": lookup("first_run_global"),
+                "_fix_sum": F.when(head, _element(fix_sum, at)).otherwise(0),
+                "_fix_cnt": F.when(head, _element(fix_cnt, at)).otherwise(0),
+            }
+        )
+    else:
+        table = spark.createDataFrame(
+            [
+                (
+                    o["slice"],
+                    o["off_n"],
+                    o["off_sum"],
+                    o["off_cnt"],
+                    o["first_run_global"],
+                    [fs for fs, _ in o["head_fix"]],
+                    [fc for _, fc in o["head_fix"]],
+                )
+                for o in offsets
+            ],
+            f"{_SLICE} int, _off_n long, _off_sum long, _off_cnt long, _first_run_global long, "
+            "_fix_sums array<long>, _fix_cnts array<long>",
+        )
+        at = (F.col(_LOCAL) + 1).cast("int")
+        result = (
+            staged.join(F.broadcast(table), _SLICE)
+            .withColumns(
+                {
+                    "_fix_sum": F.when(head, F.element_at("_fix_sums", at)).otherwise(0),
+                    "_fix_cnt": F.when(head, F.element_at("_fix_cnts", at)).otherwise(0),
+                }
+            )
+            .drop("_fix_sums", "_fix_cnts")
+        )
     total_rows = sum(r["n"] for r in summaries)
     added: dict[str, Column] = {
         POS: F.col("_off_n") + F.col(_LOCAL),
@@ -189,18 +233,9 @@ def sequence(
         added[RUN_COUNT] = total_cnt
         added[RUN_SUM] = F.when(total_cnt > 0, F.col("_off_sum") + F.col(_RSUM))
     if value is not None and moving > 1:
-        fix_sum = [0] * (width * lookback)
-        fix_cnt = [0] * (width * lookback)
-        for o in offsets:
-            for i, (fs, fc) in enumerate(o["head_fix"]):
-                fix_sum[o["slice"] * lookback + i] = fs
-                fix_cnt[o["slice"] * lookback + i] = fc
-        head = F.col(_LOCAL) < lookback
-        at = F.col(_SLICE) * lookback + F.col(_LOCAL)
-        wcnt = F.col(_WCNT) + F.when(head, _element(fix_cnt, at)).otherwise(0)
-        wsum = F.col(_WSUM) + F.when(head, _element(fix_sum, at)).otherwise(0)
+        wcnt = F.col(_WCNT) + F.col("_fix_cnt")
         added[WINDOW_COUNT] = wcnt
-        added[WINDOW_SUM] = F.when(wcnt > 0, wsum)
+        added[WINDOW_SUM] = F.when(wcnt > 0, F.col(_WSUM) + F.col("_fix_sum"))
     result = result.withColumns(added)
     result = result.withColumns(
         {name: F.when(F.col(f"_seq_nn_{name}"), F.col(name)) for name in longs}

@@ -120,6 +120,18 @@ def test_sequence_equals_plain_windows_with_hot_value_and_tiny_slices(spark):
         assert g[RUN_START] + 1 == r["rk"]
 
 
+def test_sequence_broadcast_offsets_equal_literal_offsets(spark):
+    rows = [(i, i % 4, None if i % 7 == 0 else i) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, g long, v long")
+    order = [F.col("g").asc(), F.col("id")]
+    cols = [POS, RUN_START, RUN_SUM, WINDOW_SUM, WINDOW_COUNT]
+    literal = sequence(df, order, value="v", moving=5, run_key=["g"], slices=11)
+    joined = sequence(df, order, value="v", moving=5, run_key=["g"], slices=11, literal_limit=0)
+    a = sorted(tuple(r) for r in literal.select("id", *cols).collect())
+    b = sorted(tuple(r) for r in joined.select("id", *cols).collect())
+    assert a == b
+
+
 def test_sequence_runs_restart_per_group(spark):
     rows = [(i, None if i % 4 == 0 else f"s{i % 3}", i % 5) for i in range(120)]
     df = spark.createDataFrame(rows, "id long, state string, v long")

@@ -67,7 +67,7 @@ def sequence(
     moving: int = 0,
     run_key: Sequence[str] = (),
     slices: int | None = None,
-    literal_limit: int = 512,
+    literal_limit: int = 64,
 ) -> DataFrame:
     """Add the position of every row in a total order, and figures along it.
 

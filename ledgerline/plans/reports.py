@@ -329,13 +329,19 @@ def approx_product_revenue_percentile(spark: SparkSession, folder: str) -> DataF
     bucketed = Bucketizer(
         splits=splits, inputCol="_revenue", outputCol="_bucket", handleInvalid="keep"
     ).transform(totals.withColumn("_revenue", F.col("total_revenue").cast("double")))
-    lower_edges = F.array(*[F.lit(x) for x in splits[:-1]])
-    below_counts = F.array(F.lit(0), *[F.lit(below[v]) for v in distinct])
-    at_counts = F.array(F.lit(0), *[F.lit(at_or_below[v]) for v in distinct])
-    idx = F.col("_bucket").cast("int") + 1
-    smaller = F.when(
-        F.element_at(lower_edges, idx) == F.col("_revenue"), F.element_at(below_counts, idx)
-    ).otherwise(F.element_at(at_counts, idx))
+    # One row per bucket: the lower edge and the grid points strictly below it
+    # and at or below it.  Its size is the grid size, a constant.
+    grid_table = spark.createDataFrame(
+        [(0, float("-inf"), 0, 0)]
+        + [(i + 1, v, below[v], at_or_below[v]) for i, v in enumerate(distinct)],
+        "_bucket int, _edge double, _below long, _at_or_below long",
+    )
+    bucketed = bucketed.withColumn("_bucket", F.col("_bucket").cast("int")).join(
+        F.broadcast(grid_table), "_bucket"
+    )
+    smaller = F.when(F.col("_edge") == F.col("_revenue"), F.col("_below")).otherwise(
+        F.col("_at_or_below")
+    )
     scale = 0.0 if n <= 1 else n / (n - 1)
     estimate = F.least(F.lit(1.0), smaller.cast("double") / GRID_POINTS * F.lit(scale))
     return bucketed.select(

@@ -110,22 +110,22 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, stamp: str = "last_m
     null stamp loses to any change and the change wins a tie; unchanged rows stay;
     new keys are inserted; nothing is deleted.
 
-    Only the touched keys are joined row against row: the untouched part of the
-    target is an anti join on the changed keys (broadcast when measured small)."""
+    The target is read once as rows, left-joined to the staged changes (one
+    row per key; broadcast when measured small, so the target is not
+    shuffled), and once more as keys only, to find the inserted sales."""
     cols = target.columns
     staged = latest_versions(changes.select(*cols), key, stamp)
-    keys = staged.select(key)
-    untouched = target.join(keys, key, "left_anti")
-    touched = target.join(keys, key, "left_semi")
-    t = touched.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
-    both = staged.join(t, staged[key] == t[f"_t_{key}"], "left")
-    keep_target = t[f"_t_{stamp}"].isNotNull() & (
-        staged[stamp].isNull() | (t[f"_t_{stamp}"] > staged[stamp])
+    s = staged.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
+    joined = target.join(s, target[key] == s[f"_s_{key}"], "left")
+    changed = s[f"_s_{key}"].isNotNull()
+    take_change = changed & (
+        target[stamp].isNull() | (s[f"_s_{stamp}"].isNotNull() & (s[f"_s_{stamp}"] >= target[stamp]))
     )
-    winners = both.select(
-        *[F.when(keep_target, F.col(f"_t_{c}")).otherwise(staged[c]).alias(c) for c in cols]
+    kept = joined.select(
+        *[F.when(take_change, s[f"_s_{c}"]).otherwise(target[c]).alias(c) for c in cols]
     )
-    return untouched.unionByName(winners)
+    inserted = staged.join(target.select(key), key, "left_anti").select(*cols)
+    return kept.unionByName(inserted)
 
 
 def label_archive(sales: DataFrame, cutoff: dt.date | str, column: str = "sale_date") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, day_start, month_label, timestamp_literal
+from ledgerline.operators.totals import with_totals
 
 
 def date_slice(sales: DataFrame, start: dt.date | str, end: dt.date | str, column: str = "sale_date") -> DataFrame:
@@ -90,7 +91,7 @@ def changed_since(changes: DataFrame, mark: dt.datetime | str, column: str = "la
     nxt = rows.agg(F.max(column).alias("_max")).select(
         F.coalesce(F.col("_max"), mark_col).alias("next_mark")
     )
-    return rows.crossJoin(F.broadcast(nxt))
+    return with_totals(rows, nxt)
 
 
 def latest_versions(changes: DataFrame, key: str, stamp: str = "last_modified") -> DataFrame:

@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import mean
+from ledgerline.operators.totals import with_totals
 
 
 def attach(rows: DataFrame, values: DataFrame, dims: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``values`` (one row per ``dims``) onto ``rows`` with null-safe equality."""
     dims = list(dims)
     if not dims:
-        return rows.crossJoin(F.broadcast(values))
+        return with_totals(rows, values)
     right = values.select(*[F.col(d).alias(f"_lod_{d}") for d in dims], *[
         c for c in values.columns if c not in dims
     ])

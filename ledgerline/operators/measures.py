@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import days_until, recency_band
 from ledgerline.functions.numeric import mean, percent, ratio
+from ledgerline.operators.totals import with_totals
 from ledgerline.operators.windows import POS, RUN_START, sequence
 
 
@@ -171,7 +172,7 @@ def product_measures(fact: DataFrame) -> DataFrame:
     )
     best = per_product.agg(F.max("product_revenue").alias("_best"))
     near = F.col("product_revenue") >= F.col("_best") * F.lit(Decimal("0.8"))
-    return per_product.crossJoin(F.broadcast(best)).select(
+    return with_totals(per_product, best).select(
         "product_id",
         "product_revenue",
         "product_units",
@@ -253,11 +254,9 @@ def moving_avg_revenue(
 
 def share_pct(frame: DataFrame, column: str, name: str) -> DataFrame:
     """Each row's percent of the column's total over all rows (a one-row total,
-    broadcast back)."""
+    inlined as a scalar subquery)."""
     total = frame.agg(F.sum(column).alias("_total"))
-    return frame.crossJoin(F.broadcast(total)).withColumn(name, percent(column, "_total")).drop(
-        "_total"
-    )
+    return with_totals(frame, total).withColumn(name, percent(column, "_total")).drop("_total")
 
 
 def rank_with_ties(frame: DataFrame, column: str, name: str, key: str) -> DataFrame:

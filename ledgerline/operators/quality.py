@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.functions.numeric import percent
+from ledgerline.operators.totals import with_totals
 
 
 def _missing(df: DataFrame, name: str) -> Column:
@@ -97,7 +98,7 @@ def orphan_keys(
     )
     smallest = orphans.where(F.col(fk).isNotNull()).orderBy(fk).limit(sample)
     samples = smallest.agg(F.sort_array(F.collect_list(fk)).alias("sample_keys"))
-    return totals.crossJoin(samples).select(
+    return with_totals(totals, samples).select(
         F.lit(relation).alias("relation"),
         "orphan_keys",
         "orphan_rows",
@@ -116,7 +117,7 @@ def join_cardinality(original: DataFrame, joined: DataFrame) -> DataFrame:
     before = original.agg(F.count(F.lit(1)).alias("original_rows"))
     after = joined.agg(F.count(F.lit(1)).alias("joined_rows"))
     change = F.col("joined_rows") - F.col("original_rows")
-    return before.crossJoin(after).select(
+    return with_totals(before, after).select(
         "original_rows",
         "joined_rows",
         change.alias("row_change"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import null_cells, orphan_values
+from ledgerline.operators.totals import with_totals
 
 
 def key_diff(raw: DataFrame, transformed: DataFrame, key: str, entity: str) -> DataFrame:
@@ -41,7 +42,7 @@ def compare_stages(raw: DataFrame, transformed: DataFrame, entity: str) -> DataF
         null_cells(transformed).alias("null_values_transformed"),
     )
     delta = F.col("transformed_record_count") - F.col("raw_record_count")
-    return r.crossJoin(t).select(
+    return with_totals(r, t).select(
         F.lit(entity).alias("entity"),
         "raw_record_count",
         "transformed_record_count",
@@ -58,10 +59,11 @@ def orphan_profile(
     """One row per child value with no parent (null is one value), with the rows
     carrying it and the distinct parent and non-null child key counts."""
     orphans = orphan_values(child, parent, fk, pk)
-    counts = parent.agg(F.count_distinct(pk).alias("parent_key_count")).crossJoin(
-        child.agg(F.count_distinct(fk).alias("child_key_count"))
+    counts = with_totals(
+        parent.agg(F.count_distinct(pk).alias("parent_key_count")),
+        child.agg(F.count_distinct(fk).alias("child_key_count")),
     )
-    return orphans.crossJoin(F.broadcast(counts)).select(
+    return with_totals(orphans, counts).select(
         F.lit(relation).alias("relation"),
         F.col(fk).cast("long").alias("foreign_key_value"),
         "orphaned_record_count",
@@ -91,7 +93,7 @@ def column_profile(df: DataFrame, column: str, top: int = 10) -> DataFrame:
         "value_rank",
         F.row_number().over(Window.orderBy(F.col("value_count").desc(), F.col("value").asc())),
     )
-    return ranked.crossJoin(F.broadcast(totals)).select(
+    return with_totals(ranked, totals).select(
         F.lit(column).alias("column_name"),
         F.col("value").cast("string").alias("value"),
         "value_count",

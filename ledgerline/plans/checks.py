@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
+from ledgerline.operators.totals import with_totals
 from ledgerline.plans.inputs import merged_customers, merged_products, merged_sales
 from ledgerline.sources.tables import read_table
 
@@ -94,7 +95,7 @@ def join_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     joined = quality.left_join_row_count(sales, customers, "customer_id")
     before = sales.agg(F.count(F.lit(1)).alias("original_rows"))
     change = F.col("joined_rows") - F.col("original_rows")
-    return before.crossJoin(joined).select(
+    return with_totals(before, joined).select(
         "original_rows",
         "joined_rows",
         change.alias("row_change"),

@@ -25,6 +25,7 @@ from ledgerline.operators.enrich import (
     unmatched_counts as unmatched_count_rows,
 )
 from ledgerline.operators.quality import union_all
+from ledgerline.operators.totals import with_totals
 from ledgerline.plans.inputs import merged_customers, merged_products, merged_sales
 from ledgerline.schemas import CUSTOMERS, ENRICHED, ENRICHED_COLUMNS, PRODUCTS, SALES_STAMPED
 from ledgerline.session import run_folder
@@ -80,13 +81,17 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     ):
         a = read_table(spark, folder, f"{prefix}_a").select(key)
         b = read_table(spark, folder, f"{prefix}_b").select(key)
-        counts = (
-            a.agg(F.count(F.lit(1)).alias("extract_a"))
-            .crossJoin(b.agg(F.count(F.lit(1)).alias("extract_b")))
-            .crossJoin(a.unionByName(b).agg(F.count_distinct(key).alias("dedup")))
-            .crossJoin(
-                a.unionByName(b).agg(F.count_if(F.col(key).isNull()).alias("_null_keys"))
-            )
+        both = a.unionByName(b)
+        counts = with_totals(
+            a.agg(F.count(F.lit(1)).alias("extract_a")),
+            b.agg(F.count(F.lit(1)).alias("extract_b")),
+        )
+        counts = with_totals(
+            counts,
+            both.agg(
+                F.count_distinct(key).alias("dedup"),
+                F.count_if(F.col(key).isNull()).alias("_null_keys"),
+            ),
         )
         counts = counts.withColumns(
             {

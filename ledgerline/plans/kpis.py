@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import days_until, month_start, months_crossed, recency_band
 from ledgerline.functions.numeric import mean, mean_money, percent, ratio
 from ledgerline.operators.lod import attach
+from ledgerline.operators.totals import with_totals
 from ledgerline.operators.windows import POS, RUN_START, TOTAL, sequence
 from ledgerline.plans.inputs import enriched_fact
 
@@ -73,7 +74,7 @@ def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         ),
     )
     products = fact.agg(F.count_distinct("product_id").alias("products_sold"))
-    row = totals.crossJoin(products)
+    row = with_totals(totals, products)
     return row.select(
         "total_revenue",
         "completed_revenue",
@@ -152,7 +153,7 @@ def product_kpis(spark: SparkSession, folder: str) -> DataFrame:
     )
     best = per_product.agg(F.max("product_revenue").alias("_best"))
     near_best = F.col("product_revenue") >= F.col("_best") * F.lit(Decimal("0.8"))
-    return per_product.crossJoin(F.broadcast(best)).select(
+    return with_totals(per_product, best).select(
         "product_id",
         "product_revenue",
         "product_units",
@@ -183,7 +184,7 @@ def category_kpis(spark: SparkSession, folder: str) -> DataFrame:
         run_key=["category_revenue"],
     )
     rank = (F.col(RUN_START) + 1).cast("int")
-    return ranked.crossJoin(F.broadcast(_grand_revenue(fact))).select(
+    return with_totals(ranked, _grand_revenue(fact)).select(
         "category",
         "category_revenue",
         percent("category_revenue", "_all_revenue").alias("category_share_pct"),
@@ -202,7 +203,7 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
         F.count("sale_id").alias("orders"), _rev().alias("revenue")
     )
     total = fact.agg(F.count("sale_id").alias("_all_orders"))
-    return per_method.crossJoin(F.broadcast(total)).select(
+    return with_totals(per_method, total).select(
         "payment_method",
         "orders",
         percent("orders", "_all_orders").alias("payment_share_pct"),
@@ -314,7 +315,7 @@ def customer_share_rank(spark: SparkSession, folder: str) -> DataFrame:
         per_customer,
         [F.col("customer_revenue").desc_nulls_last(), F.col("customer_id").asc()],
     )
-    return ranked.crossJoin(F.broadcast(overall)).select(
+    return with_totals(ranked, overall).select(
         "customer_id",
         "customer_revenue",
         ratio("customer_revenue", "_all_revenue").alias("revenue_share"),
@@ -344,7 +345,7 @@ def product_share_rank(spark: SparkSession, folder: str) -> DataFrame:
         run_key=["category"],
     )
     with_category = attach(ranked, per_category, ["category"])
-    return with_category.crossJoin(F.broadcast(overall)).select(
+    return with_totals(with_category, overall).select(
         "category",
         "product_id",
         "product_revenue",

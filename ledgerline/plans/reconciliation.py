@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import reconcile
 from ledgerline.operators.merge import stack_sources
 from ledgerline.operators.quality import union_all
+from ledgerline.operators.totals import with_totals
 from ledgerline.plans.inputs import consolidated, merged_customers, merged_products, merged_sales
 from ledgerline.plans.consolidation import read_run, run_consolidation
 from ledgerline.session import run_folder
@@ -146,9 +147,13 @@ def reconcile_sections(
                 F.col("orphaned_record_count").cast("long").alias("value"),
             )
         )
-        counts = fact.agg(F.count_distinct(fk).alias("child_key_count")).crossJoin(
-            parent.agg(F.count_distinct(fk).alias("parent_key_count"))
-        ).crossJoin(prof.agg(F.count(F.lit(1)).alias("total_orphaned_keys")))
+        counts = with_totals(
+            with_totals(
+                fact.agg(F.count_distinct(fk).alias("child_key_count")),
+                parent.agg(F.count_distinct(fk).alias("parent_key_count")),
+            ),
+            prof.agg(F.count(F.lit(1)).alias("total_orphaned_keys")),
+        )
         parts.append(
             counts.unpivot(
                 [], ["total_orphaned_keys", "parent_key_count", "child_key_count"], "metric", "value"

@@ -1,10 +1,11 @@
 """Plan checks: filters reach the Parquet scans, scans read only the needed
-columns, no Python UDF runs in the reports, and no window over the sales
-puts the whole table into one task."""
+columns, no Python UDF runs in the reports, no window over the sales
+puts the whole table into one task, and grand totals reach rows without a
+cross product."""
 
 from __future__ import annotations
 
-from ledgerline.plans import kpis, reports
+from ledgerline.plans import checks, kpis, reconciliation, reports
 from tests.conftest import table_folder
 
 
@@ -34,3 +35,23 @@ def test_no_single_partition_window_over_sales(spark):
     ):
         plan = _plan(df)
         assert "Window [" not in plan or "SinglePartition" not in plan
+
+
+def test_grand_totals_need_no_cross_product(spark):
+    folder = table_folder("sf0.01")
+    for query in (
+        kpis.kpi_scorecard,
+        kpis.product_kpis,
+        kpis.category_kpis,
+        kpis.payment_mix,
+        kpis.customer_share_rank,
+        kpis.product_share_rank,
+        checks.orphan_keys,
+        checks.join_cardinality,
+        reconciliation.compare_stages,
+        reconciliation.orphan_profile,
+        reconciliation.column_profile,
+    ):
+        plan = _plan(query(spark, folder))
+        assert "CartesianProduct" not in plan, query.__name__
+        assert "NestedLoopJoin" not in plan, query.__name__

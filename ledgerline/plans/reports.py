@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import month_label
 from ledgerline.functions.numeric import exact_percent_2dp, mean_money, ratio
 from ledgerline.operators.enrich import profit
+from ledgerline.operators.lod import attach
 from ledgerline.operators.windows import POS, RUN_START, RUN_SUM, TOTAL, WINDOW_COUNT, WINDOW_SUM, sequence
 from ledgerline.plans.inputs import completed, merged_customers, merged_products, merged_sales
 
@@ -147,6 +148,54 @@ def customer_ranking(spark: SparkSession, folder: str) -> DataFrame:
     ).orderBy(F.col("total_spent").desc_nulls_last(), F.col("customer_id"))
 
 
+def customer_state_rank_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month and customer with completed sales that month: orders,
+    spend, the customer's rank within its state for the month (biggest spender
+    first, gaps for ties) and the rank in the customer's previous month with
+    completed sales, so movement in the state ranking can be followed over time.
+    ``rank_change`` is positive when the customer moved up.  The state is the
+    customer's state in the merged dimension.
+
+    Ranks come from one ``sequence`` over (month, state, spend): the start of a
+    customer's run of equal spend, less the start of its (month, state) group.
+    A state that holds most customers is spread over many range slices instead
+    of one window task.  The previous rank is a lag over the customer's own
+    months, at most one row per month."""
+    sales = completed(merged_sales(spark, folder)).where(F.col("sale_date").isNotNull())
+    monthly = sales.groupBy("customer_id", month_label("sale_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("monthly_orders"),
+        F.sum("total_amount").alias("monthly_spent"),
+    )
+    customers = merged_customers(spark, folder).select("customer_id", "customer_name", "state")
+    rows = customers.join(monthly, "customer_id", "inner")
+    ranked = sequence(
+        rows,
+        [
+            F.col("month").asc(),
+            F.col("state").asc_nulls_first(),
+            F.col("monthly_spent").desc_nulls_last(),
+            F.col("customer_id").asc(),
+        ],
+        run_key=["month", "state", "monthly_spent"],
+    )
+    group_starts = ranked.groupBy("month", "state").agg(F.min(POS).alias("_group_start"))
+    ranked = attach(ranked, group_starts, ["month", "state"]).select(
+        *rows.columns, (F.col(RUN_START) - F.col("_group_start") + 1).cast("int").alias("state_rank")
+    )
+    previous = F.lag("state_rank").over(Window.partitionBy("customer_id").orderBy("month"))
+    return ranked.select(
+        "month",
+        "state",
+        "customer_id",
+        "customer_name",
+        "monthly_orders",
+        "monthly_spent",
+        "state_rank",
+        previous.alias("previous_state_rank"),
+        (previous - F.col("state_rank")).alias("rank_change"),
+    )
+
+
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Completed sales, units, revenue, profit and margin per product with revenue
     above 0, and the product's ascending percent rank by revenue."""

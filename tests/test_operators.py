@@ -13,6 +13,7 @@ from ledgerline.operators import incremental, lod, quality
 from ledgerline.operators.clean import clean_customers
 from ledgerline.operators.enrich import enrich
 from ledgerline.operators.merge import merge_sources
+from ledgerline.operators.totals import with_totals
 from ledgerline.operators.windows import POS, RUN_START, RUN_SUM, WINDOW_COUNT, WINDOW_SUM, sequence
 from ledgerline.schemas import CUSTOMERS, PRODUCTS, SALES, SALES_STAMPED
 
@@ -242,3 +243,15 @@ def test_lod_exclude_uses_base_rows_and_reaggregate_weights_entities(spark):
     assert ex == {("A", 1): 4, ("A", 2): 4, (None, 3): 1}
     mean_spend = lod.reaggregate(df.where(F.col("state") == "A"), ["customer"], F.sum("amount")).first()
     assert mean_spend["value"] == 60.0
+
+
+def test_with_totals_puts_one_row_aggregate_on_every_row(spark):
+    rows = spark.createDataFrame([("a", 2), ("b", None), ("c", 6)], "k string, v int")
+    totals = rows.agg(F.sum("v").alias("_sum"), F.max("v").alias("_max"), F.count("v").alias("_n"))
+    got = sorted(tuple(r) for r in with_totals(rows, totals).collect())
+    assert got == [("a", 2, 8, 6, 2), ("b", None, 8, 6, 2), ("c", 6, 8, 6, 2)]
+    assert with_totals(rows, totals).columns == ["k", "v", "_sum", "_max", "_n"]
+    empty = rows.where(F.col("v") > 100)
+    assert with_totals(empty, totals).count() == 0
+    null_totals = empty.agg(F.sum("v").alias("_sum"))
+    assert [r["_sum"] for r in with_totals(rows, null_totals).collect()] == [None, None, None]

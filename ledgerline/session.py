@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -41,6 +42,32 @@ def build_session(
     return builder.getOrCreate()
 
 
+def cluster_settings(
+    input_bytes: int,
+    scan_bytes: int = 512 * 1024 * 1024,
+    shuffle_bytes: int = 1024 * 1024 * 1024,
+    merge_bytes: int = 256 * 1024 * 1024,
+) -> dict[str, str]:
+    """Scan and shuffle sizing for ``input_bytes`` of source Parquet.
+
+    Scan splits are ``scan_bytes``.  The initial shuffle partition count gives
+    a shuffle of the whole input about ``shuffle_bytes`` per partition; most
+    shuffles here move far less (per-entity partial aggregates, key columns
+    of the merge), and adaptive execution merges those partitions, and the
+    range slices of ``sequence``, up to ``merge_bytes`` from measured sizes.
+    Adaptive execution merges partitions but does not split them (skewed
+    joins aside), so the count is sized for the largest shuffle, while larger
+    scan splits keep map tasks times reducers (the shuffle block count) in
+    bounds.  Pass the result as ``conf`` to :func:`build_session`."""
+    shuffle = max(200, math.ceil(input_bytes / shuffle_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(scan_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(merge_bytes),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -11,6 +11,7 @@ from ledgerline.functions.dates import days_until, months_crossed, recency_band
 from ledgerline.functions.numeric import exact_percent_2dp, ratio
 from ledgerline.operators import measures as M
 from ledgerline.operators.windows import RUN_START, TOTAL, sequence
+from ledgerline.session import cluster_settings
 
 AS_OF = dt.date(2026, 7, 1)
 
@@ -61,3 +62,12 @@ def test_percent_rank_ties(spark):
         for r in ranked.select("state", (F.col(RUN_START) / (F.col(TOTAL) - 1)).alias("p")).collect()
     }
     assert got == {"a": 0.0, "b": 1 / 3, "c": 1 / 3, "d": 1.0}
+
+
+def test_cluster_settings_size_partitions_to_the_input():
+    big = cluster_settings(100 * 1024**4)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(512 * 1024**2)
+    assert big["spark.sql.shuffle.partitions"] == "102400"
+    assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "102400"
+    assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 * 1024**2)
+    assert cluster_settings(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"

@@ -32,6 +32,7 @@ def test_no_single_partition_window_over_sales(spark):
         reports.running_totals(spark, folder),
         reports.customer_ranking(spark, folder),
         kpis.customer_share_rank(spark, folder),
+        reports.customer_state_rank_history(spark, folder),
     ):
         plan = _plan(df)
         assert "Window [" not in plan or "SinglePartition" not in plan

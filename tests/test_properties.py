@@ -1,5 +1,5 @@
 """Property tests: whole-table orders and upserts do not depend on partitioning,
-batching or replays."""
+batching or replays, and grand totals equal plain sums over any partitioning."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import incremental
+from ledgerline.operators.totals import with_totals
 from ledgerline.operators.windows import POS, RUN_START, RUN_SUM, WINDOW_SUM, sequence
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
@@ -77,3 +78,22 @@ def test_upsert_batches_in_any_split_and_replays_agree(spark, changes, cut):
     assert state(split) == at_once
     assert state(reversed_split) == at_once
     assert state(replayed) == at_once
+
+
+@SETTINGS
+@given(rows=rows_strategy, parts=st.integers(1, 7))
+def test_with_totals_equals_plain_sums(spark, rows, parts):
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id long, g long, v long")
+    df = df.repartition(parts)
+    totals = df.agg(
+        F.sum("v").alias("_sum"), F.count("v").alias("_n"), F.count_distinct("g").alias("_groups")
+    )
+    values = [v for _, v in rows if v is not None]
+    expected = (
+        sum(values) if values else None,
+        len(values),
+        len({g for g, _ in rows if g is not None}),
+    )
+    got = with_totals(df, totals).collect()
+    assert sorted(r["id"] for r in got) == list(range(len(rows)))
+    assert all((r["_sum"], r["_n"], r["_groups"]) == expected for r in got)

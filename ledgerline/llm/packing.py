@@ -10,6 +10,8 @@ need no padding."""
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,12 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ledgerline.llm.batches import map_slices
+from ledgerline.llm.token_count import byte_symbols
 
 BLOCK_TOKENS = 4_000_000
-REMEMBERED_WORDS = 250_000
+REMEMBERED = 500_000
 REMEMBERED_LENGTH = 40
 # Separators that some splitters take for white space and the vocabulary does not.
 CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Words of ASCII signs and composed Latin letters, which need no normalisation but lower
+# case, and the parts that the vocabulary cuts such words into.
+PLAIN = re.compile("[!-~À-ÖØ-öø-\u012f\u0131-\u017f]+")
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|[\W_]+")
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -32,37 +39,52 @@ PIECES = (
 )
 
 
-class WordTokenizer:
-    """Token ids under a vocabulary whose tokens never cross white space.
+class WordTokenizer(dict):
+    """Token ids (little-endian, unsigned 32-bit) of words under a vocabulary whose tokens
+    never cross white space.
 
-    Words are tokenized once and remembered, up to a fixed number of words."""
+    Words and their parts are remembered, up to a fixed number of each."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        """Per text, its ids as little-endian unsigned 32-bit integers."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        split = [
-            [t] if t and any(c in t for c in CONTROL_SEPARATORS) else (t or "").split()
-            for t in texts
-        ]
-        known = self.words
-        new = list({w for words in split for w in words if w not in known})
-        known.update(zip(new, self.encode(new)))
-        found = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > REMEMBERED_LENGTH:
-                del known[word]
+        self.symbols = byte_symbols()
+        self.parts: dict[str, bytes] = {}
+
+    def ids(self, text: str | None) -> bytes:
+        if not text:
+            return b""
+        if any(c in text for c in CONTROL_SEPARATORS):
+            return self.encode(text)
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: str) -> bytes:
+        if PLAIN.fullmatch(word) and "<|" not in word:
+            found = b"".join(map(self.part, PARTS.findall(word.lower())))
+        else:
+            found = self.encode(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = found
         return found
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def part(self, part: str) -> bytes:
+        found = self.parts.get(part)
+        if found is None:
+            symbols = part if part.isascii() else part.encode().decode("latin-1").translate(self.symbols)
+            found = array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
+            if len(part) <= REMEMBERED_LENGTH:
+                if len(self.parts) >= REMEMBERED:
+                    self.parts.clear()
+                self.parts[part] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -196,8 +218,8 @@ def pack_documents(
         end = np.array([end_id], dtype="<u4").tobytes()
         packer = Packer(window, TaskContext.get().partitionId() << 32)
         for ids, texts in rows:
-            for doc_id, tokens in zip(ids, tokenizer.ids(texts)):
-                packer.add(doc_id, tokens + end)
+            for doc_id, text in zip(ids, texts):
+                packer.add(doc_id, tokenizer.ids(text) + end)
             if packer.tokens >= BLOCK_TOKENS:
                 yield packer.pack()
         yield packer.pack()

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.batches import ascii_lower_words, map_slices
 from ledgerline.llm.stages import saved
 
-LEXICON = 300_000
+LEXICON = 200_000
 FREQUENT = 768
 ENDINGS = 255
 CLASSES = 32
@@ -60,19 +61,23 @@ class Lexicon:
     endings: list[bytes]
     n_frequent: int
 
-    def __post_init__(self) -> None:
-        self.n_symbols = self.n_frequent + len(self.endings) + 1
-        self.by_ending = {e: self.n_frequent + i for i, e in enumerate(self.endings)}
-        other = (self.ending_symbol(w) for w in self.words[self.n_frequent :])
-        self.symbols = np.array([*range(self.n_frequent), *other, *range(self.n_symbols)], dtype=np.int32)
-        self.entries = _Entries(self)
+    @property
+    def n_symbols(self) -> int:
+        return self.n_frequent + len(self.endings) + 1
+
+    @cached_property
+    def by_ending(self) -> dict[bytes, int]:
+        return {e: self.n_frequent + i for i, e in enumerate(self.endings)}
 
-    def __getstate__(self) -> dict:
-        return {name: getattr(self, name) for name in ("words", "counts", "endings", "n_frequent")}
+    @cached_property
+    def symbols(self) -> np.ndarray:
+        """The symbol of each position that :meth:`look_up` gives."""
+        other = (self.ending_symbol(w) for w in self.words[self.n_frequent :])
+        return np.array([*range(self.n_frequent), *other, *range(self.n_symbols)], dtype=np.int32)
 
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self.__post_init__()
+    @cached_property
+    def entries(self) -> _Entries:
+        return _Entries(self)
 
     def ending_symbol(self, word: bytes) -> int:
         return self.by_ending.get(word[-2:], self.n_symbols - 1)
@@ -175,9 +180,17 @@ def fit_class_model(texts: DataFrame, counts: DataFrame, classes: int = CLASSES)
     ``counts`` are the word counts of the same texts.  The driver receives at most
     ``LEXICON`` words, 65,793 endings and one square table of symbols."""
     total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LEXICON).collect()
-    top.sort(key=lambda r: (r.word != END, -r.n, bytes(r.word)))
-    words, numbers = [bytes(r.word) for r in top], np.array([r.n for r in top], dtype=np.int64)
+    # Whole steps of frequency, from the top, as long as their words fit.
+    level = F.floor(F.log2("n") * 16)
+    held, lowest = 0, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > LEXICON:
+            break
+        lowest = row["level"]
+    top = counts.where(level >= lowest).toPandas()
+    top = top.assign(end=top["word"] != END).sort_values(["end", "n", "word"], ascending=[True, False, True])
+    words, numbers = list(map(bytes, top["word"])), top["n"].to_numpy(dtype=np.int64)
 
     ending = F.expr("substring(word, greatest(octet_length(word) - 1, 1), 2)")
     sizes = {

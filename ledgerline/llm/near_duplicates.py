@@ -28,8 +28,8 @@ from ledgerline.llm.stages import saved
 
 SKETCH = 32
 MIN_SHARED = 0.4
-LONG_LIST = 64
-HUBS = 4
+LONG_LIST = 16
+HUBS = 2
 REMEMBERED_WORDS = 300_000
 
 
@@ -227,7 +227,7 @@ def near_links(docs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
         .select(*paired(F.col("l.doc_id"), F.col("r.doc_id")))
         .distinct()
     )
-    return links.union(confirmed(rest, sets, percent))
+    return links.union(confirmed(saved(rest, "rest"), sets, percent))
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -11,6 +11,7 @@ import heapq
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from sys import intern
 
 import regex
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+|"
     r" ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_500_000
 REMEMBERED_LENGTH = 40
 
 
@@ -46,14 +47,16 @@ class TokenCounter:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         merges = spec["model"]["merges"]
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in merges)
-        self.ranks = {(left, right): rank for rank, (left, right) in enumerate(pairs)}
+        pairs = [tuple(map(intern, m.split(" ") if isinstance(m, str) else m)) for m in merges]
+        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        self.merged = [intern(left + right) for left, right in pairs]
         self.special = [t["content"] for t in spec.get("added_tokens", []) if t["content"]]
         self.special_split = regex.compile(
             "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)"
         )
         self.symbols = byte_symbols()
         self.words = _SpacedWords(self)
+        self.pieces = _Pieces(self)
 
     def count(self, text: str | None) -> int:
         if not text:
@@ -75,7 +78,7 @@ class TokenCounter:
             return self.count_pieces(text)
 
     def count_pieces(self, text: str) -> int:
-        return sum(map(self.count_piece, PIECES.findall(text)))
+        return sum(map(self.pieces.__getitem__, PIECES.findall(text)))
 
     def count_piece(self, piece: str) -> int:
         raw = piece.encode("utf-8", "surrogatepass")
@@ -83,38 +86,58 @@ class TokenCounter:
 
     def merges(self, symbols: str) -> int:
         """Number of merges that apply to ``symbols``, lowest rank first, then leftmost."""
-        size, ranks = len(symbols), self.ranks
-        heap = [
-            (rank, i)
-            for i, pair in enumerate(zip(symbols, symbols[1:]))
-            if (rank := ranks.get(pair)) is not None
-        ]
+        rank_of = self.ranks.get
+        ranks = [rank_of(pair) for pair in zip(symbols, symbols[1:])]  # of the pair that starts there
+        heap = [(rank, i) for i, rank in enumerate(ranks) if rank is not None]
         if not heap:
             return 0
         heapq.heapify(heap)
-        part: list[str | None] = list(symbols)
+        size = len(symbols)
+        ranks.append(None)
+        parts = list(symbols)
         after = list(range(1, size + 1))
         before = list(range(-1, size - 1))
         done = 0
         while heap:
             rank, i = heapq.heappop(heap)
-            j = after[i]
-            if part[i] is None or j >= size or ranks.get((part[i], part[j])) != rank:
+            if ranks[i] != rank:  # one of its symbols has been merged since
                 continue
-            part[i] += part[j]
-            part[j] = None
             done += 1
+            part = parts[i] = self.merged[rank]
+            j = after[i]
+            ranks[j] = None
             after[i] = k = after[j]
             if k < size:
                 before[k] = i
-                if (rank := ranks.get((part[i], part[k]))) is not None:
+                ranks[i] = rank = rank_of((part, parts[k]))
+                if rank is not None:
                     heapq.heappush(heap, (rank, i))
+            else:
+                ranks[i] = None
             h = before[i]
-            if h >= 0 and (rank := ranks.get((part[h], part[i]))) is not None:
-                heapq.heappush(heap, (rank, h))
+            if h >= 0:
+                ranks[h] = rank = rank_of((parts[h], part))
+                if rank is not None:
+                    heapq.heappush(heap, (rank, h))
         return done
 
 
+class _Pieces(dict):
+    """Token counts by piece."""
+
+    def __init__(self, counter: TokenCounter):
+        super().__init__()
+        self.counter = counter
+
+    def __missing__(self, piece: str) -> int:
+        count = self.counter.count_piece(piece)
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[piece] = count
+        return count
+
+
 class _WhiteSpaceRun(Exception):
     """White space beside a space: the text cannot be cut at single spaces."""
 
@@ -129,7 +152,8 @@ class _SpacedWords(dict):
     def __missing__(self, word: str) -> int:
         if not word or word[0].isspace():
             raise _WhiteSpaceRun
-        count = self.counter.count_pieces(" " + word)
+        whole = " " + word  # one piece if there are only letters
+        count = self.counter.pieces[whole] if word.isalpha() else self.counter.count_pieces(whole)
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()

@@ -26,10 +26,16 @@ def percent(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def exact_percent_2dp(numerator: Column | str, denominator: Column | str) -> Column:
-    """``100 * numerator / denominator`` computed in decimal and rounded half away
-    from zero to 2 places, returned as a double; null on a zero or null denominator."""
-    quotient = F.try_divide(_col(numerator) * F.lit(100), _col(denominator))
-    return F.round(quotient, 2).cast("double")
+    """``100 * numerator / denominator`` of decimals, rounded once, half away from zero,
+    to 2 places and returned as a double; null on a zero or null denominator.
+
+    A decimal quotient keeps few places, and rounding it again could cross a tie, so
+    the hundredths are counted by whole division instead."""
+    n, d = _col(numerator), _col(denominator)
+    twice = F.abs(d) * F.lit(2)
+    doubled = F.abs(n) * F.lit(20000) + F.abs(d)
+    hundredths = F.try_divide(doubled - F.try_mod(doubled, twice), twice).cast("double")
+    return hundredths * F.signum(n) * F.signum(d) / F.lit(100.0)
 
 
 def round_2dp_double(value: Column | str) -> Column:

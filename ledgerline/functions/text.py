@@ -28,18 +28,14 @@ def strip_space(col: Column | str) -> Column:
 
 
 def title_case(col: Column | str) -> Column:
-    """Upper-case the first letter of each run of letters and lower-case the rest.
+    """Put the first letter of each run of letters in title case and the rest in lower case.
 
     A run starts after any character that is not a letter, so apostrophes,
     hyphens, digits and spaces all start a new run: ``o'neil mary-ann`` becomes
     ``O'Neil Mary-Ann`` and ``3rd`` becomes ``3Rd``.
     """
     pieces = F.split(_col(col), RUN_START_PATTERN)
-    titled = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-    )
-    return F.array_join(titled, "")
+    return F.array_join(F.transform(pieces, F.initcap), "")
 
 
 def standardize_name(col: Column | str) -> Column:

@@ -11,7 +11,7 @@ key repeated millions of times costs one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +21,7 @@ def merge_sources(
     key: str,
     columns: Sequence[str] | None = None,
     dedupe_primary: bool = False,
+    rows: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """All rows of ``sources[0]`` plus, from each later source, one row for every key
     absent from all earlier sources.
@@ -29,6 +30,8 @@ def merge_sources(
     has, in the first source's order.  Rows of one later source that share a
     key are expected to be copies of each other; one of them is kept.  Set
     ``dedupe_primary`` when the first source does not enforce its key.
+    ``rows`` filters the rows of every source, so that filters reach each scan; the
+    keys that decide which source wins are never filtered.
     Null keys never match an earlier source, and all null keys of one source
     form a single group.
     """
@@ -38,15 +41,15 @@ def merge_sources(
         shared = set.intersection(*(set(s.columns) for s in sources))
         columns = [c for c in sources[0].columns if c in shared]
     columns = list(columns)
-    first = sources[0].select(*columns)
+    chosen = [rows(s.select(*columns)) if rows else s.select(*columns) for s in sources]
+    first = chosen[0]
     if dedupe_primary:
         first = first.dropDuplicates([key])
     merged = first
     seen = sources[0].select(key)
-    for source in sources[1:]:
+    for source, own in zip(sources[1:], chosen[1:]):
         extra = (
-            source.select(*columns)
-            .dropDuplicates([key])
+            own.dropDuplicates([key])
             .join(seen, on=key, how="left_anti")
             .select(*columns)
         )

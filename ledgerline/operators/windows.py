@@ -16,9 +16,8 @@ A window with an ORDER BY but no PARTITION BY puts every row into one task.
 4. From the summaries (one per slice: their number is the slice count, a
    setting, not the data) the driver derives each slice's offsets and what the
    first rows of each slice take into their moving windows from earlier
-   slices.  They are applied to the stage table as array literals (few
-   slices) or through a broadcast of the slice-sized table (many slices);
-   either way there is no further shuffle.
+   slices.  They are applied to the stage table through a broadcast of the
+   slice-sized table, so there is no further shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +26,8 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.accumulators import AccumulatorParam
 from pyspark.sql import Column, DataFrame
@@ -67,17 +67,14 @@ def sequence(
     moving: int = 0,
     run_key: Sequence[str] = (),
     slices: int | None = None,
-    literal_limit: int = 64,
 ) -> DataFrame:
     """Add the position of every row in a total order, and figures along it.
 
     ``order_by`` must be a total order (end it with a unique key).  ``slices``
     fixes the number of range partitions; by default the shuffle uses
     ``spark.sql.shuffle.partitions`` and adaptive execution merges small
-    neighbouring slices.  Up to ``literal_limit`` slices, their offsets are
-    inlined as literals; beyond it they are broadcast as a slice-sized table.  Columns of
-    ``df`` are carried through; decimal columns travel as unscaled integers and
-    come back exact.  Added columns:
+    neighbouring slices.  Columns of ``df`` are carried through unchanged.  Sums
+    are kept in 64 bits; one that does not fit raises an error.  Added columns:
 
     * ``seq_pos``: 0-based position in the order.
     * ``seq_total``: the number of rows.
@@ -93,132 +90,69 @@ def sequence(
     spark = df.sparkSession
     run_key = list(run_key)
     carry = list(df.columns)
-    decimals = {
-        f.name: f.dataType for f in df.schema.fields if isinstance(f.dataType, DecimalType)
-    }
-    prepared = df.withColumns(
-        {name: _unscaled(name, t) for name, t in decimals.items()}
-    )
     if value is not None:
-        prepared = prepared.withColumns(
-            {
-                _V: F.coalesce(F.col(value).cast("long"), F.lit(0).cast("long")),
-                _F: F.col(value).isNotNull().cast("long"),
-            }
-        )
+        kind = df.schema[value].dataType
+        number = _unscaled(value, kind) if isinstance(kind, DecimalType) else F.col(value).cast("long")
+        held = {_V: F.coalesce(number, F.lit(0).cast("long")), _F: F.col(value).isNotNull().cast("long")}
     else:
-        prepared = prepared.withColumns({_V: F.lit(0).cast("long"), _F: F.lit(0).cast("long")})
-    # pandas turns a long column with nulls into float64, which is exact only
-    # up to 2**53, so nullable longs travel as a filled value plus a flag.
-    longs = [
-        f.name
-        for f in prepared.schema.fields
-        if isinstance(f.dataType, LongType) and f.nullable and f.name in carry
-    ]
-    run_cols = []
-    for name in run_key:
-        run_cols.append(name)
-        if name in longs:
-            run_cols.append(f"_seq_nn_{name}")
-    # The fill happens after the sort, so a null ordering key still sorts as null.
+        held = {_V: F.lit(0).cast("long"), _F: F.lit(0).cast("long")}
     # Without an explicit slice count, adaptive execution merges adjacent range
     # partitions up to its advisory size; merged slices stay contiguous in the
     # order, which is all the offsets below rely on.
+    prepared = df.withColumns(held)
     partitioned = (
         prepared.repartitionByRange(*order_by)
         if slices is None
         else prepared.repartitionByRange(slices, *order_by)
     )
-    ranged = (
-        partitioned
-        .sortWithinPartitions(*order_by)
-        .withColumn(_SLICE, F.spark_partition_id())
-        .withColumns(
-            {
-                **{f"_seq_nn_{name}": F.col(name).isNotNull() for name in longs},
-                **{name: F.coalesce(F.col(name), F.lit(0).cast("long")) for name in longs},
-            }
-        )
-    )
+    ranged = partitioned.sortWithinPartitions(*order_by).withColumn(_SLICE, F.spark_partition_id())
     out_schema = StructType(
         ranged.schema.fields
-        + [
-            StructField(name, LongType(), False)
-            for name in (_LOCAL, _RSUM, _RCNT, _WSUM, _WCNT, _RUNLOC)
-        ]
+        + [StructField(name, LongType(), False) for name in (_LOCAL, _RSUM, _RCNT, _WSUM, _WCNT, _RUNLOC)]
     )
     # Each slice reports its summary (rows, totals, first and last run keys,
     # last rows) through an accumulator keyed by slice: the summaries arrive
     # with the write itself, and a re-run task only rewrites its own entry.
     summaries_acc = spark.sparkContext.accumulator({}, _SliceSummaries())
     lookback = max(moving, 1) - 1
-    local_pass = _make_local_pass(run_cols, max(moving, 1), summaries_acc)
-    staged_plan = ranged.mapInPandas(local_pass, out_schema)
+    local_pass = _make_local_pass(run_key, max(moving, 1), summaries_acc)
+    staged_plan = ranged.mapInArrow(local_pass, out_schema)
     stage_path = run_folder(spark, "sequence")
     staged_plan.write.parquet(stage_path)
     staged = spark.read.schema(out_schema).parquet(stage_path)
 
     # One summary per slice: their number is the slice count, a setting, not
-    # the data.  The offsets are computed here and applied as array literals
-    # when there are few slices, else through a broadcast of the per-slice
-    # table (one row per slice), which costs one call to build.
+    # the data.  The offsets are computed here and broadcast as a table.
     summaries = [summaries_acc.value[k] for k in sorted(summaries_acc.value)]
     offsets = _slice_offsets(summaries, lookback)
-    width = max([o["slice"] for o in offsets], default=-1) + 1
     head = F.col(_LOCAL) < lookback
-    if width <= literal_limit:
-
-        def lookup(field: str) -> Column:
-            values = [0] * width
-            for o in offsets:
-                values[o["slice"]] = o[field]
-            return _element(values, F.col(_SLICE))
-
-        fix_sum = [0] * (width * lookback)
-        fix_cnt = [0] * (width * lookback)
-        for o in offsets:
-            for i, (fs, fc) in enumerate(o["head_fix"]):
-                fix_sum[o["slice"] * lookback + i] = fs
-                fix_cnt[o["slice"] * lookback + i] = fc
-        at = F.col(_SLICE) * lookback + F.col(_LOCAL)
-        result = staged.withColumns(
+    table = spark.createDataFrame(
+        [
+            (
+                o["slice"],
+                o["off_n"],
+                o["off_sum"],
+                o["off_cnt"],
+                o["first_run_global"],
+                [fs for fs, _ in o["head_fix"]],
+                [fc for _, fc in o["head_fix"]],
+            )
+            for o in offsets
+        ],
+        f"{_SLICE} int, _off_n long, _off_sum long, _off_cnt long, _first_run_global long, "
+        "_fix_sums array<long>, _fix_cnts array<long>",
+    )
+    at = (F.col(_LOCAL) + 1).cast("int")
+    result = (
+        staged.join(F.broadcast(table), _SLICE)
+        .withColumns(
             {
-                "_off_n": lookup("off_n"),
-                "_off_sum": lookup("off_sum"),
-                "_off_cnt": lookup("off_cnt"),
-                "_first_run_global": lookup("first_run_global"),
-                "_fix_sum": F.when(head, _element(fix_sum, at)).otherwise(0),
-                "_fix_cnt": F.when(head, _element(fix_cnt, at)).otherwise(0),
+                "_fix_sum": F.when(head, F.element_at("_fix_sums", at)).otherwise(0),
+                "_fix_cnt": F.when(head, F.element_at("_fix_cnts", at)).otherwise(0),
             }
         )
-    else:
-        table = spark.createDataFrame(
-            [
-                (
-                    o["slice"],
-                    o["off_n"],
-                    o["off_sum"],
-                    o["off_cnt"],
-                    o["first_run_global"],
-                    [fs for fs, _ in o["head_fix"]],
-                    [fc for _, fc in o["head_fix"]],
-                )
-                for o in offsets
-            ],
-            f"{_SLICE} int, _off_n long, _off_sum long, _off_cnt long, _first_run_global long, "
-            "_fix_sums array<long>, _fix_cnts array<long>",
-        )
-        at = (F.col(_LOCAL) + 1).cast("int")
-        result = (
-            staged.join(F.broadcast(table), _SLICE)
-            .withColumns(
-                {
-                    "_fix_sum": F.when(head, F.element_at("_fix_sums", at)).otherwise(0),
-                    "_fix_cnt": F.when(head, F.element_at("_fix_cnts", at)).otherwise(0),
-                }
-            )
-            .drop("_fix_sums", "_fix_cnts")
-        )
+        .drop("_fix_sums", "_fix_cnts")
+    )
     total_rows = sum(r["n"] for r in summaries)
     added: dict[str, Column] = {
         POS: F.col("_off_n") + F.col(_LOCAL),
@@ -237,29 +171,14 @@ def sequence(
         added[WINDOW_COUNT] = wcnt
         added[WINDOW_SUM] = F.when(wcnt > 0, F.col(_WSUM) + F.col("_fix_sum"))
     result = result.withColumns(added)
-    result = result.withColumns(
-        {name: F.when(F.col(f"_seq_nn_{name}"), F.col(name)) for name in longs}
-    )
-    result = result.withColumns(
-        {name: _rescaled(name, t) for name, t in decimals.items()}
-    )
-    if value is not None and value in decimals:
-        wide = DecimalType(38, decimals[value].scale)
+    if value is not None and isinstance(kind, DecimalType):
+        wide = DecimalType(38, kind.scale)
         result = result.withColumns(
             {name: _rescaled(name, wide) for name in (RUN_SUM, WINDOW_SUM) if name in added}
         )
     return result.select(*carry, *added.keys())
 
 
-def _element(values: list[int], index: Column) -> Column:
-    """``values[index]`` from a literal array of longs (0-based index)."""
-    if not values:
-        return F.lit(0).cast("long")
-    return F.element_at(
-        F.array(*[F.lit(int(v)).cast("long") for v in values]), (index + 1).cast("int")
-    )
-
-
 def _same(a, b) -> bool:
     return (a is None and b is None) or (a is not None and b is not None and a == b)
 
@@ -322,17 +241,6 @@ class _SliceSummaries(AccumulatorParam):
         return value1
 
 
-def _plain(v):
-    """A run-key value as a plain, comparable Python value (None for any null)."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float) and np.isnan(v):
-        return None
-    if isinstance(v, np.generic):
-        return v.item()
-    return v
-
-
 def _unscaled(name: str, t: DecimalType) -> Column:
     return (F.col(name) * F.lit(10**t.scale)).cast("long")
 
@@ -341,11 +249,11 @@ def _rescaled(name: str, t: DecimalType) -> Column:
     return (F.col(name).cast(DecimalType(38, 0)) / F.lit(10**t.scale)).cast(t)
 
 
-def _null_safe_equal(a: pd.Series, b: pd.Series) -> np.ndarray:
-    a_null = a.isna().to_numpy()
-    b_null = b.isna().to_numpy()
-    same = (a.to_numpy(dtype=object) == b.to_numpy(dtype=object)) & ~a_null & ~b_null
-    return same | (a_null & b_null)
+def _changes(column: pa.Array) -> np.ndarray:
+    """Whether each value but the first differs from the one before it; nulls are equal."""
+    now, before = column[1:], column[:-1]
+    null = pc.xor(pc.is_null(now), pc.is_null(before))
+    return pc.or_(null, pc.fill_null(pc.not_equal(now, before), False)).to_numpy(zero_copy_only=False)
 
 
 def _make_local_pass(run_key: list[str], moving: int, summaries):
@@ -361,15 +269,17 @@ def _make_local_pass(run_key: list[str], moving: int, summaries):
         tail_f = np.zeros(0, dtype=np.int64)
         last_key = None
         run_start = 0
-        for pdf in batches:
-            n = len(pdf)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
+            keys = [batch.column(k) for k in run_key]
             if slice_id is None:
-                slice_id = int(pdf[_SLICE].iloc[0])
-                first_key = [_plain(pdf[k].iloc[0]) for k in run_key]
-            v = pdf[_V].to_numpy(dtype=np.int64) * pdf[_F].to_numpy(dtype=np.int64)
-            f = pdf[_F].to_numpy(dtype=np.int64)
+                slice_id = batch.column(_SLICE)[0].as_py()
+                first_key = [k[0].as_py() for k in keys]
+            v, f = batch.column(_V).to_numpy(), batch.column(_F).to_numpy()
+            if np.abs(v.astype(float)).sum() + abs(rsum) >= 2.0**63:
+                raise OverflowError("a running sum does not fit into 64 bits")
             idx = np.arange(local, local + n, dtype=np.int64)
             cum_v = np.cumsum(v) + rsum
             cum_f = np.cumsum(f) + rcnt
@@ -384,38 +294,23 @@ def _make_local_pass(run_key: list[str], moving: int, summaries):
             win_f = cs_f[ends] - cs_f[starts]
             if run_key:
                 new_run = np.zeros(n, dtype=bool)
-                for k in run_key:
-                    col = pdf[k]
-                    prev = col.shift(1)
-                    changed = ~_null_safe_equal(col, prev)
-                    changed[0] = False
-                    new_run |= changed
-                if last_key is None:
-                    new_run[0] = True
-                else:
-                    first_same = all(
-                        _null_safe_equal(
-                            pd.Series([last_key[i]], dtype=object),
-                            pd.Series([pdf[k].iloc[0]], dtype=object),
-                        )[0]
-                        for i, k in enumerate(run_key)
-                    )
-                    new_run[0] = not first_same
+                for k in keys:
+                    new_run[1:] |= _changes(k)
+                new_run[0] = last_key is None or not all(
+                    _same(k[0].as_py(), last) for k, last in zip(keys, last_key)
+                )
                 starts_at = np.where(new_run, idx, -1)
                 starts_at[0] = idx[0] if new_run[0] else run_start
                 runloc = np.maximum.accumulate(starts_at)
                 run_start = int(runloc[-1])
-                last_key = [pdf[k].iloc[-1] for k in run_key]
+                last_key = [k[n - 1].as_py() for k in keys]
             else:
                 runloc = np.zeros(n, dtype=np.int64)
-            out = pdf.copy()
-            out[_LOCAL] = idx
-            out[_RSUM] = cum_v
-            out[_RCNT] = cum_f
-            out[_WSUM] = win_v
-            out[_WCNT] = win_f
-            out[_RUNLOC] = runloc.astype(np.int64)
-            yield out
+            figures = (idx, cum_v, cum_f, win_v, win_f, runloc.astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *map(pa.array, figures)],
+                names=[*batch.schema.names, _LOCAL, _RSUM, _RCNT, _WSUM, _WCNT, _RUNLOC],
+            )
             local += n
             rsum = int(cum_v[-1])
             rcnt = int(cum_f[-1])
@@ -432,7 +327,7 @@ def _make_local_pass(run_key: list[str], moving: int, summaries):
                         "tcnt": rcnt,
                         "last_runloc": run_start,
                         "first": first_key,
-                        "last": [_plain(x) for x in (last_key or [])],
+                        "last": last_key or [],
                         "tail_v": [int(x) for x in tail_v],
                         "tail_f": [int(x) for x in tail_f],
                     }

@@ -164,7 +164,8 @@ def validate_suite(spark: SparkSession, folder: str) -> DataFrame:
                 "key_integrity", "sales", fk, quality.orphan_key_count(sales, parent_df, fk, pk)
             )
         )
-    return quality.verdict(quality.union_all(rows))
+    report = quality.verdict(quality.union_all(rows))
+    return spark.createDataFrame(log_failed_checks(report), report.schema)
 
 
 def log_failed_checks(report: DataFrame) -> list:

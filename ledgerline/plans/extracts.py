@@ -33,7 +33,7 @@ def date_slice(
     end: dt.date | str = DEFAULT_SLICE[1],
 ) -> DataFrame:
     """Merged sales of all statuses within the calendar days ``start``..``end``."""
-    return incremental.date_slice(merged_sales(spark, folder), start, end)
+    return merged_sales(spark, folder, rows=lambda s: incremental.date_slice(s, start, end))
 
 
 def filtered_extract(
@@ -72,7 +72,7 @@ def recent_sales(
     spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 7
 ) -> DataFrame:
     """Merged sales from midnight ``days`` days before ``as_of`` onward."""
-    return incremental.recent(merged_sales(spark, folder), as_of, days)
+    return merged_sales(spark, folder, rows=lambda s: incremental.recent(s, as_of, days))
 
 
 def archive_split(
@@ -95,11 +95,11 @@ def write_extract(spark: SparkSession, folder: str, output: str | None = None) -
     """Write the enriched fact partitioned by ``sale_month``, sorted by sale_date within
     files, as a new version; return the written table read back.
 
-    Rows are range-partitioned on (sale_month, sale_date) before the write, so a
-    month with a huge share of the sales is spread over several tasks and
-    files instead of one."""
+    Rows are range-partitioned on (sale_month, sale_date, sale_id) before the write, so
+    a month or a timestamp with a huge share of the sales is spread over several tasks
+    and files instead of one."""
     fact = consolidate_plan(spark, folder).withColumn("sale_month", month_label("sale_date"))
-    laid_out = fact.repartitionByRange("sale_month", "sale_date").sortWithinPartitions(
+    laid_out = fact.repartitionByRange("sale_month", "sale_date", "sale_id").sortWithinPartitions(
         "sale_month", "sale_date"
     )
     path = new_version_path(output or run_folder(spark, "write_extract"))

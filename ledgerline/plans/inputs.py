@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +31,19 @@ def merged_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_sales(
-    spark: SparkSession, folder: str, primary: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    primary: DataFrame | None = None,
+    rows: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """purchases_a (or a refreshed replacement) plus the purchases_b sales it lacks,
-    the nine shared columns, raw values, one row per sale_id."""
+    the nine shared columns, raw values, one row per sale_id; only those that ``rows`` keeps."""
     first = primary if primary is not None else read_table(spark, folder, "purchases_a")
     return merge_sources(
         [first.select(*SALE_COLUMNS), read_table(spark, folder, "purchases_b")],
         "sale_id",
         columns=SALE_COLUMNS,
+        rows=rows,
     )
 
 

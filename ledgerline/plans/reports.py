@@ -30,7 +30,7 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     Each completed sale with a date is joined to its product for the cost;
     sales whose product is unknown are left out.  Customers are not joined.
     """
-    sales = completed(merged_sales(spark, folder)).where(F.col("sale_date").isNotNull())
+    sales = merged_sales(spark, folder, rows=completed).where(F.col("sale_date").isNotNull())
     products = merged_products(spark, folder).select("product_id", "cost")
     rows = sales.join(products, "product_id", "inner").withColumn("month", month_label("sale_date"))
     monthly = rows.groupBy("month").agg(
@@ -48,7 +48,7 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
 def sales_detail(spark: SparkSession, folder: str) -> DataFrame:
     """One row per completed sale whose customer and product both exist, with the
     raw customer and product attributes, profit and an exact 2-place margin."""
-    sales = completed(merged_sales(spark, folder))
+    sales = merged_sales(spark, folder, rows=completed)
     customers = merged_customers(spark, folder).select(
         "customer_id", "customer_name", "city", "state", "country"
     )
@@ -83,7 +83,7 @@ def sales_detail(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue, count and mean order of completed sales, with growth over
     the nearest earlier month that has sales; oldest month first."""
-    sales = completed(merged_sales(spark, folder)).where(F.col("sale_date").isNotNull())
+    sales = merged_sales(spark, folder, rows=completed).where(F.col("sale_date").isNotNull())
     monthly = (
         sales.withColumn("sale_month", month_label("sale_date"))
         .groupBy("sale_month")
@@ -111,7 +111,7 @@ def customer_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Completed spend per customer, an overall rank with gaps for ties and a row
     number within the customer's state; biggest spender first."""
     spend = (
-        completed(merged_sales(spark, folder))
+        merged_sales(spark, folder, rows=completed)
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
@@ -161,7 +161,7 @@ def customer_state_rank_history(spark: SparkSession, folder: str) -> DataFrame:
     A state that holds most customers is spread over many range slices instead
     of one window task.  The previous rank is a lag over the customer's own
     months, at most one row per month."""
-    sales = completed(merged_sales(spark, folder)).where(F.col("sale_date").isNotNull())
+    sales = merged_sales(spark, folder, rows=completed).where(F.col("sale_date").isNotNull())
     monthly = sales.groupBy("customer_id", month_label("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("monthly_orders"),
         F.sum("total_amount").alias("monthly_spent"),
@@ -228,7 +228,7 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
 def _completed_product_totals(spark: SparkSession, folder: str) -> DataFrame:
     priced = F.col("unit_price").isNotNull() & F.col("quantity").isNotNull()
     return (
-        completed(merged_sales(spark, folder))
+        merged_sales(spark, folder, rows=completed)
         .groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("times_sold"),
@@ -258,7 +258,7 @@ def _percent_rank_by_revenue(rows: DataFrame, name: str) -> DataFrame:
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Completed sales in time order (null dates first, ties by sale_id) with the
     running revenue total and the mean of the last seven sales."""
-    sales = completed(merged_sales(spark, folder)).select(
+    sales = merged_sales(spark, folder, rows=completed).select(
         "sale_date", "sale_id", "customer_id", "total_amount"
     )
     seq = sequence(
@@ -280,7 +280,7 @@ def running_totals(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Active customers and revenue per cohort (month of first completed sale) and
     calendar month."""
-    sales = completed(merged_sales(spark, folder)).where(
+    sales = merged_sales(spark, folder, rows=completed).where(
         F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull()
     )
     # One row per customer and month first: a heavy buyer becomes a few rows,
@@ -330,7 +330,7 @@ def customer_spend_all(spark: SparkSession, folder: str) -> DataFrame:
 def approx_monthly_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Completed sales per month with a HyperLogLog++ estimate of distinct buyers
     (1% relative standard error), for histories too large for exact counts."""
-    sales = completed(merged_sales(spark, folder)).where(F.col("sale_date").isNotNull())
+    sales = merged_sales(spark, folder, rows=completed).where(F.col("sale_date").isNotNull())
     return (
         sales.groupBy(month_label("sale_date").alias("month"))
         .agg(
@@ -353,7 +353,7 @@ def approx_product_revenue_percentile(spark: SparkSession, folder: str) -> DataF
     rank, read off a grid of revenue quantiles instead of a global sort."""
     products = merged_products(spark, folder).select("product_id")
     totals = (
-        completed(merged_sales(spark, folder))
+        merged_sales(spark, folder, rows=completed)
         .groupBy("product_id")
         .agg(F.sum("total_amount").alias("total_revenue"))
         .where(F.col("total_revenue") > 0)

@@ -1,6 +1,6 @@
 c_clean AS (
     SELECT customer_id,
-           CASE WHEN customer_name IS NULL THEN NULL ELSE array_to_string(list_transform(regexp_extract_all(regexp_replace(customer_name, '^[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+|[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g'), '[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+'), lambda x: CASE WHEN regexp_matches(x, '^[\p{Lu}\p{Ll}\p{Lt}]') THEN upper(x[1]) || lower(x[2:]) ELSE x END), '') END AS customer_name,
+           CASE WHEN customer_name IS NULL THEN NULL ELSE array_to_string(list_transform(regexp_extract_all(regexp_replace(customer_name, '^[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+|[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g'), '[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+'), lambda x: CASE WHEN regexp_matches(x, '^[\p{Lu}\p{Ll}\p{Lt}]') THEN translate(upper(x[1]), 'ǄǇǊǱ', 'ǅǈǋǲ') || lower(x[2:]) ELSE x END), '') END AS customer_name,
            lower(coalesce(email, 'unknown@domain.com')) AS email,
            coalesce(phone, '000-000-0000') AS phone,
            address, city, state, zip_code, country, registration_date
@@ -8,7 +8,7 @@ c_clean AS (
 ),
 p_clean AS (
     SELECT product_id, product_name,
-           array_to_string(list_transform(regexp_extract_all(regexp_replace(coalesce(category, 'Uncategorized'), '^[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+|[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g'), '[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+'), lambda x: CASE WHEN regexp_matches(x, '^[\p{Lu}\p{Ll}\p{Lt}]') THEN upper(x[1]) || lower(x[2:]) ELSE x END), '') AS category,
+           array_to_string(list_transform(regexp_extract_all(regexp_replace(coalesce(category, 'Uncategorized'), '^[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+|[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g'), '[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+'), lambda x: CASE WHEN regexp_matches(x, '^[\p{Lu}\p{Ll}\p{Lt}]') THEN translate(upper(x[1]), 'ǄǇǊǱ', 'ǅǈǋǲ') || lower(x[2:]) ELSE x END), '') AS category,
            price, cost, supplier, stock_quantity
     FROM m_products
 ),

@@ -13,6 +13,7 @@ import datetime as dt
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _VERSION = re.compile(r"version=([0-9TZ_a-f-]+)")
@@ -31,10 +32,15 @@ def commit(spark: SparkSession, version_path: str) -> None:
 
 
 def latest_committed(spark: SparkSession, base: str) -> str | None:
-    """The newest committed ``version=`` folder under ``base``, or None."""
+    """The newest committed ``version=`` folder under ``base``, or None if there is none yet.
+
+    Any other failure to read is raised: taking it for a missing version would start a
+    target anew and lose the changes that it holds."""
     try:
         files = spark.read.json(f"{base.rstrip('/')}/version=*/_committed").inputFiles()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     versions = {m.group(1) for f in files for m in [_VERSION.search(f)] if m}
     if not versions:

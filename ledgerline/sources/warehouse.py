@@ -58,10 +58,12 @@ def load_batch(
     table_name: str,
     references: tuple[tuple[str, DataFrame, str], ...] = (),
 ) -> BatchResult:
-    """Check ``batch`` and append it to the table at ``target`` if it passes."""
-    ensure_table(spark, target, schema)
+    """Check ``batch`` and append it to the table at ``target`` if it passes.
+
+    A key must be new: neither repeated in the batch nor held by the target."""
+    held = ensure_table(spark, target, schema).select(key)
     rows_in = batch.count()
-    accepted = not has_repeated_key(batch, key)
+    accepted = not has_repeated_key(batch, key) and batch.join(held, key, "left_semi").isEmpty()
     for fk, parent, pk in references:
         if accepted and has_unknown_reference(batch, fk, parent, pk):
             accepted = False
@@ -70,5 +72,5 @@ def load_batch(
             "append"
         ).parquet(target)
     else:
-        log.error("batch for %s rejected: repeated key or unknown reference", table_name)
+        log.error("batch for %s rejected: repeated or known key, or unknown reference", table_name)
     return BatchResult(table_name, rows_in, rows_in if accepted else 0, accepted)

@@ -26,14 +26,17 @@ from ledgerline.sources.versions import commit, latest_committed, new_version_pa
 def change_stream(
     spark: SparkSession,
     path: str,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The change files in the folder ``path`` (optionally only those whose names
-    match ``file_pattern``) as a stream with the declared schema."""
+    """The change feed at ``path``, a folder of files or one file, as a stream with the
+    declared schema.
+
+    Spark streams folders only, so a single file is picked by name from its folder."""
     reader = spark.readStream.schema(SALES_STAMPED)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(SALES_STAMPED).parquet(path).inputFiles()
+    if [f.rpartition("/")[2] for f in files] == [name]:
+        reader, path = reader.option("pathGlobFilter", name), parent
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -57,7 +60,6 @@ def refresh_sales_target(
     changes_path: str,
     initial_target: DataFrame,
     state: str,
-    file_pattern: str | None = None,
     resume: bool = True,
 ) -> DataFrame:
     """Keep ``<state>/sales`` current by upserting each micro-batch of changes.
@@ -75,7 +77,7 @@ def refresh_sales_target(
         commit(spark, version)
         current["path"] = version
 
-    run_available(change_stream(spark, changes_path, file_pattern), apply, f"{state}/checkpoint")
+    run_available(change_stream(spark, changes_path), apply, f"{state}/checkpoint")
     if current["path"] is None:
         return initial_target
     return spark.read.schema(SALES_STAMPED).parquet(current["path"])
@@ -86,7 +88,7 @@ def incremental_refresh(spark: SparkSession, folder: str, state: str | None = No
     resume = state is not None
     state = state or run_folder(spark, "incremental_refresh")
     return refresh_sales_target(
-        spark, folder, read_table(spark, folder, "purchases_a"), state, "sale_changes.parquet", resume
+        spark, f"{folder}/sale_changes.parquet", read_table(spark, folder, "purchases_a"), state, resume
     )
 
 
@@ -121,7 +123,6 @@ def maintain_monthly_extract(
     spark: SparkSession,
     changes_path: str,
     state: str,
-    file_pattern: str | None = None,
     resume: bool = True,
 ) -> DataFrame:
     """Keep the (month, customer, product) revenue extract of the newest version of
@@ -187,7 +188,7 @@ def maintain_monthly_extract(
         commit(spark, version)
         committed["path"] = version
 
-    run_available(change_stream(spark, changes_path, file_pattern), apply, f"{state}/checkpoint")
+    run_available(change_stream(spark, changes_path), apply, f"{state}/checkpoint")
     current = committed["path"]
     if current is None:
         extract = spark.createDataFrame([], EXTRACT_STATE)
@@ -204,4 +205,4 @@ def streaming_monthly_extract(spark: SparkSession, folder: str, state: str | Non
     """The monthly revenue extract of the newest version of each changed sale."""
     resume = state is not None
     state = state or run_folder(spark, "streaming_monthly_extract")
-    return maintain_monthly_extract(spark, folder, state, "sale_changes.parquet", resume)
+    return maintain_monthly_extract(spark, f"{folder}/sale_changes.parquet", state, resume)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import map_slices
+from ledgerline.llm.batches import SLICE_ROWS, map_slices
 
 UNDETERMINED = "und"
 GRAMS = 1 << 16
@@ -58,16 +58,16 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The best language of each text and a score from 0 to 1."""
-        found = [gram_presence(t) for t in texts]
         names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        rows = [i for i, seen in enumerate(found) if seen is not None]
-        if rows and self.languages:
-            seen = np.array([found[i] for i in rows])
-            length = np.sqrt(seen.sum(1, keepdims=True, dtype=np.float32))
-            values = (seen[:, self.grams].astype(np.float32) @ self.weights) / length
-            for i, best, value in zip(rows, values.argmax(1), values.max(1)):
-                names[i] = self.languages[best]
-                scores[i] = float(np.clip((value + 1) / 2, 0, 1))
+        for start in range(0, len(texts) if self.languages else 0, SLICE_ROWS):
+            found = {}
+            for i, text in enumerate(texts[start : start + SLICE_ROWS], start):
+                if (seen := gram_presence(text)) is not None:
+                    found[i] = seen[self.grams] / np.sqrt(seen.sum(), dtype=np.float32)
+            values = np.array([*found.values()]).reshape(len(found), -1) @ self.weights if found else ()
+            for i, value in zip(found, values):
+                names[i] = self.languages[value.argmax()]
+                scores[i] = float(np.clip((value.max() + 1) / 2, 0, 1))
         return names, scores
 
 

@@ -30,7 +30,7 @@ SKETCH = 32
 MIN_SHARED = 0.4
 LONG_LIST = 16
 HUBS = 2
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 
 class _WordHashes(dict):

@@ -4,13 +4,15 @@ One hash function orders the shingles of every text, and the smallest values are
 sketch.  Inverted lists of the retained values bring overlapping sketches together, the
 sketch of the union estimates the similarity of each pair, and the full sets confirm it.
 
-Texts with equal sets are collapsed first.  A pair as similar as asked shares at least
-``MIN_SHARED`` of its sketch values but for one pair in five million at the very
-threshold, so each text needs to enter only its rarest lists: enough of them that any
-such pair still meets.  That keeps common phrases out.  A list that stays long holds
-variants of one text.  There, texts are compared with a few central ones first; only
-those that remain apart, and whose shared shingles allow a partner at all, are compared
-with the rest of the list."""
+Texts with equal sets are collapsed first.  A list is kept for each run of ``RUN``
+neighbouring sketch values, since a single word pair may stand in any number of unrelated
+texts.  Two texts at the threshold have such a run in common but for about one pair in a
+million.
+
+A list that is long all the same holds variants of one text, or texts around one passage.
+There, all are compared with a central text first.  Those that stay apart from it are
+compared with others only where both differ from the central text in the same way, which
+similar texts must."""
 
 from __future__ import annotations
 
@@ -26,10 +28,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm.batches import ascii_lower_words, map_slices
 from ledgerline.llm.stages import saved
 
-SKETCH = 32
-MIN_SHARED = 0.4
+SKETCH = 40
+RUN = 3
+MIN_SHARED = 0.45
 LONG_LIST = 16
-HUBS = 2
+NO_SHINGLE = -1
 REMEMBERED_WORDS = 150_000
 
 
@@ -96,20 +99,14 @@ def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
 
 def inverted_lists(texts: DataFrame) -> DataFrame:
-    """``value``, ``doc_id``, ``n`` (texts with that value) for the rarest values of each text.
+    """``value``, ``doc_id``, ``n`` (texts with that value) for runs of sketch values.
 
-    Values that no other text retains count as the rarest, and need no list."""
-    postings = texts.select("doc_id", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
+    The runs go on from the last value to the first, so that tiny sets have as many."""
+    ring = F.concat("sketch", F.slice("sketch", 1, RUN - 1))
+    runs = F.transform(F.sequence(F.lit(1), F.size("sketch")), lambda at: F.xxhash64(F.slice(ring, at, RUN)))
+    postings = texts.select("doc_id", F.explode(F.array_distinct(runs)).alias("value"))
     shared = postings.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    rarest = F.col("held") - F.ceil(F.col("held") * MIN_SHARED) + 1
-    return (
-        postings.join(shared, "value")
-        .groupBy("doc_id", "held")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("lists"))
-        .withColumn("own", F.greatest(rarest - F.col("held") + F.size("lists"), F.lit(0)).cast("int"))
-        .select("doc_id", F.explode(F.slice("lists", 1, F.col("own"))).alias("list"))
-        .select("doc_id", "list.value", "list.n")
-    )
+    return postings.join(shared, "value")
 
 
 def alike(a: Column, b: Column) -> Column:
@@ -123,11 +120,16 @@ def paired(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def promising(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that the sketch of their union allows for."""
+    sketch = texts.select("doc_id", "sketch")
+    both = pairs.join(sketch.toDF("a", "x"), "a").join(sketch.toDF("b", "y"), "b")
+    return both.where(alike(F.col("x"), F.col("y"))).select("a", "b")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have at least ``percent`` of their union in common."""
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"
-    )
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
     union = F.size("x") + F.size("y") - common
     return both.where(common.cast("bigint") * 100 >= union.cast("bigint") * percent).select("a", "b")
@@ -158,76 +160,115 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
-def partner_limits(sets: DataFrame, percent: int) -> DataFrame:
-    """``doc_id``, ``size`` and ``limit``: the largest set that could still be similar enough.
+def central_texts(long: DataFrame) -> DataFrame:
+    """``hub``, ``doc_id``: each text of a long list with the list's most central one.
 
-    Shingles found in one text only can't be common to any pair.  With ``s`` others,
-    the sizes of a pair add up to at most s * (1 + 100 / percent)."""
-    own = (
-        sets.select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
-        .where("n = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("alone"))
+    The most central text is the one whose own lists are the longest, so that the lists
+    of one crowd agree on it."""
+    weights = long.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    hubs = (
+        long.join(weights, "doc_id")
+        .groupBy("value")
+        .agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("minus_id"))).alias("top"))
+        .select("value", (-F.col("top.minus_id")).alias("hub"))
     )
-    size = F.size("shingles")
-    shared = size - F.coalesce("alone", F.lit(0))
-    return sets.join(own, "doc_id", "left").select(
-        "doc_id", size.alias("size"), (shared * (100 + percent) / F.lit(percent) - size).alias("limit")
+    return long.join(hubs, "value").where("doc_id != hub").select("hub", "doc_id").distinct()
+
+
+def differences(spokes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``hub``, ``doc_id``, the ``size`` of the text's set, that of the hub's set, and
+    ``far``: the shingles that only one of the two has."""
+    both = spokes.join(sets.toDF("hub", "x"), "hub").join(sets.toDF("doc_id", "y"), "doc_id")
+    far = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
+    return both.select("hub", "doc_id", F.size("y").alias("size"), F.size("x").alias("hub_size"), far.alias("far"))
+
+
+def apart_pairs(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` around one hub that may be similar though no links join them yet.
+
+    ``spokes`` are the rows of :func:`differences`.  The sets of a similar pair differ in
+    at most ``slack`` * (sum of their sizes) shingles.  So if they differ from the hub in
+    m and n shingles, they share at least half of m + n less that bound of these.  Any such
+    pair then meets in the rarest of them, once the ones that are certain to remain are
+    left out.  Texts are filed by how far they are from the hub, which tightens the bound."""
+    slack = (100 - percent) / (100 + percent)
+    root = roots.select("doc_id", "root")
+    placed = (
+        spokes.join(root, "doc_id", "left")
+        .join(root.toDF("hub", "hub_root"), "hub", "left")
+        .withColumn("root", F.coalesce("root", "doc_id"))
+        .withColumn("apart", F.col("root") != F.coalesce("hub_root", "hub"))
+        .withColumn("m", F.size("far"))
+        .withColumn("step", F.floor(F.log(F.col("m") + 1.0) / F.log(F.lit(1.15))))
+    )
+    least = placed.where("apart").groupBy("hub").agg(F.min("m").alias("least"))
+    steps = placed.groupBy("hub", "step").agg(
+        F.min("m").alias("low"), F.max("m").alias("high"), F.max("size").alias("largest")
     )
 
+    each = placed.select("hub", "doc_id", F.explode("far").alias("shingle")).join(least, "hub", "left_semi")
+    common = each.groupBy("hub", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = each.join(common, ["hub", "shingle"]).groupBy("hub", "doc_id")
+    ordered = ordered.agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    texts = placed.drop("far", "hub_root", "hub_size").join(least, "hub")
+    texts = texts.join(ordered, ["hub", "doc_id"], "left").withColumn(
+        "ranked", F.coalesce(F.col("ranked.shingle"), F.array().cast("array<bigint>"))
+    )
+    texts = saved(texts, "apart")
+
+    def entries(partner: Column, bound: Column) -> Column:
+        """Shingles to meet in, if the partner is at least ``partner`` from the hub.
+
+        Shingles that no other text has are the rarest, and need no entry."""
+        m = F.col("m")
+        share = F.ceil((m + F.greatest(partner, m - bound) - bound) / 2 - 1e-6)
+        count = m - F.greatest(share, F.lit(1)) + 1 - (m - F.size("ranked"))
+        some = F.slice("ranked", 1, F.greatest(count, F.lit(0)).cast("int"))
+        none_shared = F.when(m + partner <= bound + 1e-6, F.array(F.lit(NO_SHINGLE).cast("bigint")))
+        return F.explode(F.concat(some, F.coalesce(none_shared, F.array().cast("array<bigint>"))))
+
+    largest_partner = F.col("size") * 100 / percent
+    filed = texts.select(
+        "hub", "step", "doc_id", "root", "size", "m",
+        entries(F.col("least"), (F.col("size") + largest_partner) * slack).alias("shingle"),
+    )
+    bound = (F.col("size") + F.least(largest_partner, F.col("largest"))) * slack
+    asked = (
+        texts.where("apart")
+        .drop("step")
+        .join(steps, "hub")
+        .where((F.col("low") <= F.col("m") + bound + 1e-6) & (F.col("high") >= F.col("m") - bound - 1e-6))
+        .select("hub", "step", "doc_id", "root", "size", "m", entries(F.col("low"), bound).alias("shingle"))
+    )
+    near = F.abs(F.col("l.m") - F.col("r.m")) <= (F.col("l.size") + F.col("r.size")) * slack + 1e-6
+    keys = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in ("hub", "step", "shingle")]
+    met = asked.alias("l").join(filed.alias("r"), [*keys, F.col("l.root") != F.col("r.root"), near])
+    return met.select(*paired(F.col("l.doc_id"), F.col("r.doc_id"))).distinct()
+
 
 def near_links(docs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join every group of similar ``texts`` (one row per distinct set)."""
     lists = saved(inverted_lists(texts), "lists")
-    sketch = texts.select("doc_id", "sketch")
     short = lists.where(F.col("n") <= LONG_LIST)
-    long = lists.where(F.col("n") > LONG_LIST)
+    spokes = saved(central_texts(lists.where(F.col("n") > LONG_LIST)), "spokes")
 
     close = short.alias("l").join(short.alias("r"), "value").where("l.doc_id < r.doc_id")
-    close = close.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
-
-    # The most central texts of a long list are those whose own lists are the longest.
-    central = long.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    hubs = (
-        long.join(central, "doc_id")
-        .groupBy("value", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)).alias("deal"))
-        .agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("minus_id"))).alias("top"))
-        .select("value", (-F.col("top.minus_id")).alias("hub"))
-    )
-    around = long.join(hubs, "value").where("doc_id != hub").select(*paired(F.col("doc_id"), F.col("hub")))
-
-    pairs = close.union(around).distinct()
-    pairs = pairs.join(sketch.toDF("a", "x"), "a").join(sketch.toDF("b", "y"), "b")
-    pairs = saved(pairs.where(alike(F.col("x"), F.col("y"))).select("a", "b"), "pairs")
+    close = close.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+    pairs = saved(promising(close, texts), "pairs")
 
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(long.select("doc_id"))
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    ids = ids.union(spokes.select("doc_id")).union(spokes.select("hub"))
     sets = saved(full_sets(docs, ids.distinct(), width), "sets")
-    links = saved(confirmed(pairs, sets, percent), "links")
+    spokes = saved(differences(spokes, sets), "differences")
 
-    crowd = long.select("doc_id").distinct()
-    if crowd.isEmpty():
+    # Both sizes and the shingles in one set only add up to twice the union.
+    twice = (F.col("size") + F.col("hub_size") + F.size("far")).cast("bigint")
+    around = spokes.where(F.size("far").cast("bigint") * 200 <= twice * (100 - percent))
+    links = saved(confirmed(pairs, sets, percent).union(around.select("hub", "doc_id")), "links")
+    if spokes.isEmpty():
         return links
-    limits = partner_limits(sets.join(crowd, "doc_id", "left_semi"), percent)
-    limits = limits.join(components(links), "doc_id", "left").select(
-        "doc_id", "size", "limit", F.coalesce("root", "doc_id").alias("root")
-    )
-    entries = saved(long.select("value", "doc_id").join(limits, "doc_id"), "crowded")
-    # The largest group of a list needs no comparisons within itself.
-    main = entries.groupBy("value", "root").agg(F.count("*").alias("n"), F.min("size").alias("least"))
-    main = main.groupBy("value").agg(
-        F.max_by("root", "n").alias("main"), F.min("least").alias("least")
-    )
-    apart = entries.join(main, "value").where("root != main and limit >= least").drop("main", "least")
-    rest = (
-        apart.alias("l")
-        .join(entries.alias("r"), "value")
-        .where("l.root != r.root and l.size <= r.limit and r.size <= l.limit")
-        .select(*paired(F.col("l.doc_id"), F.col("r.doc_id")))
-        .distinct()
-    )
-    return links.union(confirmed(saved(rest, "rest"), sets, percent))
+    rest = saved(promising(apart_pairs(spokes, components(links), percent), texts), "rest")
+    return links.union(confirmed(rest, sets, percent))
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -33,6 +33,7 @@ RUN = 3
 MIN_SHARED = 0.45
 LONG_LIST = 16
 NO_SHINGLE = -1
+STEP = 1.08
 REMEMBERED_WORDS = 150_000
 
 
@@ -87,15 +88,19 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and all ``shingles`` of the documents named in ``ids``."""
+    """``doc_id`` and all ``shingles`` of the documents named in ``ids``, a row per row of ``docs``."""
 
     def step(rows: Iterator[tuple[list, ...]]) -> Iterator[dict[str, list]]:
         for own, texts in rows:
             yield {"doc_id": own, "shingles": [shingle_set(t, width) for t in texts]}
 
     chosen = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    found = map_slices(chosen, ["doc_id", "text"], "doc_id bigint, shingles array<bigint>", step)
-    return found.dropDuplicates(["doc_id"])
+    return map_slices(chosen, ["doc_id", "text"], "doc_id bigint, shingles array<bigint>", step)
+
+
+def only(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``sets`` of the documents in ``ids`` (one column), so that no others are shuffled."""
+    return sets.join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def inverted_lists(texts: DataFrame) -> DataFrame:
@@ -129,7 +134,8 @@ def promising(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have at least ``percent`` of their union in common."""
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    left, right = only(sets, pairs.select("a")), only(sets, pairs.select("b"))
+    both = pairs.join(left.toDF("a", "x"), "a").join(right.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
     union = F.size("x") + F.size("y") - common
     return both.where(common.cast("bigint") * 100 >= union.cast("bigint") * percent).select("a", "b")
@@ -178,9 +184,11 @@ def central_texts(long: DataFrame) -> DataFrame:
 def differences(spokes: DataFrame, sets: DataFrame) -> DataFrame:
     """``hub``, ``doc_id``, the ``size`` of the text's set, that of the hub's set, and
     ``far``: the shingles that only one of the two has."""
-    both = spokes.join(sets.toDF("hub", "x"), "hub").join(sets.toDF("doc_id", "y"), "doc_id")
+    hubs = only(sets, spokes.select("hub"))
+    both = spokes.join(sets.toDF("doc_id", "y"), "doc_id").join(hubs.toDF("hub", "x"), "hub")
     far = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
-    return both.select("hub", "doc_id", F.size("y").alias("size"), F.size("x").alias("hub_size"), far.alias("far"))
+    sizes = [F.size("y").alias("size"), F.size("x").alias("hub_size")]
+    return both.select("hub", "doc_id", *sizes, far.alias("far")).dropDuplicates(["hub", "doc_id"])
 
 
 def apart_pairs(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -199,7 +207,7 @@ def apart_pairs(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
         .withColumn("root", F.coalesce("root", "doc_id"))
         .withColumn("apart", F.col("root") != F.coalesce("hub_root", "hub"))
         .withColumn("m", F.size("far"))
-        .withColumn("step", F.floor(F.log(F.col("m") + 1.0) / F.log(F.lit(1.15))))
+        .withColumn("step", F.floor(F.log(F.col("m") + 1.0) / F.log(F.lit(STEP))))
     )
     least = placed.where("apart").groupBy("hub").agg(F.min("m").alias("least"))
     steps = placed.groupBy("hub", "step").agg(

@@ -19,8 +19,14 @@ from ledgerline.llm.stages import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in a missing ``lang``."""
-    model = spark.sparkContext.broadcast(fit_language_model(docs))
+    """Drop documents without a recognisable language; fill in a missing ``lang``.
+
+    If no document has a label, there is no language to recognise, and only texts without a
+    letter are dropped."""
+    learned = fit_language_model(docs)
+    if not learned.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    model = spark.sparkContext.broadcast(learned)
 
     @F.pandas_udf("string")
     def language(texts: pd.Series) -> pd.Series:

@@ -30,3 +30,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert kept["personal data"][22].n_chars == 22
     assert {r.doc_id for r in docs.collect()} == set(kept["personal data"])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_documents_without_any_label_stay(spark):
+    texts = ["the house by the river", "Ünï", "漢字", "12 + 3", " ", "", None]
+    docs = spark.createDataFrame([(i, t, None, None, 0, "x") for i, t in enumerate(texts)], COLUMNS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(0, None), (1, None), (2, None)}

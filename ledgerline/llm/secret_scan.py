@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -32,11 +33,15 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 
 # Name to the left of a separator, with an optional closing quote or bracket.
 NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,79})["'\]]{0,2}[ \t]*:?$""")
-QUOTED = re.compile(r"""[ \t]*(?:"([^"\\\n]{0,4096})"|'([^'\\\n]{0,4096})')""")
-BARE = re.compile(r"[ \t]*([A-Za-z0-9+/_.~-]{1,4096}=*)")
-JOIN = re.compile(r"[ \t]*\+")
+QUOTED = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]++|\\[\s\S])*+)"|'((?:[^'\\\n]++|\\[\s\S])*+)')""")
+BARE = re.compile(r"[ \t]*([A-Za-z0-9+/_.~-]++=*)")
+# A plus sign at the start of a line joins only quoted literals: it also marks list items and added lines.
+JOIN = re.compile(r"""(?:[ \t]*\+|\s*\+(?=\s*["']))(?:\s|\\\n)*""")
+ESCAPE = re.compile(r"\\([\s\S])")
+CONTROL = {"n": "\n", "r": "\r", "t": "\t", "\n": ""}
+ARMOR = re.compile(r"-----(?:BEGIN|END)[A-Z0-9 ]*-*")  # the lines around a key in PEM form
 NAME_REACH = 90
-MAX_LITERAL = 4096  # a folded literal longer than this is no credential
+SCORED = 4096  # how much of a literal is read to judge whether it looks machine-made
 
 # How strongly parts of a name suggest that its value is secret.
 SENSITIVE = {
@@ -54,7 +59,10 @@ def sensitivity(name: str) -> float:
 
 
 def randomness(literal: str) -> float:
-    """From 0 for words and placeholders to 1 for long literals of many different signs."""
+    """From 0 for words and placeholders to 1 for long literals of many different signs.
+
+    Of several lines, as in a key in PEM form, the longest one counts."""
+    literal = max(ARMOR.sub("", literal).splitlines(), key=len, default="")
     if len(literal) < 8 or " " in literal:
         return 0.0
     size = len(literal)
@@ -63,31 +71,64 @@ def randomness(literal: str) -> float:
     return min(1.0, entropy / 3.5) * (1.0 if mixed > 1 else 0.4)
 
 
-def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
-    """Names with the literal each is given and the spans that the literal comes from."""
-    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+@dataclass(eq=False)
+class Literal:
+    """The start of a folded literal, and its parts: spans of the text, or earlier literals."""
+
+    value: str = ""
+    parts: list[tuple[int, int] | Literal] = field(default_factory=list)
+
+    def add(self, value: str, part: tuple[int, int] | Literal) -> None:
+        if len(self.value) < SCORED:
+            self.value = (self.value + value)[:SCORED]
+        self.parts.append(part)
+
+
+def assignments(text: str) -> Iterator[tuple[str, Literal]]:
+    """Names with the literal that each is given."""
+    constants: dict[str, Literal] = {}
     for separator in re.finditer(r"[=:]", text):
         at = separator.start()
         name = NAME.search(text[max(0, at - NAME_REACH) : at])
         if not name:
             continue
-        value, spans, position = "", [], separator.end()
+        literal, position = Literal(), separator.end()
         while True:
             if quoted := QUOTED.match(text, position):
-                group = 1 if quoted[1] is not None else 2
-                part, where, position = quoted[group], [quoted.span(group)], quoted.end()
+                start, end = quoted.span(1 if quoted[1] is not None else 2)
+                value = ESCAPE.sub(lambda m: CONTROL.get(m[1], m[1]), text[start : min(end, start + SCORED)])
+                literal.add(value, (start, end))
+                position = quoted.end()
             elif bare := BARE.match(text, position):
-                part, where = constants.get(bare[1], (bare[1], [bare.span(1)]))
+                known = constants.get(bare[1])
+                literal.add(known.value if known else bare[1][:SCORED], known or bare.span(1))
                 position = bare.end()
             else:
                 break
-            value, spans = (value + part)[:MAX_LITERAL], spans + where
             if not (plus := JOIN.match(text, position)):
                 break
             position = plus.end()
-        if value:
-            constants[name[1]] = value, spans[:16]
-            yield name[1], value, spans[:16]
+        if literal.value:
+            constants[name[1]] = literal
+            yield name[1], literal
+
+
+def literal_spans(text: str) -> set[tuple[int, int]]:
+    """Where the literals stand that end up under a sensitive name and look machine-made."""
+    spans, seen = set(), set()
+    for name, literal in assignments(text):
+        weight = sensitivity(name)
+        if weight < SECRET_SCORE or weight * randomness(literal.value) < SECRET_SCORE:
+            continue
+        parts: list[tuple[int, int] | Literal] = [literal]
+        while parts:
+            part = parts.pop()
+            if not isinstance(part, Literal):
+                spans.add(part)
+            elif part not in seen:
+                seen.add(part)
+                parts += part.parts
+    return {(start, end) for start, end in spans if start < end}
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -103,13 +144,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
             ("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= MIN_ASSIGNED
         ]
     if "=" in text or ":" in text:
-        found += {
-            ("literal", *span)
-            for name, value, spans in assignments(text)
-            if sensitivity(name) * randomness(value) >= SECRET_SCORE
-            for span in spans
-            if span[0] < span[1]
-        }
+        found += [("literal", *span) for span in literal_spans(text)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

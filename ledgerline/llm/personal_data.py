@@ -5,11 +5,13 @@ on every candidate span or abstain.  How often each combination of votes occurs
 all documents is enough for expectation-maximisation to estimate how reliable each
 labeler is, without labelled data.  The resulting probabilities train a logistic
 classifier, which decides on the candidates.  Spans that pass the strict rules for
-addresses, card and phone numbers always count."""
+addresses, card and phone numbers always count; phone numbers without a country code and
+cards of 13 to 15 digits are candidates of their own kinds."""
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.batches import map_slices
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "identity", "iban", "person")
+KINDS = (*BASE_KINDS, "identity", "iban", "person", "national_phone", "short_card")
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,22 +34,64 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
-PERSON = re.compile(r"(?<![^\W_])(?!(?:Dear|Hello|Hi|From|To|Call|Signed) )[A-Z][a-z]{1,20} [A-Z][a-z]{1,20}(?![^\W_])")
+# A number without a country code.  One with it is passed over as a whole, in the first branch.
+# The patterns from here on begin with a set of characters, which lets the search skip all others.
+NATIONAL_PHONE = re.compile(
+    r"[+(0-9](?:(?<=\+)[0-9][\x20().0-9-]+[0-9]"
+    r"|(?<![\w.,/(-][(0-9])((?<=\()[0-9]{2,6}\)[\x20-]?[0-9]{2,8}(?:[\x20.-]?[0-9]{2,6}){0,3}"
+    r"|(?<=[0-9])[0-9]{1,4}[\x20./-][0-9]{2,8}(?:[\x20.-][0-9]{2,6}){0,3}"
+    r"|(?<=0)[1-9][0-9]{7,10})(?![\w/-]|[.,][0-9]))"
+)
+# How national numbers are written in North America, France, Spain, and Germany or Britain.
+PHONE_FORMS = re.compile(
+    r"(?:\([2-9][0-9]{2}\)[\x20-]?|[2-9][0-9]{2}[\x20.-])[2-9][0-9]{2}[\x20.-][0-9]{4}"
+    r"|0[1-9](?:[\x20.-]?[0-9]{2}){4}"
+    r"|[6-9][0-9]{2}(?:(?:[\x20.-][0-9]{3}){2}|(?:[\x20.-][0-9]{2}){3})"
+    r"|(?:\(0[1-9][0-9]{1,4}\)[\x20-]?|0[1-9][0-9]{1,4}[\x20/-])[0-9]{3,8}(?:[\x20-][0-9]{2,5}){0,2}"
+)
+AMOUNT = re.compile(r"[0-9]{1,3}(?:[\x20.][0-9]{3})+")
+# Issuers of cards with 15, 14 and 13 digits.
+SHORT_CARD_FORMS = re.compile(r"3[47][0-9]{13}|3(?:0[0-5]|[689][0-9])[0-9]{11}|4[0-9]{12}")
+
+LETTERS = [c for c in map(chr, [*range(0x530), *range(0x1E00, 0x2000)]) if c.isalpha()]
+UPPER = "".join(c for c in LETTERS if c.isupper())
+LOWER = "".join(c for c in LETTERS if c.islower()) + "\u0300-\u036f"  # and accents that stand alone
+NAME_REST = f"[\u0300-\u036f]*[{LOWER}]{{1,20}}"
+NAME_MORE = f"(?:-[{UPPER}]{NAME_REST})?"
+NO_NAMES = (
+    "Dear Hello Hi From To Call Signed Mr Mrs Ms Dr Liebe Lieber Hallo Herr Frau Von An Cher Chère Bonjour "
+    "Monsieur Madame De Hola Querido Querida Estimado Estimada Señor Señora Para"
+).split()
+PERSON = re.compile(
+    rf"[{UPPER}](?<![^\W_].)(?!(?:{'|'.join(f'(?<={n[0]}){n[1:]}' for n in NO_NAMES)}) )"
+    f"{NAME_REST}{NAME_MORE} [{UPPER}]{NAME_REST}{NAME_MORE}(?![^\\W_])"
+)
 
+CARD_CUES = ("card", "visa", "credit", "payment", "amex", "karte", "carte", "tarjeta")
+PHONE_CUES = (
+    "phone", "call", "tel", "mobile", "fax", "telefon", "telephone", "anruf", "mobil", "handy",
+    "téléphone", "appelez", "portable", "teléfono", "llame", "móvil",
+)
 # Words before a span that announce personal data of its kind.
 CUES = {
     "email": ("email", "e-mail", "mail", "contact", "write to"),
     "ip": ("ip", "address", "host", "login from"),
-    "card": ("card", "visa", "credit", "payment"),
-    "phone": ("phone", "call", "tel", "mobile", "fax"),
+    "card": CARD_CUES,
+    "phone": PHONE_CUES,
     "identity": ("ssn", "social security", "insurance number"),
     "iban": ("iban", "account", "bank"),
-    "person": ("mr", "mrs", "ms", "dr", "name", "dear", "signed", "regards"),
+    "person": (
+        "mr", "mrs", "ms", "dr", "name", "dear", "signed", "regards", "herr", "frau", "liebe", "lieber",
+        "monsieur", "madame", "cher", "chère", "nom", "señor", "señora", "estimado", "estimada", "nombre",
+    ),
+    "national_phone": PHONE_CUES,
+    "short_card": CARD_CUES,
 }
-FIRST_NAMES = frozenset(
-    "Alice Anna Carlos Charles Daniel David Elena Elizabeth Emma George Hans Isabel James Jean "
-    "Jennifer John Jose Julia Karl Laura Linda Lucia Maria Marie Mark Mary Michael Paul Peter "
-    "Pierre Robert Sarah Sofia Susan Thomas William".split()
+FIRST_NAMES = frozenset(  # without accents
+    "Alice Andre Andres Angel Anna Bjorn Carlos Charles Daniel David Elena Elizabeth Emma Francois "
+    "George Gunter Hans Helene Isabel James Jean Jennifer Jesus John Jorg Jose Julia Jurgen Karl "
+    "Laura Linda Lucia Maria Marie Mark Mary Michael Monica Paul Peter Pierre Rene Robert Sarah "
+    "Sofia Susan Thomas William".split()
 )
 COUNTRIES_WITH_IBAN = frozenset("AT BE CH CZ DE DK ES FI FR GB IE IT LU NL NO PL PT SE".split())
 CUE_REACH = 24
@@ -98,6 +142,12 @@ def candidates(text: str) -> list[tuple[str, int, int]]:
     found = base_spans(text)
     for kind, pattern in (("identity", IDENTITY), ("iban", IBAN), ("person", PERSON)):
         found += [(kind, *m.span()) for m in pattern.finditer(text)]
+    for m in NATIONAL_PHONE.finditer(text):
+        if m[1] and 8 <= sum(map(str.isdigit, m[0])) <= 12:
+            found.append(("national_phone", *m.span()))
+    for m in CARD.finditer(text):
+        if 13 <= m.end() - m.start() and 13 <= sum(map(str.isdigit, m[0])) <= 15:
+            found.append(("short_card", *m.span()))
     return found
 
 
@@ -107,7 +157,16 @@ def votes(text: str, kind: str, start: int, end: int) -> tuple[int, int, int]:
     before = text[max(0, start - CUE_REACH) : start].lower()
     context = FOR if any(re.search(rf"\b{cue}\b", before) for cue in CUES[kind]) else ABSTAIN
     if kind == "person":
-        return ABSTAIN, FOR if span.split()[0] in FIRST_NAMES else AGAINST, context or AGAINST
+        first = unicodedata.normalize("NFD", re.split("[ -]", span)[0])
+        known = "".join(c for c in first if not unicodedata.combining(c)) in FIRST_NAMES
+        return ABSTAIN, FOR if known else AGAINST, context or AGAINST
+    if kind == "national_phone":
+        if AMOUNT.fullmatch(span):  # only the words nearby can tell
+            return ABSTAIN, AGAINST, context
+        return FOR if PHONE_FORMS.fullmatch(span) else AGAINST, FOR if span[0] in "(0" else ABSTAIN, context
+    if kind == "short_card":
+        digits = re.sub("[ -]", "", span)
+        return FOR if luhn(digits) else AGAINST, FOR if SHORT_CARD_FORMS.fullmatch(digits) else AGAINST, context
     if kind == "iban":
         return _iban_check(span), FOR if span[:2] in COUNTRIES_WITH_IBAN else AGAINST, context
     if kind == "identity":
@@ -120,6 +179,16 @@ def votes(text: str, kind: str, start: int, end: int) -> tuple[int, int, int]:
     return FOR, ABSTAIN, context
 
 
+def supported(text: str) -> Iterator[tuple[str, int, int, tuple[int, int, int]]]:
+    """Candidates that a labeler votes for, with all votes.
+
+    The others would only make the rarer kinds look impossible."""
+    for kind, start, end in candidates(text):
+        vote = votes(text, kind, start, end)
+        if FOR in vote:
+            yield kind, start, end, vote
+
+
 def _iban_check(span: str) -> int:
     flat = span.replace(" ", "")
     number = int("".join(str(int(c, 36)) for c in flat[4:] + flat[:4]))
@@ -177,7 +246,7 @@ def estimate(counts: dict[tuple[str, tuple[int, ...]], int], rounds: int = 50) -
 
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
-    """Estimate the model from the votes on every candidate in all documents.
+    """Estimate the model from the votes on every supported candidate in all documents.
 
     Only the counts by kind and votes reach the driver: at most 27 for each kind."""
 
@@ -185,7 +254,7 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
         seen: Counter = Counter()
         for (texts,) in rows:
             for text in filter(None, texts):
-                seen.update((kind, *votes(text, kind, s, e)) for kind, s, e in candidates(text))
+                seen.update((kind, *vote) for kind, _, _, vote in supported(text))
         kind, *vote = zip(*seen) if seen else [()] * (1 + len(LABELERS))
         yield {"kind": list(kind), **dict(zip(LABELERS, map(list, vote))), "n": list(seen.values())}
 
@@ -198,8 +267,8 @@ def personal_spans(text: str | None, model: SpanModel, cut: float = 0.5) -> list
     """(kind, start, end) by kind in the order of ``KINDS``, then start."""
     return [
         (kind, start, end)
-        for kind, start, end in (candidates(text) if text else ())
-        if kind in BASE_KINDS or model.probability(kind, votes(text, kind, start, end)) >= cut
+        for kind, start, end, vote in (supported(text) if text else ())
+        if kind in BASE_KINDS or model.probability(kind, vote) >= cut
     ]
 
 

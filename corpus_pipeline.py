@@ -40,9 +40,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = group_near_duplicates(docs)
-    return docs.join(saved(groups.where("not kept").select("doc_id"), "dropped"), "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows that share that id, or of a group without any id, one row stays."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        groups = group_near_duplicates(docs)
+        return docs.join(saved(groups.where("not kept").select("doc_id"), "dropped"), "doc_id", "left_anti")
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = group_near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row).alias("row"))
+    kept = groups.groupBy("component_id").agg(F.min(order)["row"].alias(row))
+    return rows.join(saved(kept.select(row), "kept"), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

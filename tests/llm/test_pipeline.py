@@ -37,3 +37,12 @@ def test_documents_without_any_label_stay(spark):
     docs = spark.createDataFrame([(i, t, None, None, 0, "x") for i, t in enumerate(texts)], COLUMNS)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert {(r.doc_id, r.lang) for r in kept} == {(0, None), (1, None), (2, None)}
+
+
+def test_one_copy_stays_of_rows_with_repeated_or_missing_ids(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
+    rows = [(5, one), (5, one), (7, one), (None, one), (None, two), (None, two), (5, three), (9, three), (8, "other")]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t), "x") for i, t in rows], COLUMNS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(one, 5), (two, None), (three, 5), ("other", 8)]

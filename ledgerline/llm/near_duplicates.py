@@ -31,6 +31,7 @@ from ledgerline.llm.stages import saved
 SKETCH = 40
 RUN = 3
 MIN_SHARED = 0.45
+LEAST_PERCENT = 80  # below this, RUN and MIN_SHARED would miss similar texts
 LONG_LIST = 16
 NO_SHINGLE = -1
 STEP = 1.08
@@ -283,10 +284,12 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` per row of ``docs``.
 
     Two documents are linked if their sets of ``width``-word shingles have at least
-    ``percent`` of their union in common.  ``component_id`` is the smallest id that
+    ``percent`` (80 at least) of their union in common.  ``component_id`` is the smallest id that
     links reach, and ``kept`` marks the document with that id.  Texts without words are
     linked with nothing.  Rows that repeat a document carry the same group; a row without
     ``doc_id`` is kept as it is, in no group."""
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100, not {percent}")
     signed = saved(sketches(docs, width), "sketches")
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     texts = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "sketch")).alias("first"))

@@ -102,6 +102,12 @@ def test_near_duplicates_of_empty_and_repeated_rows(spark):
     assert {(r.doc_id, r.component_id) for r in rows} == {(0, 0), (1, 0), (2, 2), (None, None)}
 
 
+@pytest.mark.parametrize("percent", [50, 79, 101])
+def test_near_duplicates_reject_a_share_they_would_miss(spark, percent):
+    with pytest.raises(ValueError, match="percent"):
+        group_near_duplicates(documents(spark, ["a b c"]), percent=percent)
+
+
 def test_exchange_separates_two_vocabularies():
     rng = np.random.default_rng(0)
     table = np.zeros((40, 40))

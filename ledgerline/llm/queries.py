@@ -13,6 +13,7 @@ from ledgerline.llm.language import fit_language_model, identify_language
 from ledgerline.llm.license_scan import find_licenses
 from ledgerline.llm.near_duplicates import group_near_duplicates
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.resampling import resample_documents
 from ledgerline.llm.token_count import count_tokens
 from ledgerline.llm.vector_search import build_index, search
 
@@ -116,3 +117,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     found = personal_data.find_personal_data(table(spark, folder, "documents"))
     return span_report(found, personal_data.BASE_KINDS)
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark."""
+    return resample_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -1,5 +1,5 @@
 """Extracts and incremental loads: date slices, change stamping, high-water marks,
-upserts and archive splits.
+upserts, version histories and archive splits.
 
 An upsert keeps, per key, the version with the greatest ``last_modified``
 across the target and the changes, so applying changes is idempotent and
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, day_start, month_label, timestamp_literal
@@ -129,6 +129,38 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, stamp: str = "last_m
     return kept.unionByName(inserted)
 
 
+def version_history(
+    target: DataFrame, changes: DataFrame, key: str, tracked: str, stamp: str = "last_modified"
+) -> DataFrame:
+    """Every version of each row: ``target``'s own and those in ``changes``, by stamp.
+
+    Adds ``version`` (1, 2, ...), ``valid_to`` (the next version's stamp), ``is_current``
+    and ``previous_<tracked>``.  Rows with equal key and stamp are one version, and a change
+    replaces the target row of its stamp.  A null stamp, possible in the target only, comes
+    first.  Rows without changes have one version; only the others are shuffled and sorted."""
+    columns = target.columns
+    versions = changes.select(*columns).dropDuplicates([key, stamp])
+    changed = versions.select(key).distinct()
+    single = target.join(changed, key, "left_anti").select(
+        *columns,
+        F.lit(1).alias("version"),
+        F.lit(None).cast(target.schema[stamp].dataType).alias("valid_to"),
+        F.lit(True).alias("is_current"),
+        F.lit(None).cast(target.schema[tracked].dataType).alias(f"previous_{tracked}"),
+    )
+    own = target.join(changed, key, "left_semi").join(versions.select(key, stamp), [key, stamp], "left_anti")
+    by_stamp = Window.partitionBy(key).orderBy(F.col(stamp).asc_nulls_first())
+    following = F.lead(stamp).over(by_stamp)  # null for the newest only, as null stamps come first
+    several = own.select(*columns).unionByName(versions).select(
+        *columns,
+        F.row_number().over(by_stamp).alias("version"),
+        following.alias("valid_to"),
+        following.isNull().alias("is_current"),
+        F.lag(tracked).over(by_stamp).alias(f"previous_{tracked}"),
+    )
+    return single.unionByName(several)
+
+
 def label_archive(sales: DataFrame, cutoff: dt.date | str, column: str = "sale_date") -> DataFrame:
     """Add ``part``: ``archive`` before ``cutoff`` 00:00, else ``current`` (null dates too)."""
     return sales.withColumn(

@@ -42,10 +42,13 @@ def attach(rows: DataFrame, values: DataFrame, dims: Sequence[str], how: str = "
     return rows.join(right, cond, how).drop(*[f"_lod_{d}" for d in dims])
 
 
-def fixed(df: DataFrame, dims: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-    """Every row of ``df`` plus each measure aggregated at ``dims`` (grand total if empty)."""
-    values = df.groupBy(*dims).agg(*[m.alias(name) for name, m in measures.items()])
-    return attach(df, values, dims)
+def fixed(df: DataFrame, levels: Sequence[tuple[Sequence[str], Mapping[str, Column]]]) -> DataFrame:
+    """Every row of ``df`` plus the measures of each level: its dimensions (none for a grand
+    total) and what to aggregate over the rows of ``df`` that share them."""
+    rows = df
+    for dims, measures in levels:
+        rows = attach(rows, fixed_values(df, dims, measures), dims)
+    return rows
 
 
 def fixed_values(df: DataFrame, dims: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:

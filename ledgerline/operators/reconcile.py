@@ -7,7 +7,7 @@ only bounded samples (a top-10) are ever ordered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import null_cells, orphan_values
@@ -53,6 +53,25 @@ def compare_stages(raw: DataFrame, transformed: DataFrame, entity: str) -> DataF
     )
 
 
+def source_conflicts(first: DataFrame, second: DataFrame, key: str, entity: str) -> DataFrame:
+    """One row per key that both sources have and shared column in which they differ.
+
+    Repeated keys of ``second`` are copies.  Values compare as typed, nulls as equal to each
+    other, and are returned as text.  ``conflict`` says which source lacks a value, if one does."""
+    columns = [c for c in first.columns if c in second.columns and c != key]
+    other = second.select(key, F.struct(*columns).alias("_other")).dropDuplicates([key])
+    both = first.select(key, F.struct(*columns).alias("_own")).join(other, key)
+
+    def compared(name: str) -> Column:
+        a, b = F.col("_own")[name], F.col("_other")[name]
+        conflict = F.when(a.isNull(), "missing_in_a").when(b.isNull(), "missing_in_b").otherwise("different")
+        texts = [a.cast("string").alias("value_a"), b.cast("string").alias("value_b")]
+        return F.when(~a.eqNullSafe(b), F.struct(F.lit(name).alias("column_name"), conflict.alias("conflict"), *texts))
+
+    differences = F.array_compact(F.array(*map(compared, columns)))
+    return both.select(F.lit(entity).alias("entity"), F.col(key).alias("key_value"), F.inline(differences))
+
+
 def orphan_profile(
     child: DataFrame, parent: DataFrame, fk: str, pk: str, relation: str
 ) -> DataFrame:

@@ -137,14 +137,19 @@ def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """The eight checks on the primary system's tables and one overall verdict.
+    """The eight checks on the primary system's tables and one overall verdict."""
+    return check_tables(*[read_table(spark, folder, t) for t in ("customers_a", "products_a", "purchases_a")])
+
+
+def check_tables(customers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Null, duplicate and key checks on three related tables and one overall verdict.
 
     Every check runs (they are one union, evaluated by one action) and each
     failed check is logged with its detail."""
     tables = {
-        "customers": (read_table(spark, folder, "customers_a"), "customer_id"),
-        "products": (read_table(spark, folder, "products_a"), "product_id"),
-        "sales": (read_table(spark, folder, "purchases_a"), "sale_id"),
+        "customers": (customers, "customer_id"),
+        "products": (products, "product_id"),
+        "sales": (sales, "sale_id"),
     }
     rows = []
     for name, (df, _) in tables.items():
@@ -156,7 +161,6 @@ def validate_suite(spark: SparkSession, folder: str) -> DataFrame:
     for name, (df, key) in tables.items():
         dup = quality.duplicate_keys(df, name, key).select(F.col("duplicate_rows").alias("observed"))
         rows.append(quality.check_rows("duplicates", name, key, dup))
-    sales = tables["sales"][0]
     for fk, parent in (("customer_id", "customers"), ("product_id", "products")):
         parent_df, pk = tables[parent]
         rows.append(
@@ -165,7 +169,7 @@ def validate_suite(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     report = quality.verdict(quality.union_all(rows))
-    return spark.createDataFrame(log_failed_checks(report), report.schema)
+    return sales.sparkSession.createDataFrame(log_failed_checks(report), report.schema)
 
 
 def log_failed_checks(report: DataFrame) -> list:

@@ -30,9 +30,9 @@ from ledgerline.plans.inputs import merged_customers, merged_products, merged_sa
 from ledgerline.schemas import CUSTOMERS, ENRICHED, ENRICHED_COLUMNS, PRODUCTS, SALES_STAMPED
 from ledgerline.session import run_folder
 from ledgerline.sources import csv as csv_io
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import Source, read_table
 from ledgerline.sources.versions import commit, new_version_path
-from ledgerline.sources.warehouse import load_batch
+from ledgerline.sources.warehouse import BatchResult, load_batch
 
 log = logging.getLogger(__name__)
 
@@ -125,16 +125,28 @@ class ConsolidationRun:
 
 def run_consolidation(
     spark: SparkSession,
-    folder: str,
+    folder: Source,
     output: str,
     sales_primary: DataFrame | None = None,
 ) -> ConsolidationRun:
     """Build and write the enriched fact and both clean dimensions as a new version
     under ``output``, logging the row counts of every stage.
 
+    ``folder`` holds the source tables, as Parquet files or as DataFrames by name.  A failed
+    read or write raises and leaves earlier versions as they were."""
+    version = new_version_path(output)
+    run = write_consolidation(spark, folder, version, sales_primary)
+    commit(spark, version)
+    return run
+
+
+def write_consolidation(
+    spark: SparkSession, folder: Source, version: str, sales_primary: DataFrame | None = None
+) -> ConsolidationRun:
+    """Write the consolidated tables into the folder ``version``, without committing it.
+
     Extract counts come from one job over the source files; every other count
-    is observed while the outputs are written, so logging costs no extra pass.
-    A failed read or write raises and leaves earlier versions as they were."""
+    is observed while the outputs are written, so logging costs no extra pass."""
     sources = {
         ("customers", "a"): "customers_a",
         ("customers", "b"): "customers_b",
@@ -156,7 +168,6 @@ def run_consolidation(
     for entity in ("customers", "products", "sales"):
         stages[(entity, "union")] = stages[(entity, "extract_a")] + stages[(entity, "extract_b")]
 
-    version = new_version_path(output)
     # The clean dimensions are written first and the fact joins the written
     # tables: each dimension is merged and cleaned once, and the join sees
     # their real sizes when it chooses between broadcast and sort-merge.
@@ -191,7 +202,6 @@ def run_consolidation(
     )
     fact_path = f"{version}/sales_enriched"
     fact.write.mode("errorifexists").parquet(fact_path)
-    commit(spark, version)
 
     stages[("customers", "dedup")] = customers_seen.get["rows"]
     stages[("products", "dedup")] = products_seen.get["rows"]
@@ -250,7 +260,14 @@ LOAD_SCHEMA = StructType(
 def load_checked_batch(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
     """Load the primary system's customers, products and sales, in that order, into
     typed target tables, rejecting any batch that breaks a key rule."""
-    root = target_root or run_folder(spark, "load_checked_batch")
+    results = load_in_order(spark, folder, target_root or run_folder(spark, "load_checked_batch"))
+    rows = [(r.table_name, r.rows_in, r.rows_loaded, r.accepted) for r in results]
+    return spark.createDataFrame(rows, LOAD_SCHEMA)
+
+
+def load_in_order(spark: SparkSession, folder: Source, root: str) -> list[BatchResult]:
+    """Load customers, products and then sales of the primary system into the typed tables
+    under ``root``.  Sales may refer to all customers and products that these hold by then."""
     customers = load_batch(
         spark, read_table(spark, folder, "customers_a"), f"{root}/customers", CUSTOMERS,
         "customer_id", "customers",
@@ -273,5 +290,4 @@ def load_checked_batch(spark: SparkSession, folder: str, target_root: str | None
             ("product_id", loaded_products, "product_id"),
         ),
     )
-    rows = [(r.table_name, r.rows_in, r.rows_loaded, r.accepted) for r in (customers, products, sales)]
-    return spark.createDataFrame(rows, LOAD_SCHEMA)
+    return [customers, products, sales]

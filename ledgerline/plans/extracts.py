@@ -5,18 +5,20 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from ledgerline.functions.dates import month_label, timestamp_literal
+from ledgerline.functions.numeric import mean_money, ratio
 from ledgerline.operators import incremental
+from ledgerline.operators.lod import attach, fixed, fixed_values
 from ledgerline.plans.consolidation import consolidate_plan
-from ledgerline.plans.inputs import merged_sales
+from ledgerline.plans.inputs import completed, merged_sales
 from ledgerline.schemas import ENRICHED, SALE_COLUMNS, SALES, SALES_STAMPED
 from ledgerline.session import run_folder
 from ledgerline.sources.tables import read_table
-from ledgerline.sources.versions import commit, latest_committed, new_version_path
+from ledgerline.sources.versions import commit, latest_committed, new_version_path, staged
 
 DEFAULT_SLICE = (dt.date(2025, 1, 1), dt.date(2025, 3, 31))
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
@@ -122,6 +124,155 @@ def upsert_changes(spark: SparkSession, folder: str, output: str | None = None)
     return spark.read.schema(SALES_STAMPED).parquet(path)
 
 
+def sale_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every sale, from purchases_a and the change feed, with the time from
+    which the next one replaced it and the status before."""
+    target = read_table(spark, folder, "purchases_a")
+    return incremental.version_history(target, read_table(spark, folder, "sale_changes"), "sale_id", "status")
+
+
+def monthly_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per month before and after the change feed, and what explains the
+    difference: sales added to the month, removed from it, and repriced in it.
+
+    Sales without a change are the same on both sides and only summed; the others are
+    compared one by one."""
+    changes = read_table(spark, folder, "sale_changes")
+    refreshed = incremental.upsert(read_table(spark, folder, "purchases_a"), changes, "sale_id")
+    changed = changes.select("sale_id").distinct()
+
+    def monthly(primary: DataFrame | None, how: str) -> DataFrame:
+        sales = merged_sales(spark, folder, primary, rows=completed).where(F.col("sale_date").isNotNull())
+        amount = F.coalesce("total_amount", F.lit(0).cast("decimal(10,2)"))
+        return sales.join(changed, "sale_id", how).select(
+            "sale_id", month_label("sale_date").alias("month"), amount.alias("amount")
+        )
+
+    same = monthly(None, "left_anti").groupBy("month").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    same = same.select("month", *[F.col(c).alias(f"{c}_{at}") for at in ("before", "after") for c in ("n", "amount")])
+    before = monthly(None, "left_semi").withColumnRenamed("amount", "was")
+    after = monthly(refreshed, "left_semi").withColumnRenamed("amount", "is")
+    sales = before.join(after, ["sale_id", "month"], "full")
+    moved = sales.groupBy("month").agg(
+        F.count("was").alias("n_before"),
+        F.sum("was").alias("amount_before"),
+        F.count("is").alias("n_after"),
+        F.sum("is").alias("amount_after"),
+        F.sum(F.when(F.col("was").isNull(), F.col("is"))).alias("added"),
+        F.sum(F.when(F.col("is").isNull(), F.col("was"))).alias("removed"),
+        F.sum(F.col("is") - F.col("was")).alias("repriced"),
+    )
+    months = same.unionByName(moved, allowMissingColumns=True).groupBy("month")
+
+    def total(column: str, name: str, kind: str = "decimal(20,2)") -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast(kind).alias(name)
+
+    return months.agg(
+        total("n_before", "orders_before", "bigint"),
+        total("n_after", "orders_after", "bigint"),
+        total("amount_before", "revenue_before"),
+        total("amount_after", "revenue_after"),
+        total("added", "revenue_added"),
+        total("removed", "revenue_removed"),
+        total("repriced", "revenue_repriced"),
+    )
+
+
+def add_fixed_measures(fact: DataFrame) -> DataFrame:
+    """The enriched fact with revenue, profit, order and customer measures of the customer,
+    product, category, city, state, country, timestamp, month, quarter and year of each sale.
+
+    The fact is summed once per customer, per product and per timestamp.  Coarser levels are
+    sums of those rows and are attached to them, so the fact itself meets three tables only,
+    and a customer with a huge share of the sales is one row before any join."""
+
+    def revenue(name: str, column: str = "revenue") -> dict[str, Column]:
+        return {name: F.sum(column).cast("decimal(20,2)")}
+
+    summed = {"revenue": F.sum("total_amount"), "profits": F.sum("profit"), "priced": F.count("total_amount")}
+    customers = staged(
+        fixed_values(
+            fact,
+            ["customer_id", "city", "state", "country"],
+            summed
+            | {
+                "customer_orders": F.count(F.lit(1)),
+                "customer_first_sale": F.min("sale_date"),
+                "customer_last_sale": F.max("sale_date"),
+                "customer_avg_order": mean_money("total_amount"),
+            },
+        )
+    )
+    customers = fixed(
+        customers,
+        [
+            (["state"], revenue("state_revenue") | {"state_customers": F.count("customer_id")}),
+            (["city"], {"city_avg_order": ratio(F.sum("revenue"), F.sum("priced"))}),
+            (["country"], {"country_profit": F.sum("profits").cast("decimal(32,2)")}),
+        ],
+    ).withColumnsRenamed({"revenue": "customer_revenue", "profits": "customer_profit"})
+
+    products = staged(
+        fixed_values(
+            fact,
+            ["product_id", "category"],
+            summed
+            | {
+                "product_units": F.sum("quantity"),
+                "product_first_sale": F.min("sale_date"),
+                "product_avg_price": mean_money("unit_price"),
+                "product_margin": ratio(F.sum("profit"), F.sum("total_amount")),
+            },
+        )
+    )
+    by_category = {
+        "category_products": F.count("product_id"),
+        "category_margin": ratio(F.sum("profits"), F.sum("revenue")),
+    }
+    products = fixed(products, [(["category"], revenue("category_revenue") | by_category)])
+    products = products.withColumnRenamed("revenue", "product_revenue")
+
+    periods = ["month", "quarter", "year"]
+    dates = fixed_values(fact, ["sale_date"], {"revenue": F.sum("total_amount"), "date_orders": F.count(F.lit(1))})
+    dates = staged(dates.withColumns({p: F.date_trunc(p, "sale_date") for p in periods}))
+    dates = fixed(dates, [([p], revenue(f"{p}_revenue")) for p in periods])
+
+    rows = attach(fact, customers.drop("city", "state", "country", "priced"), ["customer_id"])
+    rows = attach(rows, products.drop("category", "profits", "priced"), ["product_id"])
+    rows = attach(rows, dates.drop("revenue", *periods), ["sale_date"])
+    return rows.select(*fact.columns, *FIXED_MEASURES)
+
+
+FIXED_MEASURES = [
+    *[f"{level}_revenue" for level in ("customer", "product", "category", "state", "month", "quarter", "year")],
+    "customer_profit",
+    "country_profit",
+    "product_units",
+    "customer_orders",
+    "date_orders",
+    "category_products",
+    "state_customers",
+    "customer_first_sale",
+    "customer_last_sale",
+    "product_first_sale",
+    "customer_avg_order",
+    "city_avg_order",
+    "product_avg_price",
+    "product_margin",
+    "category_margin",
+]
+
+
+def precalculated_extract(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the enriched fact with all its fixed-level measures as a new version of the
+    extract; return the written rows.  The fact is built once and staged."""
+    extract = add_fixed_measures(staged(consolidate_plan(spark, folder)))
+    path = new_version_path(output or run_folder(spark, "precalculated_extract"))
+    extract.write.mode("errorifexists").parquet(path)
+    commit(spark, path)
+    return spark.read.schema(extract.schema).parquet(path)
+
+
 MARK_SCHEMA = StructType([StructField("mark", TimestampNTZType(), True)])
 
 

@@ -53,6 +53,18 @@ def compare_stages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field in which the two systems disagree about a customer, product or sale."""
+    return union_all(
+        [
+            reconcile.source_conflicts(
+                read_table(spark, folder, f"{prefix}_a"), read_table(spark, folder, f"{prefix}_b"), key, entity
+            )
+            for entity, prefix, key in ENTITIES
+        ]
+    )
+
+
 def orphan_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each merged-sales key value with no parent in the merged dimensions."""
     sales = merged_sales(spark, folder)

@@ -8,9 +8,14 @@ declared schema, so zip-like text such as ``00501`` keeps its zeros.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerline.schemas import SOURCE_SCHEMAS
+from ledgerline.sources.tables import Source, read_table
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -48,3 +53,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
+def export_tables(spark: SparkSession, folder: Source, names: Sequence[str], target: str) -> None:
+    """Write source tables as CSV folders ``<target>/<name>.csv``."""
+    for name in names:
+        write_csv(read_table(spark, folder, name), f"{target}/{name}.csv")
+
+
+def import_tables(spark: SparkSession, exports: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Read CSV folders written by :func:`export_tables` with the tables' declared schemas.
+
+    A missing folder fails at once, a malformed record when it is read.  Empty fields are null."""
+    return {name: read_csv(spark, f"{exports}/{name}.csv", SOURCE_SCHEMAS[name]) for name in names}

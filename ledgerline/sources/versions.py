@@ -14,11 +14,21 @@ import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerline.session import run_folder
 
 _VERSION = re.compile(r"version=([0-9TZ_a-f-]+)")
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a new run folder and read it from there, for plans that use it
+    several times."""
+    path = run_folder(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_version_path(output: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{output.rstrip('/')}/version={stamp}_{uuid.uuid4().hex[:8]}"

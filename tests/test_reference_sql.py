@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import checks, consolidation, extracts, kpis, lod_views, reconciliation, reports
+from ledgerline.plans import checks, consolidation, deliveries, extracts, kpis, lod_views, reconciliation, reports
 from ledgerline.plans.sql import reference_queries
 from tests.conftest import assert_same_rows, table_folder
 
@@ -13,6 +13,7 @@ QUERIES = {
     **{n: getattr(reports, n) for n in dir(reports) if not n.startswith("_")},
     **{n: getattr(checks, n) for n in dir(checks) if not n.startswith("_")},
     **{n: getattr(consolidation, n) for n in dir(consolidation) if not n.startswith("_")},
+    **{n: getattr(deliveries, n) for n in dir(deliveries) if not n.startswith("_")},
     **{n: getattr(extracts, n) for n in dir(extracts) if not n.startswith("_")},
     **{n: getattr(kpis, n) for n in dir(kpis) if not n.startswith("_")},
     **{n: getattr(lod_views, n) for n in dir(lod_views) if not n.startswith("_")},

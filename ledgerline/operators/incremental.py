@@ -32,16 +32,10 @@ def recent(sales: DataFrame, as_of: dt.date | str, days: int, column: str = "sal
     return sales.where(F.col(column) >= day_start(since))
 
 
-def filtered_extract(
-    fact: DataFrame, as_of: dt.date | str, states: Sequence[str], years: int = 2
-) -> DataFrame:
-    """The last ``years`` calendar years before ``as_of``, not ``Cancelled``, chosen states."""
+def not_cancelled_since(sales: DataFrame, as_of: dt.date | str, years: int = 2) -> DataFrame:
+    """Sales of the last ``years`` calendar years before ``as_of`` that are not ``Cancelled``."""
     since = F.add_months(F.lit(as_date(as_of)), -12 * years).cast("timestamp_ntz")
-    return fact.where(
-        (F.col("sale_date") >= since)
-        & (F.col("status") != F.lit("Cancelled"))
-        & F.col("state").isin(list(states))
-    )
+    return sales.where((F.col("sale_date") >= since) & (F.col("status") != F.lit("Cancelled")))
 
 
 def monthly_extract(sales: DataFrame) -> DataFrame:

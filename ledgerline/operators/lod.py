@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import mean
 from ledgerline.operators.totals import with_totals
+from ledgerline.sources.versions import staged
 
 
 def attach(rows: DataFrame, values: DataFrame, dims: Sequence[str], how: str = "left") -> DataFrame:
@@ -60,11 +61,15 @@ def exclude(
     df: DataFrame, view: Sequence[str], drop: Sequence[str], measures: Mapping[str, Column]
 ) -> DataFrame:
     """One row per view key present in ``df``, carrying each measure computed from
-    the base rows at the view minus ``drop``."""
+    the base rows at the view minus ``drop``.
+
+    Both levels are grouping sets of one pass over ``df``, staged as a table of their size."""
     coarser = [d for d in view if d not in set(drop)]
-    view_rows = df.select(*view).distinct()
-    values = df.groupBy(*coarser).agg(*[m.alias(name) for name, m in measures.items()])
-    return attach(view_rows, values, coarser)
+    both = df.groupingSets([list(view), coarser], *view).agg(
+        (F.grouping_id() > 0).alias("_coarser"), *[m.alias(name) for name, m in measures.items()]
+    )
+    both = staged(both)
+    return attach(both.where("not _coarser").select(*view), both.where("_coarser").select(*coarser, *measures), coarser)
 
 
 def include(

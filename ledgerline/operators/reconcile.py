@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import null_cells, orphan_values
 from ledgerline.operators.totals import with_totals
+from ledgerline.sources.versions import staged
 
 
 def key_diff(raw: DataFrame, transformed: DataFrame, key: str, entity: str) -> DataFrame:
@@ -94,7 +95,7 @@ def orphan_profile(
 def column_profile(df: DataFrame, column: str, top: int = 10) -> DataFrame:
     """Up to ``top`` most frequent non-null values with their counts and rank (ties by
     value), plus the column's total rows, distinct non-null values and nulls."""
-    freq = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("value_count"))
+    freq = staged(df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("value_count")))
     totals = freq.agg(
         F.sum("value_count").cast("long").alias("total_records"),
         F.count("value").alias("unique_values"),

@@ -30,10 +30,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.accumulators import AccumulatorParam
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
+from ledgerline.operators.lod import attach
 from ledgerline.session import run_folder
 
 # The per-slice pass runs in Python workers, which need not have this package
@@ -179,6 +180,23 @@ def sequence(
     return result.select(*carry, *added.keys())
 
 
+def number_within(
+    ordered: DataFrame, group: Sequence[str], name: str, block_rows: int = 100_000
+) -> DataFrame:
+    """Number the rows of each group by :data:`POS`, from 1, in column ``name``.
+
+    ``ordered`` comes from :func:`sequence` in any order, so it need not be sorted by group.
+    Rows are numbered within blocks of neighbouring positions, and go on from the count of
+    their group in all earlier blocks; so a group that holds most rows is spread over tasks."""
+    rows = ordered.withColumn("_block", F.floor(F.col(POS) / block_rows))
+    sizes = rows.groupBy("_block", *group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_block", *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    local = F.row_number().over(Window.partitionBy("_block", *group).orderBy(POS))
+    numbered = attach(rows.withColumn("_local", local), starts, ["_block", *group])
+    return numbered.select(*ordered.columns, (F.col("_start") + F.col("_local")).cast("int").alias(name))
+
+
 def _same(a, b) -> bool:
     return (a is None and b is None) or (a is not None and b is not None and a == b)
 

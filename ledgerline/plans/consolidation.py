@@ -8,6 +8,7 @@ clean dimensions as a new version, and logs the row counts of each stage.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,9 +50,14 @@ def clean_products(spark: SparkSession, folder: str) -> DataFrame:
     return clean_product_rows(merged_products(spark, folder))
 
 
-def _attached(spark: SparkSession, folder: str, sales_primary: DataFrame | None = None) -> DataFrame:
+def _attached(
+    spark: SparkSession,
+    folder: Source,
+    sales_primary: DataFrame | None = None,
+    rows: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     return attach_dimensions(
-        merged_sales(spark, folder, sales_primary),
+        merged_sales(spark, folder, sales_primary, rows),
         clean_customers(spark, folder),
         clean_products(spark, folder),
     )
@@ -110,9 +116,16 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(frames)
 
 
-def consolidate_plan(spark: SparkSession, folder: str, sales_primary: DataFrame | None = None) -> DataFrame:
-    """The enriched fact as a lazy plan: merge, clean, attach, drop unmatched, derive."""
-    return add_profit_and_margin(drop_unmatched(_attached(spark, folder, sales_primary)))
+def consolidate_plan(
+    spark: SparkSession,
+    folder: Source,
+    sales_primary: DataFrame | None = None,
+    rows: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The enriched fact as a lazy plan: merge, clean, attach, drop unmatched, derive.
+
+    ``rows`` filters the sales of both systems, before they are merged."""
+    return add_profit_and_margin(drop_unmatched(_attached(spark, folder, sales_primary, rows)))
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,8 @@ def filtered_extract(
     states: Sequence[str] = DEFAULT_STATES,
 ) -> DataFrame:
     """Enriched sales of the last two years, not cancelled, in the chosen states."""
-    return incremental.filtered_extract(consolidate_plan(spark, folder), as_of, states)
+    chosen = consolidate_plan(spark, folder, rows=lambda s: incremental.not_cancelled_since(s, as_of))
+    return chosen.where(F.col("state").isin(list(states)))
 
 
 def monthly_extract(spark: SparkSession, folder: str) -> DataFrame:

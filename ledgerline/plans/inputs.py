@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.clean import clean_customers, clean_products
-from ledgerline.operators.enrich import Consolidated, enrich
+from ledgerline.operators.enrich import Consolidated, enrich, profit
 from ledgerline.operators.merge import merge_sources
 from ledgerline.schemas import SALE_COLUMNS
 from ledgerline.sources.tables import read_table
@@ -62,6 +62,20 @@ def consolidated(
     return Consolidated(enrich(sales, customers, products), customers, products, sales)
 
 
+def summed_by_customer(
+    spark: SparkSession, folder: str, measures: Mapping[str, Column], also: Sequence[str] = ()
+) -> DataFrame:
+    """Measures of the enriched fact per ``customer_id`` (and the columns of ``also``).
+
+    The sales are summed before they meet the customers, which only decide who is known.  So
+    an account with a large share of all sales is one row per task when it is shuffled."""
+    products = merged_products(spark, folder).where(F.col("product_name").isNotNull()).select("product_id", "cost")
+    sales = merged_sales(spark, folder).join(products, "product_id").withColumn("profit", profit())
+    summed = sales.groupBy("customer_id", *also).agg(*[m.alias(name) for name, m in measures.items()])
+    known = merged_customers(spark, folder).where(F.col("customer_name").isNotNull()).select("customer_id")
+    return summed.join(known, "customer_id", "left_semi")
+
+
 def enriched_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched fact of all statuses: the input of every KPI and LOD report."""
     return consolidated(spark, folder).fact

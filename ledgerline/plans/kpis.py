@@ -3,9 +3,10 @@
 Each report reads the enriched fact F built by :func:`ledgerline.plans.inputs.enriched_fact`.
 Revenue is the sum of ``total_amount`` and profit the sum of ``profit``, both
 ignoring nulls; ratios are null on a zero or null denominator; a null
-dimension value is a group of its own.  Grand totals are one-row aggregates
-cross-joined back (a broadcast of exactly one row); ranks over whole tables go
-through :func:`ledgerline.operators.windows.sequence`.
+dimension value is a group of its own.  Totals are sums of the grouped rows, staged
+so that the fact is built once.  Figures of customers are summed before the sales meet
+the customers (:func:`ledgerline.plans.inputs.summed_by_customer`), and ranks over whole
+tables go through :func:`ledgerline.operators.windows.sequence`.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from ledgerline.functions.numeric import mean, mean_money, percent, ratio
 from ledgerline.operators.lod import attach
 from ledgerline.operators.totals import with_totals
 from ledgerline.operators.windows import POS, RUN_START, TOTAL, sequence
-from ledgerline.plans.inputs import enriched_fact
+from ledgerline.plans.inputs import enriched_fact, summed_by_customer
+from ledgerline.sources.versions import staged
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
 
@@ -41,22 +43,26 @@ def _done():
 def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One row of headline KPIs: revenue, profit, orders, units, customers,
     completion, retention and card revenue, with their ratios unrounded."""
-    fact = enriched_fact(spark, folder)
     done = _done()
-    # Per-customer partial sums first, so the retention count (customers with
-    # more than one order) comes from the same pass as the totals.
-    per_customer = fact.groupBy("customer_id").agg(
-        _rev().alias("rev"),
-        F.sum(F.when(done, F.col("total_amount"))).alias("done_rev"),
-        _prof().alias("prof"),
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(done).alias("done_orders"),
-        F.sum("quantity").alias("units"),
-        F.count("quantity").alias("qty_count"),
-        F.sum(F.when(done, F.col("quantity"))).alias("done_units"),
-        F.sum(F.when(F.col("payment_method") == "Credit Card", F.col("total_amount"))).alias(
-            "card_rev"
-        ),
+    sums = {
+        "rev": _rev(),
+        "done_rev": F.sum(F.when(done, F.col("total_amount"))),
+        "prof": _prof(),
+        "orders": F.count(F.lit(1)),
+        "done_orders": F.count_if(done),
+        "units": F.sum("quantity"),
+        "qty_count": F.count("quantity"),
+        "done_units": F.sum(F.when(done, F.col("quantity"))),
+        "card_rev": F.sum(F.when(F.col("payment_method") == "Credit Card", F.col("total_amount"))),
+    }
+    # Sums per customer and product give the totals, the customers with more than one
+    # order and the products sold in one pass: each as rows of its own grouping set.
+    pairs = summed_by_customer(spark, folder, sums, also=["product_id"])
+    both = pairs.groupingSets([["customer_id"], ["product_id"]], "customer_id", "product_id").agg(
+        (F.grouping("customer_id") == 1).alias("_by_product"), *[F.sum(name).alias(name) for name in sums]
+    )
+    per_customer = both.select(
+        "_by_product", *[F.when(~F.col("_by_product"), F.col(c)).alias(c) for c in ("customer_id", *sums)]
     )
     totals = per_customer.agg(
         F.sum("rev").cast("decimal(20,2)").alias("total_revenue"),
@@ -72,10 +78,9 @@ def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sum("card_rev"), F.lit(0)).cast("decimal(20,2)").alias(
             "credit_card_revenue"
         ),
+        F.count_if("_by_product").alias("products_sold"),
     )
-    products = fact.agg(F.count_distinct("product_id").alias("products_sold"))
-    row = with_totals(totals, products)
-    return row.select(
+    return totals.select(
         "total_revenue",
         "completed_revenue",
         ratio("total_revenue", "total_customers").alias("revenue_per_customer"),
@@ -127,17 +132,17 @@ def monthly_kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
 def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: lifetime revenue and profit, order counts, first and last
     purchase and mean order value, over all statuses."""
-    fact = enriched_fact(spark, folder)
-    return fact.groupBy("customer_id").agg(
-        _rev().alias("lifetime_revenue"),
-        F.count(F.lit(1)).alias("order_count"),
+    measures = {
+        "lifetime_revenue": _rev(),
+        "order_count": F.count(F.lit(1)),
         # The fact has one row per sale_id, so counting sale ids counts distinct orders.
-        F.count("sale_id").alias("distinct_orders"),
-        F.min("sale_date").alias("first_purchase"),
-        F.max("sale_date").alias("last_purchase"),
-        _prof().alias("lifetime_profit"),
-        mean_money("total_amount").alias("avg_order"),
-    )
+        "distinct_orders": F.count("sale_id"),
+        "first_purchase": F.min("sale_date"),
+        "last_purchase": F.max("sale_date"),
+        "lifetime_profit": _prof(),
+        "avg_order": mean_money("total_amount"),
+    }
+    return summed_by_customer(spark, folder, measures)
 
 
 def product_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +156,7 @@ def product_kpis(spark: SparkSession, folder: str) -> DataFrame:
         F.min("sale_date").alias("product_first_sale"),
         mean_money("unit_price").alias("product_avg_price"),
     )
+    per_product = staged(per_product)
     best = per_product.agg(F.max("product_revenue").alias("_best"))
     near_best = F.col("product_revenue") >= F.col("_best") * F.lit(Decimal("0.8"))
     return with_totals(per_product, best).select(
@@ -165,10 +171,6 @@ def product_kpis(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _grand_revenue(fact: DataFrame) -> DataFrame:
-    return fact.agg(_rev().alias("_all_revenue"))
-
-
 def category_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: revenue, share of all revenue, rank with ties, top-three flag,
     products sold and margin ratio."""
@@ -184,7 +186,7 @@ def category_kpis(spark: SparkSession, folder: str) -> DataFrame:
         run_key=["category_revenue"],
     )
     rank = (F.col(RUN_START) + 1).cast("int")
-    return with_totals(ranked, _grand_revenue(fact)).select(
+    return with_totals(ranked, ranked.agg(F.sum("category_revenue").alias("_all_revenue"))).select(
         "category",
         "category_revenue",
         percent("category_revenue", "_all_revenue").alias("category_share_pct"),
@@ -202,7 +204,8 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     per_method = fact.groupBy("payment_method").agg(
         F.count("sale_id").alias("orders"), _rev().alias("revenue")
     )
-    total = fact.agg(F.count("sale_id").alias("_all_orders"))
+    per_method = staged(per_method)
+    total = per_method.agg(F.sum("orders").alias("_all_orders"))
     return with_totals(per_method, total).select(
         "payment_method",
         "orders",
@@ -248,8 +251,7 @@ def customer_recency(
     spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Days from each customer's latest sale to ``as_of``, with a churn band."""
-    fact = enriched_fact(spark, folder)
-    last = fact.groupBy("customer_id").agg(F.max("sale_date").alias("last_purchase"))
+    last = summed_by_customer(spark, folder, {"last_purchase": F.max("sale_date")})
     days = days_until("last_purchase", as_of)
     return last.select(
         "customer_id",
@@ -305,16 +307,14 @@ def daily_orders(spark: SparkSession, folder: str) -> DataFrame:
 def customer_share_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: spend, share of all revenue, unique spend rank and the
     difference from the mean customer's spend (each customer counted once)."""
-    fact = enriched_fact(spark, folder)
-    per_customer = fact.groupBy("customer_id").agg(_rev().alias("customer_revenue"))
-    overall = per_customer.agg(
-        F.sum("customer_revenue").alias("_all_revenue"),
-        mean("customer_revenue").alias("_mean_customer"),
-    )
     ranked = sequence(
-        per_customer,
+        summed_by_customer(spark, folder, {"customer_revenue": _rev()}),
         [F.col("customer_revenue").desc_nulls_last(), F.col("customer_id").asc()],
     )
+    overall = ranked.agg(
+        F.sum("customer_revenue").alias("_all_revenue"),
+        mean("customer_revenue").alias("_mean_customer"),
+    )
     return with_totals(ranked, overall).select(
         "customer_id",
         "customer_revenue",
@@ -333,8 +333,6 @@ def product_share_rank(spark: SparkSession, folder: str) -> DataFrame:
     per_product = fact.groupBy("category", "product_id").agg(
         _rev().alias("product_revenue"), F.sum("quantity").alias("product_units")
     )
-    per_category = fact.groupBy("category").agg(_rev().alias("_category_revenue"))
-    overall = per_product.agg(mean("product_units").alias("_mean_units"))
     ranked = sequence(
         per_product,
         [
@@ -344,6 +342,8 @@ def product_share_rank(spark: SparkSession, folder: str) -> DataFrame:
         ],
         run_key=["category"],
     )
+    overall = ranked.agg(mean("product_units").alias("_mean_units"))
+    per_category = ranked.groupBy("category").agg(F.sum("product_revenue").alias("_category_revenue"))
     with_category = attach(ranked, per_category, ["category"])
     return with_totals(with_category, overall).select(
         "category",
@@ -360,9 +360,10 @@ def state_share_percentile(spark: SparkSession, folder: str) -> DataFrame:
     """Per country and state: the state's share of the country's revenue and the
     state's ascending percent rank by revenue among all states."""
     fact = enriched_fact(spark, folder)
-    pairs = fact.select("country", "state").distinct()
-    per_state = fact.groupBy("state").agg(_rev().alias("state_revenue"))
-    per_country = fact.groupBy("country").agg(_rev().alias("country_revenue"))
+    pairs = staged(fact.groupBy("country", "state").agg(_rev().alias("_revenue")))
+    revenue = F.sum("_revenue").cast("decimal(20,2)")
+    per_state = pairs.groupBy("state").agg(revenue.alias("state_revenue"))
+    per_country = pairs.groupBy("country").agg(revenue.alias("country_revenue"))
     ranked = sequence(
         per_state,
         [F.col("state_revenue").asc_nulls_first(), F.col("state").asc_nulls_first()],
@@ -387,15 +388,14 @@ def state_share_percentile(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's first sale of any status and the first day of that month."""
-    fact = enriched_fact(spark, folder)
-    first = fact.groupBy("customer_id").agg(F.min("sale_date").alias("first_purchase"))
+    first = summed_by_customer(spark, folder, {"first_purchase": F.min("sale_date")})
     return first.withColumn("cohort_month", month_start("first_purchase"))
 
 
 def sale_cohort_age(spark: SparkSession, folder: str) -> DataFrame:
     """For each sale, the calendar months since the customer's first purchase."""
     fact = enriched_fact(spark, folder).select("sale_id", "customer_id", "sale_date")
-    first = fact.groupBy("customer_id").agg(F.min("sale_date").alias("first_purchase"))
+    first = summed_by_customer(spark, folder, {"first_purchase": F.min("sale_date")})
     rows = attach(fact, first, ["customer_id"])
     return rows.select(
         "sale_id",
@@ -409,10 +409,7 @@ def sale_cohort_age(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and customers of each cohort, the month of a customer's first sale."""
-    fact = enriched_fact(spark, folder)
-    per_customer = fact.groupBy("customer_id").agg(
-        F.min("sale_date").alias("_first"), _rev().alias("_revenue")
-    )
+    per_customer = summed_by_customer(spark, folder, {"_first": F.min("sale_date"), "_revenue": _rev()})
     return (
         per_customer.groupBy(month_start("_first").alias("cohort_month"))
         .agg(
@@ -425,8 +422,12 @@ def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_vs_category_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Per category and product: the product's revenue minus the category's mean sale."""
     fact = enriched_fact(spark, folder)
-    per_pair = fact.groupBy("category", "product_id").agg(_rev().alias("view_revenue"))
-    per_category = fact.groupBy("category").agg(mean_money("total_amount").alias("category_avg_sale"))
+    per_pair = fact.groupBy("category", "product_id").agg(
+        _rev().alias("view_revenue"), F.count("total_amount").alias("_priced")
+    )
+    per_pair = staged(per_pair)
+    mean_sale = ratio(F.sum("view_revenue"), F.sum("_priced"))
+    per_category = per_pair.groupBy("category").agg(mean_sale.alias("category_avg_sale"))
     rows = attach(per_pair, per_category, ["category"])
     return rows.select(
         "category",

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import mean, mean_money, ratio
+from ledgerline.functions.text import standardize_name
 from ledgerline.operators.lod import exclude, include
-from ledgerline.plans.inputs import consolidated, enriched_fact
+from ledgerline.plans.inputs import enriched_fact, summed_by_customer
+from ledgerline.sources.tables import read_table
 
 
 def _rev():
@@ -165,16 +167,15 @@ def country_include_orders(spark: SparkSession, folder: str) -> DataFrame:
 def segment_include_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: the mean over customer segments of the segment's revenue.
 
-    The sources carry no segment column, so a customer's segment is its sign-up
-    year (a tenure cohort, null when the sign-up date is missing), taken from
-    the clean customer dimension.
+    Segments come from the marketing list, stripped and title-cased.  Customers without
+    one are a segment of their own.
     """
-    data = consolidated(spark, folder)
-    segments = data.customers.select(
-        "customer_id", F.year("registration_date").alias("customer_segment")
+    segments = read_table(spark, folder, "customer_segments").select(
+        "customer_id", standardize_name("customer_segment").alias("customer_segment")
     )
-    fact = data.fact.join(segments, "customer_id", "left")
-    return include(fact, ["product_id"], ["customer_segment"], {"segment_revenue_mean": _rev()})
+    revenue = summed_by_customer(spark, folder, {"total_amount": _rev()}, also=["product_id"])
+    rows = revenue.join(segments, "customer_id", "left")
+    return include(rows, ["product_id"], ["customer_segment"], {"segment_revenue_mean": _rev()})
 
 
 def daily_category_include(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import reconcile
@@ -12,7 +12,7 @@ from ledgerline.operators.totals import with_totals
 from ledgerline.plans.inputs import consolidated, merged_customers, merged_products, merged_sales
 from ledgerline.plans.consolidation import read_run, run_consolidation
 from ledgerline.session import run_folder
-from ledgerline.sources.versions import commit, new_version_path
+from ledgerline.sources.versions import commit, new_version_path, staged
 from ledgerline.sources.tables import read_table
 
 ENTITIES = [
@@ -85,6 +85,16 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``column``, its value under its own name, and the rows ``n`` that carry it, for each
+    of ``columns`` in one pass."""
+    counts = df.groupingSets([[c] for c in columns], *columns).agg(
+        F.coalesce(*[F.when(F.grouping(c) == 0, c) for c in columns]).alias("column"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return counts.select("column", *columns, "n")
+
+
 def reconcile_sections(
     spark: SparkSession,
     folder: str,
@@ -103,105 +113,69 @@ def reconcile_sections(
         data = consolidated(spark, folder)
         fact, customers, products = data.fact, data.customers, data.products
     transformed = {"customers": customers, "products": products, "sales": fact}
+
+    def section(rows: DataFrame, name: Column | str, metric: Column | str, item: str | None, value: str) -> DataFrame:
+        item = F.lit(None) if item is None else F.col(item)
+        return rows.select(
+            (F.lit(name) if isinstance(name, str) else name).alias("section"),
+            (F.lit(metric) if isinstance(metric, str) else metric).alias("metric"),
+            item.cast("string").alias("item"),
+            F.col(value).cast("long").alias("value"),
+        )
+
+    def figures(row: DataFrame, name: str) -> DataFrame:
+        """The columns of a one-row table as metrics."""
+        return section(row.unpivot([], row.columns, "metric", "value"), name, F.col("metric"), None, "value")
+
     parts = []
-    for entity, prefix, key in ENTITIES:
-        raw = _raw(spark, folder, prefix)
-        cmp = reconcile.compare_stages(raw, transformed[entity], entity)
-        metrics = [
-            "raw_record_count",
-            "transformed_record_count",
-            "records_added",
-            "records_removed",
-            "null_values_raw",
-            "null_values_transformed",
-        ]
-        parts.append(
-            cmp.unpivot([], metrics, "metric", "value").select(
-                F.lit(f"{entity}_comparison").alias("section"),
-                "metric",
-                F.lit(None).cast("string").alias("item"),
-                F.col("value").cast("long").alias("value"),
-            )
+    for entity, prefix, _ in ENTITIES:
+        compared = reconcile.compare_stages(_raw(spark, folder, prefix), transformed[entity], entity)
+        parts.append(figures(compared.drop("entity"), f"{entity}_comparison"))
+
+    # Differing keys and the counts of every value are found once; rows and totals follow.
+    diffs = staged(
+        union_all(
+            [reconcile.key_diff(_raw(spark, folder, prefix), transformed[e], key, e) for e, prefix, key in ENTITIES]
         )
-    for entity, prefix, key in ENTITIES:
-        diff = reconcile.key_diff(_raw(spark, folder, prefix), transformed[entity], key, entity)
-        section = f"{entity[:-1] if entity != 'sales' else 'sales'}_mismatches"
+    )
+    for entity, _, _ in ENTITIES:
+        name = f"{entity[:-1] if entity != 'sales' else 'sales'}_mismatches"
+        diff = diffs.where(F.col("entity") == entity).withColumn("one", F.lit(1))
         counts = diff.agg(
             F.count_if(F.col("side") == "missing_in_transformed").alias("missing_count"),
             F.count_if(F.col("side") == "extra_in_transformed").alias("extra_count"),
         )
-        parts.append(
-            counts.unpivot([], ["missing_count", "extra_count"], "metric", "value").select(
-                F.lit(section).alias("section"),
-                "metric",
-                F.lit(None).cast("string").alias("item"),
-                F.col("value").cast("long"),
-            )
-        )
-        parts.append(
-            diff.select(
-                F.lit(section).alias("section"),
-                F.col("side").alias("metric"),
-                F.col("key_value").cast("string").alias("item"),
-                F.lit(1).cast("long").alias("value"),
-            )
-        )
-    for fk, parent, section in (
+        parts += [figures(counts, name), section(diff, name, F.col("side"), "key_value", "one")]
+
+    keys = staged(value_counts(fact, ["customer_id", "product_id", "status"]))
+    for fk, parent, name in (
         ("customer_id", customers, "customer_fk_analysis"),
         ("product_id", products, "product_fk_analysis"),
     ):
-        prof = reconcile.orphan_profile(fact, parent, fk, fk, fk)
-        parts.append(
-            prof.select(
-                F.lit(section).alias("section"),
-                F.lit("orphaned_record_count").alias("metric"),
-                F.col("foreign_key_value").cast("string").alias("item"),
-                F.col("orphaned_record_count").cast("long").alias("value"),
-            )
-        )
+        values = keys.where(F.col("column") == fk).select(F.col(fk), "n")
+        orphans = values.join(parent.select(fk), fk, "left_anti")
         counts = with_totals(
             with_totals(
-                fact.agg(F.count_distinct(fk).alias("child_key_count")),
+                orphans.agg(F.count(F.lit(1)).alias("total_orphaned_keys")),
                 parent.agg(F.count_distinct(fk).alias("parent_key_count")),
             ),
-            prof.agg(F.count(F.lit(1)).alias("total_orphaned_keys")),
-        )
-        parts.append(
-            counts.unpivot(
-                [], ["total_orphaned_keys", "parent_key_count", "child_key_count"], "metric", "value"
-            ).select(
-                F.lit(section).alias("section"),
-                "metric",
-                F.lit(None).cast("string").alias("item"),
-                F.col("value").cast("long"),
-            )
+            values.agg(F.count(fk).alias("child_key_count")),
         )
-    for df, column, section in (
-        (fact, "status", "sales_status_distribution"),
-        (products, "category", "product_category_distribution"),
+        parts += [section(orphans, name, "orphaned_record_count", fk, "n"), figures(counts, name)]
+
+    categories = staged(value_counts(products, ["category"]))
+    for counted, column, name in (
+        (keys, "status", "sales_status_distribution"),
+        (categories, "category", "product_category_distribution"),
     ):
-        prof = reconcile.column_profile(df, column)
-        parts.append(
-            prof.select(
-                F.lit(section).alias("section"),
-                F.lit("top_value_count").alias("metric"),
-                F.col("value").alias("item"),
-                F.col("value_count").cast("long").alias("value"),
-            )
-        )
-        totals = df.agg(
-            F.count(F.lit(1)).alias("total_records"),
-            F.count_distinct(column).alias("unique_values"),
-            F.count_if(F.col(column).isNull()).alias("null_count"),
-        )
-        parts.append(
-            totals.unpivot([], ["total_records", "unique_values", "null_count"], "metric", "value").select(
-                F.lit(section).alias("section"),
-                "metric",
-                F.lit(None).cast("string").alias("item"),
-                F.col("value").cast("long"),
-            )
+        values = counted.where(F.col("column") == column).select(column, "n")
+        top = values.where(F.col(column).isNotNull()).orderBy(F.desc("n"), column).limit(10)
+        totals = values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("total_records"),
+            F.count(column).alias("unique_values"),
+            F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         )
+        parts += [section(top, name, "top_value_count", column, "n"), figures(totals, name)]
     return union_all(parts)
 
 

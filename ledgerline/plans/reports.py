@@ -20,8 +20,18 @@ from ledgerline.functions.dates import month_label
 from ledgerline.functions.numeric import exact_percent_2dp, mean_money, ratio
 from ledgerline.operators.enrich import profit
 from ledgerline.operators.lod import attach
-from ledgerline.operators.windows import POS, RUN_START, RUN_SUM, TOTAL, WINDOW_COUNT, WINDOW_SUM, sequence
+from ledgerline.operators.windows import (
+    POS,
+    RUN_START,
+    RUN_SUM,
+    TOTAL,
+    WINDOW_COUNT,
+    WINDOW_SUM,
+    number_within,
+    sequence,
+)
 from ledgerline.plans.inputs import completed, merged_customers, merged_products, merged_sales
+from ledgerline.sources.versions import staged
 
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,17 +135,8 @@ def customer_ranking(spark: SparkSession, folder: str) -> DataFrame:
         ranked,
         [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc()],
         run_key=["total_spent"],
-    ).select(*ranked.columns, (F.col(RUN_START) + 1).cast("int").alias("customer_rank"))
-    ranked = sequence(
-        ranked,
-        [
-            F.col("state").asc_nulls_first(),
-            F.col("total_spent").desc_nulls_last(),
-            F.col("customer_id").asc(),
-        ],
-        run_key=["state"],
-    ).select(*ranked.columns, (F.col(POS) - F.col(RUN_START) + 1).cast("int").alias("state_rank"))
-    return ranked.select(
+    ).withColumn("customer_rank", (F.col(RUN_START) + 1).cast("int"))
+    return number_within(ranked, ["state"], "state_rank").orderBy(POS).select(
         "customer_id",
         "customer_name",
         "city",
@@ -145,7 +146,7 @@ def customer_ranking(spark: SparkSession, folder: str) -> DataFrame:
         "avg_order_value",
         "customer_rank",
         "state_rank",
-    ).orderBy(F.col("total_spent").desc_nulls_last(), F.col("customer_id"))
+    )
 
 
 def customer_state_rank_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,6 +360,7 @@ def approx_product_revenue_percentile(spark: SparkSession, folder: str) -> DataF
         .where(F.col("total_revenue") > 0)
         .join(products, "product_id", "left_semi")
     )
+    totals = staged(totals)
     fractions = [i / GRID_POINTS for i in range(1, GRID_POINTS + 1)]
     summary = totals.agg(
         F.count(F.lit(1)).alias("n"),

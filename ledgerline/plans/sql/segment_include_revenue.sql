@@ -1,5 +1,8 @@
 -- include: merged
 -- include: enriched
-WITH i AS (SELECT e.product_id, year(c.registration_date) AS seg, sum(e.total_amount) AS r
-           FROM enriched e LEFT JOIN c_clean c ON e.customer_id = c.customer_id GROUP BY 1, 2)
-SELECT product_id, avg(r::DOUBLE) AS segment_revenue_mean FROM i GROUP BY 1
+WITH i AS (
+    SELECT e.product_id, lower(trim(s.customer_segment)) AS segment, sum(e.total_amount) AS revenue
+    FROM enriched e LEFT JOIN customer_segments s ON e.customer_id = s.customer_id
+    GROUP BY 1, 2
+)
+SELECT product_id, avg(revenue::DOUBLE) AS segment_revenue_mean FROM i GROUP BY 1

@@ -61,6 +61,10 @@ SALES_STAMPED = StructType(
     SALES.fields + [StructField("last_modified", TimestampNTZType())]
 )
 
+SEGMENTS = StructType(
+    [StructField("customer_id", LongType(), False), StructField("customer_segment", StringType())]
+)
+
 SALE_COLUMNS = [f.name for f in SALES.fields]
 SALE_STAMPED_COLUMNS = [f.name for f in SALES_STAMPED.fields]
 
@@ -73,6 +77,7 @@ SOURCE_SCHEMAS = {
     "purchases_a": SALES_STAMPED,
     "purchases_b": SALES,
     "sale_changes": SALES_STAMPED,
+    "customer_segments": SEGMENTS,
 }
 
 # Primary key of each entity.

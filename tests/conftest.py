@@ -26,6 +26,7 @@ SOURCE_TABLES = [
     "purchases_a",
     "purchases_b",
     "sale_changes",
+    "customer_segments",
 ]
 
 

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ LONG_LIST = 16
 NO_SHINGLE = -1
 STEP = 1.08
 REMEMBERED_WORDS = 150_000
+BITMAP_BITS = 33_554_393  # a prime, so that regular ids spread over all bits
 
 
 class _WordHashes(dict):
@@ -88,6 +90,27 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     return map_slices(docs, ["doc_id", "text"], ddl, step)
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` named in ``ids``, and few others as long as ``ids`` are few.
+
+    A bitmap of fixed size, one bit for each remainder of an id, spares the other documents
+    a shuffle of their texts."""
+    bit = F.pmod("doc_id", F.lit(BITMAP_BITS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 32).cast("int"))
+    words = ids.groupBy(F.floor(bit / 32).alias("word")).agg(F.bit_or(mask).alias("bits"))
+    found = words.toPandas()
+    bitmap = np.zeros(BITMAP_BITS // 32 + 1, dtype=np.uint32)
+    bitmap[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def likely(own: pd.Series) -> pd.Series:
+        bits = own.to_numpy(dtype=np.int64) % BITMAP_BITS
+        return pd.Series((shared.value[bits // 32] >> (bits % 32).astype(np.uint32)) & 1 == 1)
+
+    return docs.where("doc_id is not null").where(likely("doc_id"))
+
+
 def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and all ``shingles`` of the documents named in ``ids``, a row per row of ``docs``."""
 
@@ -95,7 +118,7 @@ def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
         for own, texts in rows:
             yield {"doc_id": own, "shingles": [shingle_set(t, width) for t in texts]}
 
-    chosen = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    chosen = likely_among(docs.select("doc_id", "text"), ids).join(ids, "doc_id", "left_semi")
     return map_slices(chosen, ["doc_id", "text"], "doc_id bigint, shingles array<bigint>", step)
 
 
@@ -192,14 +215,17 @@ def differences(spokes: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("hub", "doc_id", *sizes, far.alias("far")).dropDuplicates(["hub", "doc_id"])
 
 
-def apart_pairs(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` around one hub that may be similar though no links join them yet.
+def apart_links(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between texts around one hub that no links join yet.
 
     ``spokes`` are the rows of :func:`differences`.  The sets of a similar pair differ in
     at most ``slack`` * (sum of their sizes) shingles.  So if they differ from the hub in
     m and n shingles, they share at least half of m + n less that bound of these.  Any such
     pair then meets in the rarest of them, once the ones that are certain to remain are
-    left out.  Texts are filed by how far they are from the hub, which tightens the bound."""
+    left out.  Texts are filed by how far they are from the hub, which tightens the bound.
+
+    The shingles by which two texts differ from the hub also tell how far they are from each
+    other, so that the similarity of a pair is confirmed where it meets."""
     slack = (100 - percent) / (100 + percent)
     root = roots.select("doc_id", "root")
     placed = (
@@ -238,7 +264,7 @@ def apart_pairs(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
 
     largest_partner = F.col("size") * 100 / percent
     filed = texts.select(
-        "hub", "step", "doc_id", "root", "size", "m",
+        "hub", "step", "doc_id", "root", "size", "m", "ranked",
         entries(F.col("least"), (F.col("size") + largest_partner) * slack).alias("shingle"),
     )
     bound = (F.col("size") + F.least(largest_partner, F.col("largest"))) * slack
@@ -247,11 +273,15 @@ def apart_pairs(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
         .drop("step")
         .join(steps, "hub")
         .where((F.col("low") <= F.col("m") + bound + 1e-6) & (F.col("high") >= F.col("m") - bound - 1e-6))
-        .select("hub", "step", "doc_id", "root", "size", "m", entries(F.col("low"), bound).alias("shingle"))
+        .select("hub", "step", "doc_id", "root", "size", "m", "ranked", entries(F.col("low"), bound).alias("shingle"))
     )
     near = F.abs(F.col("l.m") - F.col("r.m")) <= (F.col("l.size") + F.col("r.size")) * slack + 1e-6
     keys = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in ("hub", "step", "shingle")]
-    met = asked.alias("l").join(filed.alias("r"), [*keys, F.col("l.root") != F.col("r.root"), near])
+    # Shingles that both texts have, or both lack, beside the hub do not set them apart.
+    sizes = (F.col("l.size") + F.col("r.size")).cast("bigint")
+    differing = F.col("l.m") + F.col("r.m") - 2 * F.size(F.array_intersect("l.ranked", "r.ranked"))
+    similar = (sizes - differing) * 100 >= (sizes + differing) * percent
+    met = asked.alias("l").join(filed.alias("r"), [*keys, F.col("l.root") != F.col("r.root"), near, similar])
     return met.select(*paired(F.col("l.doc_id"), F.col("r.doc_id"))).distinct()
 
 
@@ -267,7 +297,7 @@ def near_links(docs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
     ids = ids.union(spokes.select("doc_id")).union(spokes.select("hub"))
-    sets = saved(full_sets(docs, ids.distinct(), width), "sets")
+    sets = saved(full_sets(docs, saved(ids.distinct(), "ids"), width), "sets")
     spokes = saved(differences(spokes, sets), "differences")
 
     # Both sizes and the shingles in one set only add up to twice the union.
@@ -276,8 +306,7 @@ def near_links(docs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     links = saved(confirmed(pairs, sets, percent).union(around.select("hub", "doc_id")), "links")
     if spokes.isEmpty():
         return links
-    rest = saved(promising(apart_pairs(spokes, components(links), percent), texts), "rest")
-    return links.union(confirmed(rest, sets, percent))
+    return links.union(apart_links(spokes, components(links), percent))
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

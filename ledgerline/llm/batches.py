@@ -35,6 +35,27 @@ def map_slices(
     return df.select(*columns).mapInArrow(run, schema)
 
 
+def map_rows(df: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """``df`` with ``change`` applied to slices of at most ``SLICE_ROWS`` whole rows.
+
+    Columns stay as they are; ``change`` may drop rows and set values."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                yield change(batch.slice(start, SLICE_ROWS))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def with_values(rows: pa.RecordBatch, name: str, values: list | pa.Array) -> pa.RecordBatch:
+    """``rows`` with new ``values`` in the column ``name``, of the same type."""
+    at = rows.schema.get_field_index(name)
+    kind = rows.schema.field(at)
+    values = values.cast(kind.type) if isinstance(values, pa.Array) else pa.array(values, kind.type)
+    return rows.set_column(at, kind, values)
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, ...]]:
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_ROWS):

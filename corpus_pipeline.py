@@ -5,11 +5,12 @@ with the same columns; the last one returns the pieces of packed sequences."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import tokenizer_file
+from ledgerline.llm.batches import map_rows, tokenizer_file, with_values
 from ledgerline.llm.decontamination import BenchmarkIndex, benchmark_parts
 from ledgerline.llm.language import UNDETERMINED, fit_language_model
 from ledgerline.llm.near_duplicates import group_near_duplicates
@@ -28,15 +29,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return docs.where(F.col("text").rlike(r"\p{L}"))
     model = spark.sparkContext.broadcast(learned)
 
-    @F.pandas_udf("string")
-    def language(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.value.predict(list(texts))[0], dtype=object)
+    def known(rows: pa.RecordBatch) -> pa.RecordBatch:
+        found = pa.array(model.value.predict(rows["text"].to_pylist())[0])
+        labelled = with_values(rows, "lang", pc.coalesce(rows["lang"].cast(found.type), found))
+        return labelled.filter(pc.not_equal(found, UNDETERMINED))
 
-    name = "found"
-    while name in docs.columns:
-        name += "_"
-    found = docs.withColumn(name, language.asNondeterministic()("text")).where(F.col(name) != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", name)).select(docs.columns)
+    return map_rows(docs, known)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,17 +58,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
 
-    def clean_of(index: BenchmarkIndex) -> Column:
+    def clean_of(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
         shared = spark.sparkContext.broadcast(index)
 
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series) -> pd.Series:
-            return pd.Series([not shared.value.scan_text(t) for t in texts], dtype=bool)
+        def clean(rows: pa.RecordBatch) -> pa.RecordBatch:
+            return rows.filter(pa.array([not shared.value.scan_text(t) for t in rows["text"].to_pylist()], pa.bool_()))
 
-        return clean("text")
+        return map_rows(docs, clean)
 
     for index in benchmark_parts(spark.read.parquet(f"{sf_dir}/benchmark.parquet")):
-        docs = docs.where(clean_of(index))
+        docs = clean_of(docs, index)
     return docs
 
 
@@ -78,13 +75,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Replace personal data in texts by its kind, and count the characters anew."""
     model = fit_span_model(docs)
 
-    @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        return pd.Series([masked(t, personal_spans(t, model)) for t in texts], dtype=object)
+    def mask(rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [masked(t, personal_spans(t, model)) for t in rows["text"].to_pylist()]
+        sizes = pa.array([None if t is None else len(t) for t in texts], pa.int64())
+        return with_values(with_values(rows, "text", texts), "n_chars", sizes)
 
-    kind = docs.schema["n_chars"].dataType
-    found = docs.withColumn("text", mask("text"))
-    return found.withColumn("n_chars", F.length("text").cast(kind)).select(docs.columns)
+    return map_rows(docs, mask)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ The tree is fitted to a bounded sample and every vector is filed under a leaf.
 walks the tree best bin first: a priority queue holds the branches not yet taken, by
 distance to their centres.  How many leaves to visit is calibrated: sampled queries are
 answered exactly, and visits widen until enough of their true neighbours are covered.
+The nearest leaf goes first: only rows that beat its k-th distance leave the others.
 Leaves are split into blocks of bounded size, so a crowded one is searched by many tasks."""
 
 from __future__ import annotations
@@ -92,15 +93,22 @@ def k_means(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int =
 
 
 def nearest_rows(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    points: np.ndarray,
+    k: int,
+    limits: np.ndarray | None = None,
 ) -> dict[str, np.ndarray]:
-    """The ``k`` nearest rows of each query other than itself, ties to the smaller id.
+    """The ``k`` nearest rows of each query other than itself, ties to the smaller id, and
+    none further than its limit.
 
     A matrix product narrows the rows down; exact distances in double precision decide."""
     out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
+    limits = np.full(len(queries), np.inf) if limits is None else limits
     for start in range(0, len(queries), 256):
         rough = squared(queries[start : start + 256], points)
-        for query_id, query, row in zip(query_ids[start:], queries[start:], rough):
+        for query_id, query, limit, row in zip(query_ids[start:], queries[start:], limits[start:], rough):
             row = np.where(ids == query_id, np.inf, row)
             if k < len(row):
                 edge = np.partition(row, k - 1)[k - 1]
@@ -110,6 +118,7 @@ def nearest_rows(
             near = near[np.isfinite(row[near])]
             exact = np.sqrt(((points[near] - query) ** 2).sum(1))
             best = np.lexsort((ids[near], exact))[:k]
+            best = best[exact[best] <= limit]
             out["query_id"].append(np.full(len(best), query_id))
             out["vec_id"].append(ids[near][best])
             out["score"].append(exact[best])
@@ -221,15 +230,28 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
             for query_id, embedding in zip(ids, embeddings):
                 leaves = [n for n in router.route(np.array(embedding), k) if n in blocks]
                 yield {
+                    "turn": [turn for turn, n in enumerate(leaves) for _ in range(blocks[n])],
                     "leaf": [n for n in leaves for _ in range(blocks[n])],
                     "block": [b for n in leaves for b in range(blocks[n])],
                     "query_id": [query_id for n in leaves for _ in range(blocks[n])],
                     "query": [embedding for n in leaves for _ in range(blocks[n])],
                 }
 
-    ddl = "leaf bigint, block int, query_id bigint, query array<double>"
+    ddl = "turn int, leaf bigint, block int, query_id bigint, query array<double>"
     asked = usable_vectors(queries).dropDuplicates(["vec_id"])
     routed = saved(map_slices(asked, ["vec_id", "embedding"], ddl, visit), "visits")
+    first = saved(best_of(compared(index, routed.where("turn = 0"), blocks, k), k), "nearest")
+    limits = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("limit"))
+    later = routed.where("turn > 0").join(limits, "query_id", "left")
+    return best_of(first.drop("rank").unionByName(compared(index, later, blocks, k)), k)
+
+
+def compared(index: VectorIndex, routed: DataFrame, blocks: dict[int, int], k: int) -> DataFrame:
+    """``query_id``, ``vec_id`` and ``score`` of the ``k`` best rows in each block of vectors
+    that a query visits, within the query's ``limit`` if ``routed`` has one."""
+    spark = routed.sparkSession
+    if "limit" not in routed.columns:
+        routed = routed.withColumn("limit", F.lit(None).cast("double"))
     # Vectors meet the queries of their leaf in bounded blocks on both sides.
     crowds = routed.groupBy("leaf", "block").count().groupBy("leaf").agg(
         F.ceil(F.max("count") / BLOCK_QUERIES).cast("int").alias("deals")
@@ -252,14 +274,14 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
             right["vec_id"].to_numpy(),
             np.array(right["embedding"].tolist()),
             k,
+            left["limit"].fillna(np.inf).to_numpy(),
         )
         return pd.DataFrame(found)
 
     keys = ["leaf", "block", "deal"]
-    found = (
-        left.select(*keys, "query_id", "query")
+    return (
+        left.select(*keys, "query_id", "query", "limit")
         .groupBy(*keys)
         .cogroup(right.select(*keys, "vec_id", "embedding").groupBy(*keys))
         .applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
     )
-    return best_of(found, k)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +14,25 @@ from pyspark.sql.types import StructType
 SLICE_ROWS = 256
 
 
+_memory: dict[tuple, object] = {}
+
+
+def remembered(make: Callable) -> Callable:
+    """Keep one result of ``make`` in each worker process, until another operator keeps its own.
+
+    Workers outlive stages, and would otherwise hold the word memories of all of them."""
+
+    @wraps(make)
+    def result(*args):
+        key = (make.__qualname__, *args)
+        if key not in _memory:
+            _memory.clear()
+            _memory[key] = make(*args)
+        return _memory[key]
+
+    return result
+
+
 def map_slices(
     df: DataFrame,
     columns: list[str],
@@ -35,12 +55,18 @@ def map_slices(
     return df.select(*columns).mapInArrow(run, schema)
 
 
+def forget() -> None:
+    """Drop what earlier operators left in this worker's memory."""
+    _memory.clear()
+
+
 def map_rows(df: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     """``df`` with ``change`` applied to slices of at most ``SLICE_ROWS`` whole rows.
 
     Columns stay as they are; ``change`` may drop rows and set values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 yield change(batch.slice(start, SLICE_ROWS))

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import ascii_lower_words, map_slices
+from ledgerline.llm.batches import ascii_lower_words, map_slices, remembered
 from ledgerline.llm.stages import saved
 
 SKETCH = 40
@@ -50,7 +49,7 @@ class _WordHashes(dict):
         return value
 
 
-@lru_cache(maxsize=1)
+@remembered
 def word_hashes() -> _WordHashes:
     return _WordHashes()
 

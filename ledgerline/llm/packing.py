@@ -14,13 +14,12 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.batches import map_slices
+from ledgerline.llm.batches import map_slices, remembered
 from ledgerline.llm.token_count import byte_symbols
 
 BLOCK_TOKENS = 4_000_000
@@ -87,7 +86,7 @@ class WordTokenizer(dict):
         return np.array(ids, dtype="<u4").tobytes()
 
 
-@lru_cache(maxsize=2)
+@remembered
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per worker process and vocabulary file."""
     return WordTokenizer(path)

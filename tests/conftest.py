@@ -26,7 +26,6 @@ SOURCE_TABLES = [
     "purchases_a",
     "purchases_b",
     "sale_changes",
-    "customer_segments",
 ]
 
 
@@ -58,7 +57,7 @@ def spark():
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in [*SOURCE_TABLES, "customer_segments"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

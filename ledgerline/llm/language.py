@@ -71,18 +71,25 @@ class LanguageModel:
         return names, scores
 
 
-def train(languages: list[str], presence: np.ndarray) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on labelled rows of n-gram presence."""
+def train(languages: list[str], packed: np.ndarray) -> LanguageModel:
+    """One-versus-rest kernel ridge regression on labelled rows of n-gram presence, as bits.
+
+    Rows are unpacked and compared with the landmarks a slice at a time."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.empty(0, dtype=np.int64), np.empty((0, 0), dtype=np.float32))
-    chosen = np.random.default_rng(0).permutation(len(presence))[:LANDMARKS]
-    grams = np.flatnonzero(presence[chosen].any(0))
-    scaled = presence[:, grams] / np.sqrt(presence.sum(1, keepdims=True, dtype=np.float32))
-    marks = scaled[chosen]
+    chosen = np.random.default_rng(0).permutation(len(packed))[:LANDMARKS]
+    grams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(packed[chosen])))
+
+    def scaled(rows: np.ndarray) -> np.ndarray:
+        presence = np.unpackbits(rows, axis=1)
+        return presence[:, grams] / np.sqrt(presence.sum(1, keepdims=True, dtype=np.float32))
+
+    marks = scaled(packed[chosen])
+    starts = range(0, len(packed), SLICE_ROWS)
+    to_marks = np.concatenate([scaled(packed[at : at + SLICE_ROWS]) @ marks.T for at in starts])
     target = np.where(np.array(languages)[:, None] == names, 1.0, -1.0)
-    to_marks, among = scaled @ marks.T, marks @ marks.T
-    system = to_marks.T @ to_marks + RIDGE * len(presence) * among + 1e-8 * np.eye(len(chosen))
+    system = to_marks.T @ to_marks + RIDGE * len(packed) * (marks @ marks.T) + 1e-8 * np.eye(len(chosen))
     return LanguageModel(names, grams, (marks.T @ np.linalg.solve(system, to_marks.T @ target)).astype(np.float32))
 
 
@@ -102,7 +109,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     rows = map_slices(sample, ["lang", "text"], "lang string, grams binary", step).collect()
     rows.sort(key=lambda r: (r.lang, bytes(r.grams)))
     packed = np.frombuffer(b"".join(r.grams for r in rows), dtype=np.uint8).reshape(-1, GRAMS // 8)
-    return train([r.lang for r in rows], np.unpackbits(packed, axis=1).astype(bool))
+    return train([r.lang for r in rows], packed)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -31,63 +31,75 @@ MIN_ASSIGNED = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-# Name to the left of a separator, with an optional closing quote or bracket.
-NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,79})["'\]]{0,2}[ \t]*:?$""")
-QUOTED = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]++|\\[\s\S])*+)"|'((?:[^'\\\n]++|\\[\s\S])*+)')""")
+SEPARATOR = re.compile(r":=|=>|[=:]")
+# Name to the left of a separator, with an optional closing quote or bracket and a string type.
+NAME = re.compile(
+    r"""([A-Za-z_][A-Za-z0-9_.-]{0,79})["'\]]{0,2}[ \t]*(?::?[ \t]*(?:[Ss]tring|str|&str|bytes)[ \t]*)?$"""
+)
+QUOTED = re.compile(r"""[ \t]*(["'`])((?:(?!\1)[^\\\n]|\\[\s\S])*+)\1""")
+# An element of a markup file that holds one word.
+ELEMENT = re.compile(r"<([A-Za-z_][A-Za-z0-9_.:-]{0,79})(?:[ \t][^<>\n]*+)?>\s*+([^<>\s]++)\s*+</\1>")
 BARE = re.compile(r"[ \t]*([A-Za-z0-9+/_.~-]++=*)")
 # A plus sign at the start of a line joins only quoted literals: it also marks list items and added lines.
-JOIN = re.compile(r"""(?:[ \t]*\+|\s*\+(?=\s*["']))(?:\s|\\\n)*""")
+JOIN = re.compile(r"""(?:[ \t]*\+|\s*\+(?=\s*["'`]))(?:\s|\\\n)*""")
 ESCAPE = re.compile(r"\\([\s\S])")
 CONTROL = {"n": "\n", "r": "\r", "t": "\t", "\n": ""}
-ARMOR = re.compile(r"-----(?:BEGIN|END)[A-Z0-9 ]*-*")  # the lines around a key in PEM form
-NAME_REACH = 90
-SCORED = 4096  # how much of a literal is read to judge whether it looks machine-made
-
-# How strongly parts of a name suggest that its value is secret.
+# Line breaks, and the lines around a key in PEM form.
+ARMOR = re.compile(r"-----(?:BEGIN|END)[A-Z0-9 ]*-*|^[A-Za-z-]+: .*$|[\r\n]+", re.MULTILINE)
+NAME_REACH = 110
+
+# Where a name has a new word: at other signs than letters, and at capitals.
+WORD_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
+# How strongly words of a name, joined by underscores, suggest that its value is secret.
+# The long ones also count at the end of a word, as in "dbpassword".
 SENSITIVE = {
-    "password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0,
-    "token": 0.9, "apikey": 1.0, "accesskey": 1.0, "privatekey": 1.0, "credential": 0.9,
-    "auth": 0.6, "signature": 0.5, "key": 0.5, "salt": 0.5,
+    re.compile(r"(?:pass_?(?:word|wd|phrase)|secret|(?:api|access|private)_?key)s?(?:_|$)"): 1.0,
+    re.compile(r"(?:pwd|token|credential)s?(?:_|$)"): 0.9,
+    re.compile(r"(?:^|_)pass(?:_|$)"): 0.9,
+    re.compile(r"(?:^|_)auth(?:_|$)"): 0.6,
+    re.compile(r"(?:^|_)(?:key|salt|signature)s?(?:_|$)"): 0.5,
 }
 SECRET_SCORE = 0.5
 
 
 def sensitivity(name: str) -> float:
-    """The strongest sensitive part of ``name``, with its separators taken out."""
-    flat = re.sub(r"[^a-z]", "", name.lower())
-    return max((weight for part, weight in SENSITIVE.items() if part in flat), default=0.0)
-
+    """How strongly the most sensitive words of ``name`` suggest a secret."""
+    words = WORD_BREAK.sub("_", name).lower()
+    return max((weight for part, weight in SENSITIVE.items() if part.search(words)), default=0.0)
 
-def randomness(literal: str) -> float:
-    """From 0 for words and placeholders to 1 for long literals of many different signs.
 
-    Of several lines, as in a key in PEM form, the longest one counts."""
-    literal = max(ARMOR.sub("", literal).splitlines(), key=len, default="")
-    if len(literal) < 8 or " " in literal:
+def randomness(signs: Counter[str]) -> float:
+    """From 0 for words and placeholders to 1 for long literals of many different ``signs``."""
+    size = signs.total()
+    if size < 8 or " " in signs:
         return 0.0
-    size = len(literal)
-    entropy = -sum(n / size * math.log2(n / size) for n in Counter(literal).values())
-    mixed = sum(bool(re.search(p, literal)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+    entropy = -sum(n / size * math.log2(n / size) for n in signs.values())
+    present = "".join(signs)
+    mixed = sum(bool(re.search(p, present)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return min(1.0, entropy / 3.5) * (1.0 if mixed > 1 else 0.4)
 
 
 @dataclass(eq=False)
 class Literal:
-    """The start of a folded literal, and its parts: spans of the text, or earlier literals."""
+    """How often each sign occurs in a folded literal, and its parts: spans of the text, or
+    earlier literals."""
 
-    value: str = ""
+    signs: Counter[str] = field(default_factory=Counter)
     parts: list[tuple[int, int] | Literal] = field(default_factory=list)
 
-    def add(self, value: str, part: tuple[int, int] | Literal) -> None:
-        if len(self.value) < SCORED:
-            self.value = (self.value + value)[:SCORED]
+    def add(self, signs: Counter[str] | str, part: tuple[int, int] | Literal) -> None:
+        self.signs.update(signs)
         self.parts.append(part)
 
 
 def assignments(text: str) -> Iterator[tuple[str, Literal]]:
     """Names with the literal that each is given."""
+    for element in ELEMENT.finditer(text) if "</" in text else ():
+        literal = Literal()
+        literal.add(element[2], element.span(2))
+        yield element[1], literal
     constants: dict[str, Literal] = {}
-    for separator in re.finditer(r"[=:]", text):
+    for separator in SEPARATOR.finditer(text):
         at = separator.start()
         name = NAME.search(text[max(0, at - NAME_REACH) : at])
         if not name:
@@ -95,20 +107,21 @@ def assignments(text: str) -> Iterator[tuple[str, Literal]]:
         literal, position = Literal(), separator.end()
         while True:
             if quoted := QUOTED.match(text, position):
-                start, end = quoted.span(1 if quoted[1] is not None else 2)
-                value = ESCAPE.sub(lambda m: CONTROL.get(m[1], m[1]), text[start : min(end, start + SCORED)])
-                literal.add(value, (start, end))
+                value = quoted[2]
+                if "\\" in value:
+                    value = ESCAPE.sub(lambda m: CONTROL.get(m[1], m[1]), value)
+                literal.add(ARMOR.sub("", value), quoted.span(2))
                 position = quoted.end()
             elif bare := BARE.match(text, position):
                 known = constants.get(bare[1])
-                literal.add(known.value if known else bare[1][:SCORED], known or bare.span(1))
+                literal.add(known.signs if known else bare[1], known or bare.span(1))
                 position = bare.end()
             else:
                 break
             if not (plus := JOIN.match(text, position)):
                 break
             position = plus.end()
-        if literal.value:
+        if literal.signs:
             constants[name[1]] = literal
             yield name[1], literal
 
@@ -118,7 +131,7 @@ def literal_spans(text: str) -> set[tuple[int, int]]:
     spans, seen = set(), set()
     for name, literal in assignments(text):
         weight = sensitivity(name)
-        if weight < SECRET_SCORE or weight * randomness(literal.value) < SECRET_SCORE:
+        if weight < SECRET_SCORE or weight * randomness(literal.signs) < SECRET_SCORE:
             continue
         parts: list[tuple[int, int] | Literal] = [literal]
         while parts:
@@ -143,7 +156,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
         found += [
             ("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= MIN_ASSIGNED
         ]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         found += [("literal", *span) for span in literal_spans(text)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

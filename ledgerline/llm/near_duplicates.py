@@ -20,7 +20,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,11 +88,11 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     return map_slices(docs, ["doc_id", "text"], ddl, step)
 
 
-def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` named in ``ids``, and few others as long as ``ids`` are few.
+def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and all ``shingles`` of the documents named in ``ids``, a row per row of ``docs``.
 
-    A bitmap of fixed size, one bit for each remainder of an id, spares the other documents
-    a shuffle of their texts."""
+    A bitmap of fixed size, one bit for each remainder of an id, tells which documents may be
+    named, so that few others are cut into shingles and shuffled."""
     bit = F.pmod("doc_id", F.lit(BITMAP_BITS))
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 32).cast("int"))
     words = ids.groupBy(F.floor(bit / 32).alias("word")).agg(F.bit_or(mask).alias("bits"))
@@ -102,23 +101,18 @@ def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     bitmap[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-    @F.pandas_udf("boolean")
-    def likely(own: pd.Series) -> pd.Series:
-        bits = own.to_numpy(dtype=np.int64) % BITMAP_BITS
-        return pd.Series((shared.value[bits // 32] >> (bits % 32).astype(np.uint32)) & 1 == 1)
-
-    return docs.where("doc_id is not null").where(likely("doc_id"))
-
-
-def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and all ``shingles`` of the documents named in ``ids``, a row per row of ``docs``."""
-
     def step(rows: Iterator[tuple[list, ...]]) -> Iterator[dict[str, list]]:
         for own, texts in rows:
-            yield {"doc_id": own, "shingles": [shingle_set(t, width) for t in texts]}
+            bits = np.array(own, dtype=np.int64) % BITMAP_BITS
+            likely = np.flatnonzero((shared.value[bits // 32] >> (bits % 32).astype(np.uint32)) & 1)
+            yield {
+                "doc_id": [own[i] for i in likely],
+                "shingles": [shingle_set(texts[i], width) for i in likely],
+            }
 
-    chosen = likely_among(docs.select("doc_id", "text"), ids).join(ids, "doc_id", "left_semi")
-    return map_slices(chosen, ["doc_id", "text"], "doc_id bigint, shingles array<bigint>", step)
+    known = docs.where("doc_id is not null")
+    sets = map_slices(known, ["doc_id", "text"], "doc_id bigint, shingles array<bigint>", step)
+    return sets.join(ids, "doc_id", "left_semi")
 
 
 def only(sets: DataFrame, ids: DataFrame) -> DataFrame:

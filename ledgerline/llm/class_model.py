@@ -1,13 +1,14 @@
 """Score texts with a class-based bigram model.
 
-Words are counted over all training texts.  Exchange clustering then puts them into
-classes: a word moves to the class that raises the likelihood of the class bigrams
-most, until few move.  The frequent words are clustered one by one; the others by
-their last two bytes, so every word, seen or not, has a class.  A text's probability is
-the product of its class transitions and of each word's share of its class.
+Exchange clustering puts words into classes: a word moves to the class that raises the
+likelihood of the class bigrams most, until few move.  It starts on the frequent words,
+one at a time, and on the others by their last two bytes.  Those classes say what came
+before a word.  Every word of the training texts then moves by its own counts after each
+of them, all words at once in each sweep.  A text's probability is the product of its
+class transitions and of each word's share of its class.
 
-The clustering works on a table of bounded size.  Word counts are not bounded: the most
-frequent words are broadcast, the rest meet their counts in a join."""
+Words and their classes are a table, and only counts by class reach the driver.  The most
+frequent words are broadcast for scoring, the rest meet their class in a join."""
 
 from __future__ import annotations
 
@@ -15,8 +16,10 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from operator import add
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ FREQUENT = 768
 ENDINGS = 255
 CLASSES = 32
 SWEEPS = 12
+LEAST_GAIN = 1e-4  # of the likelihood, for another sweep over all words
 BUFFERED_WORDS = 400_000
 END = b""  # the token after the last word of a text; no word is empty
 
@@ -139,12 +143,17 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndar
 
 @dataclass
 class ClassModel:
-    """Log10 probabilities by class and symbol, with what the plain word counts add up to."""
+    """Log10 probabilities, and what the plain word counts add up to.
+
+    ``earlier`` is the class of each symbol as the token before, ``member`` that of each
+    word of the lexicon as the token that follows."""
 
     lexicon: Lexicon
+    earlier: np.ndarray
     member: np.ndarray
     transitions: np.ndarray
-    emissions: np.ndarray  # of a symbol in its class; of an ending's words, without their counts
+    totals: np.ndarray  # of each class: its tokens, its words, and one for all unseen words
+    unseen: np.ndarray  # an unseen word after each class
     train_tokens: int
     distinct_tokens: int
 
@@ -174,11 +183,94 @@ def symbol_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return table.reshape(size, size)
 
 
-def fit_class_model(texts: DataFrame, counts: DataFrame, classes: int = CLASSES) -> ClassModel:
-    """Cluster the words of ``texts`` and estimate all probabilities.
+def word_contexts(texts: DataFrame, lexicon: Lexicon, earlier: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and ``contexts``: how often each word follows each class."""
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon, earlier))
+
+    def step(rows: Iterator[tuple[list, ...]]) -> Iterator[dict[str, list]]:
+        known, earlier = shared.value
+        marks = np.array([bytes([c]) for c in range(earlier.max() + 1)], dtype=object)
+        seen: Counter = Counter()  # words, each with the class before it as a last byte
+
+        def counted() -> dict[str, list]:
+            return {"word": [k[:-1] for k in seen], "before": [k[-1] for k in seen], "n": list(seen.values())}
+
+        for (batch,) in rows:
+            words = [END]
+            for text in batch:
+                words += ascii_lower_words(text)
+                words.append(END)
+            before = marks[earlier[known.symbols[known.look_up(words[:-1])]]]
+            seen.update(map(add, words[1:], before.tolist()))
+            if len(seen) > BUFFERED_WORDS:
+                yield counted()
+                seen.clear()
+        yield counted()
+
+    pairs = map_slices(texts, ["text"], "word binary, before int, n bigint", step)
+    # One shuffle serves both groupings.
+    pairs = pairs.repartition("word").groupBy("word", "before").agg(F.sum("n").alias("n"))
+    contexts = F.sort_array(F.collect_list(F.struct("before", "n"))).alias("contexts")
+    return pairs.groupBy("word").agg(F.sum("n").alias("n"), contexts)
+
+
+def likeliest(contexts: pa.ListArray, profile: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The class of each word whose ``profile`` fits its contexts best.
+
+    Also returns the contexts of all words in a row, and how many each word has."""
+    before, n = (part.to_numpy() for part in contexts.flatten().flatten())
+    sizes = contexts.value_lengths().to_numpy()
+    fit = np.add.reduceat(profile[before] * n[:, None], np.cumsum(sizes) - sizes)
+    return fit.argmax(1), before, n, sizes
+
 
-    ``counts`` are the word counts of the same texts.  The driver receives at most
-    ``LEXICON`` words, 65,793 endings and one square table of symbols."""
+def class_counts(words: DataFrame, profile: np.ndarray) -> np.ndarray:
+    """How often each class follows each, once all words have moved to their likeliest class."""
+    size = len(profile)
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(size * size, dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                member, before, n, sizes = likeliest(batch["contexts"], profile)
+                np.add.at(table, before * size + np.repeat(member, sizes), n)
+        yield pa.RecordBatch.from_pydict({"pair": np.arange(size * size, dtype=np.int32), "n": table})
+
+    table = np.zeros(size * size)
+    for row in words.select("contexts").mapInArrow(step, "pair int, n bigint").groupBy("pair").agg(F.sum("n")).collect():
+        table[row[0]] = row[1]
+    return table.reshape(size, size)
+
+
+def move_words(words: DataFrame, table: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Sweep over all words until the likelihood hardly rises, from the class bigrams in ``table``.
+
+    Returns ``word``, ``n`` and ``class``, and the class bigrams that result."""
+    reached = -np.inf
+    for _ in range(SWEEPS):
+        share = (table.sum(1, keepdims=True) + 1) / (table.sum() + len(table))
+        profile = np.log((table + share) / (table.sum(0) + 1))
+        table = class_counts(words, profile)
+        likelihood = xlogx(table).sum() - xlogx(table.sum(0)).sum() - xlogx(table.sum(1)).sum()
+        if likelihood - reached <= LEAST_GAIN * abs(likelihood):
+            break
+        reached = likelihood
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                member = pa.array(likeliest(batch["contexts"], profile)[0], pa.int32())
+                yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], member], ["word", "n", "class"])
+
+    return words.mapInArrow(step, "word binary, n bigint, class int"), table
+
+
+def fit_class_model(texts: DataFrame, classes: int = CLASSES) -> tuple[ClassModel, DataFrame]:
+    """Cluster the words of ``texts`` into at most 256 ``classes`` and estimate all probabilities.
+
+    Returns the model, and ``word``, ``n`` and ``class`` of every word.  The driver receives
+    at most ``LEXICON`` words, 65,793 endings and square tables of symbols and classes."""
+    counts = saved(word_counts(texts), "word-counts")
     total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     # Whole steps of frequency, from the top, as long as their words fit.
     level = F.floor(F.log2("n") * 16)
@@ -203,19 +295,26 @@ def fit_class_model(texts: DataFrame, counts: DataFrame, classes: int = CLASSES)
     lexicon = Lexicon(words, numbers, endings[:ENDINGS], min(FREQUENT, len(words)))
 
     bigrams = symbol_bigrams(texts, lexicon)
-    member = exchange(bigrams, min(classes, lexicon.n_symbols))
-    one_hot = np.eye(member.max() + 1)[member]
-    follows, uses = one_hot.T @ bigrams @ one_hot, bigrams.sum(0)
-    per_class = uses @ one_hot
+    earlier = exchange(bigrams, min(classes, lexicon.n_symbols))
+    one_hot = np.eye(earlier.max() + 1)[earlier]
+    contexts = saved(word_contexts(texts, lexicon, earlier), "word-contexts")
+    moved, follows = move_words(contexts, one_hot.T @ bigrams @ one_hot)
+    moved = saved(moved, "word-classes")
+
+    per_class = follows.sum(0)
     share = (per_class + 1) / (per_class + 1).sum()
     transitions = (follows + share) / (follows.sum(1, keepdims=True) + 1)
-    emissions = (uses + 1) / (per_class + one_hot.sum(0))[member]
-    rest = [sizes[e] for e in lexicon.endings]
-    rest.append(sum((sizes[e] for e in endings[ENDINGS:]), np.zeros(2)))
-    emissions[lexicon.n_frequent :] /= np.array(rest).sum(1) + 1
-    return ClassModel(
-        lexicon, member, np.log10(transitions), np.log10(emissions), int(total.n or 0), total.v
+    totals = per_class + 1
+    for row in moved.groupBy("class").count().collect():
+        totals[row["class"]] += row["count"]
+    top = moved.where(level >= lowest).select("word", "class").toArrow()
+    class_of = dict(zip(top["word"].to_pylist(), top["class"].to_pylist()))
+    member = np.array([class_of[w] for w in words], dtype=np.int64)
+    unseen = np.log10(transitions @ (1 / totals))
+    model = ClassModel(
+        lexicon, earlier, member, np.log10(transitions), np.log10(totals), unseen, int(total.n or 0), total.v
     )
+    return model, moved
 
 
 def score_texts(docs: DataFrame, training: DataFrame, classes: int = CLASSES) -> DataFrame:
@@ -224,48 +323,55 @@ def score_texts(docs: DataFrame, training: DataFrame, classes: int = CLASSES) ->
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by word counts alone, with one
     added to each) and ``score`` (by the class model).  A null or empty text is one end."""
-    counts = saved(word_counts(training), "word-counts")
-    model = fit_class_model(training, counts, classes)
+    model, words_seen = fit_class_model(training, classes)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def step(rows: Iterator[tuple[list, ...]]) -> Iterator[dict[str, list]]:
         model = shared.value
         lexicon, size = model.lexicon, len(model.lexicon.words)
-        logs = np.concatenate([np.log10(lexicon.counts + 1), np.zeros(lexicon.n_symbols)])
-        start = model.member[lexicon.symbols[lexicon.look_up([END])]]
+        logs = np.log10(lexicon.counts + 1)
+        emissions = logs - model.totals[model.member]
         for ids, texts in rows:
             out: dict[str, list] = {k: [] for k in ("n_tokens", "n_known", "logs", "score", "rare")}
             for text in texts:
-                words = [*ascii_lower_words(text), END]
+                words = [END, *ascii_lower_words(text), END]
                 entries = lexicon.look_up(words)
-                symbols = lexicon.symbols[entries]
-                member = np.concatenate([start, model.member[symbols]])
-                known, counted = entries < size, logs[entries]
-                score = model.transitions[member[:-1], member[1:]].sum() + model.emissions[symbols].sum()
-                rare = Counter(words[i] for i in np.flatnonzero(~known))
-                out["n_tokens"].append(len(words))
-                out["n_known"].append(int(known.sum()))
-                out["logs"].append(float(counted.sum()))
-                out["score"].append(float(score + counted[symbols >= lexicon.n_frequent].sum()))
-                out["rare"].append([{"word": w, "times": n} for w, n in rare.items()])
+                before, entries = model.earlier[lexicon.symbols[entries[:-1]]], entries[1:]
+                known = entries < size
+                found, others = entries[known], np.flatnonzero(~known)
+                score = model.transitions[before[known], model.member[found]].sum() + emissions[found].sum()
+                rare = Counter(zip([words[i + 1] for i in others], before[others].tolist()))
+                out["n_tokens"].append(len(entries))
+                out["n_known"].append(len(found))
+                out["logs"].append(float(logs[found].sum()))
+                out["score"].append(float(score + model.unseen[before[others]].sum()))
+                out["rare"].append([{"word": w, "before": b, "times": n} for (w, b), n in rare.items()])
             yield {"doc_id": ids, **out}
 
     ddl = (
         "doc_id bigint, n_tokens bigint, n_known bigint, logs double, score double, "
-        "rare array<struct<word: binary, times: bigint>>"
+        "rare array<struct<word: binary, before: int, times: bigint>>"
     )
     scored = saved(
         map_slices(docs, ["doc_id", "text"], ddl, step).withColumn("row", F.monotonically_increasing_id()), "scores"
     )
+    # What a word outside the lexicon gains over an unseen one, but for its own count.
+    gains = (model.transitions - model.totals - model.unseen[:, None]).ravel()
+    gain = F.get(F.lit(gains), F.col("before") * len(model.totals) + F.col("class"))
+    count_log = F.log10(F.col("n") + 1)
     rare = (
         scored.select("row", F.explode("rare").alias("r"))
         .select("row", "r.*")
-        .join(counts, "word")
+        .join(words_seen, "word")
         .groupBy("row")
-        .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
+        .agg(
+            F.sum("times").alias("more"),
+            F.sum(F.col("times") * count_log).alias("more_logs"),
+            F.sum(F.col("times") * (count_log + gain)).alias("more_score"),
+        )
     )
-    more_logs = F.coalesce("more_logs", F.lit(0.0))
     smoothing = float(np.log10(model.train_tokens + model.distinct_tokens + 1))
+    none = F.lit(0.0)
     return (
         scored.drop("rare")
         .join(rare, "row", "left")
@@ -274,7 +380,7 @@ def score_texts(docs: DataFrame, training: DataFrame, classes: int = CLASSES) ->
             "n_tokens",
             (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
             F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
-            (F.col("logs") + more_logs - F.col("n_tokens") * smoothing).alias("base_score"),
-            (F.col("score") + more_logs).alias("score"),
+            (F.col("logs") + F.coalesce("more_logs", none) - F.col("n_tokens") * smoothing).alias("base_score"),
+            (F.col("score") + F.coalesce("more_score", none)).alias("score"),
         )
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm.batches import ascii_lower_words, tokenizer_file
-from ledgerline.llm.class_model import exchange, score_texts
+from ledgerline.llm.class_model import exchange, fit_class_model, score_texts
 from ledgerline.llm.language import fit_language_model, identify_language
 from ledgerline.llm.near_duplicates import group_near_duplicates
 from ledgerline.llm.packing import fullest, pack_documents
@@ -143,6 +143,25 @@ def test_language_model_counts_and_probabilities(spark, monkeypatch):
     assert 0 < single < 1 and single + 10 ** rows[len(texts)].score < 1
 
 
+def test_every_word_joins_the_class_of_its_contexts(spark, monkeypatch):
+    monkeypatch.setattr("ledgerline.llm.class_model.LEXICON", 20)
+    monkeypatch.setattr("ledgerline.llm.class_model.FREQUENT", 6)
+    rng = random.Random(6)
+    # Rare words with one ending: half of them follow "the", the others "we".
+    texts = [f"the n{i}x we v{i}x" for i in range(40) for _ in range(3)]
+    rng.shuffle(texts)
+    model, words = fit_class_model(documents(spark, texts), classes=4)
+    rows = {bytes(r["word"]).decode(): r for r in words.collect()}
+    nouns, verbs = ({r["class"] for w, r in rows.items() if w[:1] == first and w[-1:] == "x"} for first in "nv")
+    assert len(nouns) == len(verbs) == 1 and nouns != verbs
+    assert {w: r["n"] for w, r in rows.items()} == {"": 120, "the": 120, "we": 120} | {
+        f"{kind}{i}x": 3 for kind in "nv" for i in range(40)
+    }
+    for before, unseen in enumerate(model.unseen):  # all that can follow a class
+        seen = sum((r["n"] + 1) * 10 ** (model.transitions[before] - model.totals)[r["class"]] for r in rows.values())
+        assert seen + 10**unseen == pytest.approx(1)
+
+
 def test_language_model_without_training_texts(spark):
     docs = documents(spark, ODD)
     rows = score_texts(docs, docs.limit(0)).collect()

@@ -189,10 +189,12 @@ def word_contexts(texts: DataFrame, lexicon: Lexicon, earlier: np.ndarray) -> Da
 
     def step(rows: Iterator[tuple[list, ...]]) -> Iterator[dict[str, list]]:
         known, earlier = shared.value
-        marks = np.array([bytes([c]) for c in range(earlier.max() + 1)], dtype=object)
-        seen: Counter = Counter()  # words, each with the class before it as a last byte
+        size, classes = len(known.words), int(earlier.max()) + 1
+        marks = [bytes([c]) for c in range(classes)]
+        table = np.zeros(size * classes, dtype=np.int64)  # words of the lexicon by the class before
+        seen: Counter = Counter()  # other words, each with the class before it as a last byte
 
-        def counted() -> dict[str, list]:
+        def others() -> dict[str, list]:
             return {"word": [k[:-1] for k in seen], "before": [k[-1] for k in seen], "n": list(seen.values())}
 
         for (batch,) in rows:
@@ -200,12 +202,20 @@ def word_contexts(texts: DataFrame, lexicon: Lexicon, earlier: np.ndarray) -> Da
             for text in batch:
                 words += ascii_lower_words(text)
                 words.append(END)
-            before = marks[earlier[known.symbols[known.look_up(words[:-1])]]]
-            seen.update(map(add, words[1:], before.tolist()))
+            entries = known.look_up(words)
+            before, entries = earlier[known.symbols[entries[:-1]]], entries[1:]
+            inside = entries < size
+            np.add.at(table, entries[inside] * classes + before[inside], 1)
+            rare = np.flatnonzero(~inside)
+            seen.update(map(add, [words[i + 1] for i in rare], map(marks.__getitem__, before[rare])))
             if len(seen) > BUFFERED_WORDS:
-                yield counted()
+                yield others()
                 seen.clear()
-        yield counted()
+        yield others()
+        found = np.flatnonzero(table)
+        for at in range(0, len(found), BUFFERED_WORDS):
+            part = found[at : at + BUFFERED_WORDS]
+            yield {"word": [known.words[i] for i in part // classes], "before": part % classes, "n": table[part]}
 
     pairs = map_slices(texts, ["text"], "word binary, before int, n bigint", step)
     # One shuffle serves both groupings.

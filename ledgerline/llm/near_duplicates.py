@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import ascii_lower_words, map_slices, remembered
@@ -33,7 +33,7 @@ MIN_SHARED = 0.45
 LEAST_PERCENT = 80  # below this, RUN and MIN_SHARED would miss similar texts
 LONG_LIST = 16
 NO_SHINGLE = -1
-STEP = 1.08
+STEP = 1.6  # finer steps ask more often, coarser ones meet more texts in vain
 REMEMBERED_WORDS = 150_000
 BITMAP_BITS = 33_554_393  # a prime, so that regular ids spread over all bits
 
@@ -72,7 +72,10 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a ``digest`` of the whole set, and the ``sketch``."""
+    """``doc_id``, ``n_shingles``, a ``digest`` of the whole set, and the ``sketch``.
+
+    The sketch holds the upper halves of the smallest hashes, which are in the same order.
+    They only find pairs; the whole hashes confirm them."""
 
     def step(rows: Iterator[tuple[list, ...]]) -> Iterator[dict[str, list]]:
         for ids, texts in rows:
@@ -81,10 +84,10 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 "doc_id": ids,
                 "n_shingles": [len(s) for s in sets],
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "sketch": [s[:SKETCH] for s in sets],
+                "sketch": [(s[:SKETCH] >> 32).astype(np.int32) for s in sets],
             }
 
-    ddl = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>"
+    ddl = "doc_id bigint, n_shingles bigint, digest binary, sketch array<int>"
     return map_slices(docs, ["doc_id", "text"], ddl, step)
 
 
@@ -92,7 +95,8 @@ def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and all ``shingles`` of the documents named in ``ids``, a row per row of ``docs``.
 
     A bitmap of fixed size, one bit for each remainder of an id, tells which documents may be
-    named, so that few others are cut into shingles and shuffled."""
+    named.  The few others with the same remainder come along, which costs less than a shuffle
+    of all sets to drop them."""
     bit = F.pmod("doc_id", F.lit(BITMAP_BITS))
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 32).cast("int"))
     words = ids.groupBy(F.floor(bit / 32).alias("word")).agg(F.bit_or(mask).alias("bits"))
@@ -111,8 +115,7 @@ def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             }
 
     known = docs.where("doc_id is not null")
-    sets = map_slices(known, ["doc_id", "text"], "doc_id bigint, shingles array<bigint>", step)
-    return sets.join(ids, "doc_id", "left_semi")
+    return map_slices(known, ["doc_id", "text"], "doc_id bigint, shingles array<bigint>", step)
 
 
 def only(sets: DataFrame, ids: DataFrame) -> DataFrame:
@@ -126,9 +129,8 @@ def inverted_lists(texts: DataFrame) -> DataFrame:
     The runs go on from the last value to the first, so that tiny sets have as many."""
     ring = F.concat("sketch", F.slice("sketch", 1, RUN - 1))
     runs = F.transform(F.sequence(F.lit(1), F.size("sketch")), lambda at: F.xxhash64(F.slice(ring, at, RUN)))
-    postings = texts.select("doc_id", F.explode(F.array_distinct(runs)).alias("value"))
-    shared = postings.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    return postings.join(shared, "value")
+    postings = texts.select(F.explode(F.array_distinct(runs)).alias("value"), "doc_id")
+    return postings.withColumn("n", F.count("*").over(Window.partitionBy("value"))).where("n > 1")
 
 
 def alike(a: Column, b: Column) -> Column:

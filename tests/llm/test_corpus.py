@@ -9,7 +9,7 @@ import pytest
 from ledgerline.llm.batches import ascii_lower_words, tokenizer_file
 from ledgerline.llm.class_model import exchange, fit_class_model, score_texts
 from ledgerline.llm.language import fit_language_model, identify_language
-from ledgerline.llm.near_duplicates import group_near_duplicates
+from ledgerline.llm.near_duplicates import STEP, apart_links, group_near_duplicates, inverted_lists
 from ledgerline.llm.packing import fullest, pack_documents
 from ledgerline.llm.vector_search import build_index, search
 from tests.llm.odd_texts import ODD, documents
@@ -219,3 +219,34 @@ def test_few_or_no_vectors(spark):
     found = search(build_index(few), few.where("vec_id = 0")).collect()
     assert [(r["rank"], r.vec_id) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 1), (2, 2), (3, 3)]
     assert search(build_index(few.limit(0)), few.limit(0)).collect() == []
+
+
+def test_near_copies_far_from_their_centre_ask_rarely(spark):
+    """Variants of one text, made up for the test, at all distances from it."""
+    rng = random.Random(4)
+    rows = []
+    for doc_id in range(1, 60):
+        far = rng.sample(range(300), doc_id)
+        rows.append((0, doc_id, 300, 300, far))
+    spokes = spark.createDataFrame(rows, "hub long, doc_id long, size int, hub_size int, far array<long>")
+    roots = spark.createDataFrame([(0, 0)], "doc_id long, root long")
+    plan = apart_links(spokes, roots, 80)
+    steps = {int(np.log(len(far) + 1) / np.log(STEP)) for *_, far in rows}
+    assert len(steps) <= 10
+    pairs = {(r.a, r.b) for r in plan.collect()}
+    sets = {d: set(far) for _, d, _, _, far in rows}
+    want = set()
+    for a in sets:
+        for b in range(a + 1, 60):
+            differing = len(sets[a] ^ sets[b])
+            if (600 - differing) * 100 >= (600 + differing) * 80:
+                want.add((a, b))
+    assert pairs == want
+
+
+def test_inverted_lists_shuffle_their_entries_once(spark):
+    texts = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 5]), (3, [7, 8, 9])], "doc_id long, sketch array<int>")
+    lists = inverted_lists(texts)
+    assert sorted((r.doc_id, r.n) for r in lists.collect()) == [(1, 2), (2, 2)]
+    plan = lists._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Generate explode") == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 from functools import wraps
@@ -56,8 +57,14 @@ def map_slices(
 
 
 def forget() -> None:
-    """Drop what earlier operators left in this worker's memory."""
+    """Drop what earlier operators left in this worker's memory.
+
+    Freed memory goes back to the machine, since the executor needs it beside its workers."""
     _memory.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
 
 
 def map_rows(df: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -250,3 +252,22 @@ def test_inverted_lists_shuffle_their_entries_once(spark):
     assert sorted((r.doc_id, r.n) for r in lists.collect()) == [(1, 2), (2, 2)]
     plan = lists._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Generate explode") == 1
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/statm"), reason="reads the memory of a process from Linux")
+def test_forgotten_words_leave_the_process():
+    script = """
+from ledgerline.llm import batches
+
+def pages():
+    return int(open("/proc/self/statm").read().split()[1])
+
+words = batches.remembered(lambda: [[bytes(2000) for _ in range(2)] for _ in range(50_000)])()
+kept = [pair[1] for pair in words[::50]]  # small pieces in between keep the C library from shrinking
+full = pages()
+del words
+batches.forget()
+print(pages() / full)
+"""
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True)
+    assert float(done.stdout) < 0.5

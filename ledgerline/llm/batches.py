@@ -27,7 +27,7 @@ def remembered(make: Callable) -> Callable:
     def result(*args):
         key = (make.__qualname__, *args)
         if key not in _memory:
-            _memory.clear()
+            forget()
             _memory[key] = make(*args)
         return _memory[key]
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from ledgerline.llm.batches import map_slices, remembered
 from ledgerline.llm.token_count import byte_symbols
 
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 REMEMBERED = 500_000
 REMEMBERED_LENGTH = 40
 # Separators that some splitters take for white space and the vocabulary does not.
@@ -42,7 +42,8 @@ class WordTokenizer(dict):
     """Token ids (little-endian, unsigned 32-bit) of words under a vocabulary whose tokens
     never cross white space.
 
-    Words and their parts are remembered, up to a fixed number of each."""
+    Words are remembered, up to a fixed number.  The parts that they are cut into are words
+    too, so that both share one memory."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -50,7 +51,6 @@ class WordTokenizer(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.symbols = byte_symbols()
-        self.parts: dict[str, bytes] = {}
 
     def ids(self, text: str | None) -> bytes:
         if not text:
@@ -61,7 +61,8 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: str) -> bytes:
         if PLAIN.fullmatch(word) and "<|" not in word:
-            found = b"".join(map(self.part, PARTS.findall(word.lower())))
+            parts = PARTS.findall(word.lower())
+            found = self.part(word) if parts == [word] else b"".join(map(self.__getitem__, parts))
         else:
             found = self.encode(word)
         if len(word) <= REMEMBERED_LENGTH:
@@ -71,15 +72,8 @@ class WordTokenizer(dict):
         return found
 
     def part(self, part: str) -> bytes:
-        found = self.parts.get(part)
-        if found is None:
-            symbols = part if part.isascii() else part.encode().decode("latin-1").translate(self.symbols)
-            found = array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
-            if len(part) <= REMEMBERED_LENGTH:
-                if len(self.parts) >= REMEMBERED:
-                    self.parts.clear()
-                self.parts[part] = found
-        return found
+        symbols = part if part.isascii() else part.encode().decode("latin-1").translate(self.symbols)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids

@@ -8,6 +8,7 @@ import sys
 import numpy as np
 import pytest
 
+from ledgerline.llm import packing
 from ledgerline.llm.batches import ascii_lower_words, tokenizer_file
 from ledgerline.llm.class_model import exchange, fit_class_model, score_texts
 from ledgerline.llm.language import fit_language_model, identify_language
@@ -32,6 +33,15 @@ def test_fullest_finds_the_best_sum():
         assert sum(n * times for n, times in used.items()) == best
 
 
+def test_words_and_their_parts_share_one_memory(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 40)
+    tokenizer = packing.WordTokenizer(tokenizer_file("word_bpe_49k.json"))
+    for at in range(60):
+        tokenizer.ids("Word" + chr(97 + at % 26) * (at // 26 + 1) + ",")
+        held = len(tokenizer) + sum(len(v) for v in vars(tokenizer).values() if isinstance(v, dict))
+        assert held <= 40
+
+
 def test_packed_pieces_rebuild_every_document(spark):
     from tokenizers import Tokenizer
 

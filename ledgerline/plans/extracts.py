@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from ledgerline.functions.dates import month_label, timestamp_literal
-from ledgerline.functions.numeric import mean_money, ratio
+from ledgerline.functions.numeric import ratio
 from ledgerline.operators import incremental
-from ledgerline.operators.lod import attach, fixed, fixed_values
+from ledgerline.operators.lod import attach, fixed_values
 from ledgerline.plans.consolidation import consolidate_plan
 from ledgerline.plans.inputs import completed, merged_sales
 from ledgerline.schemas import ENRICHED, SALE_COLUMNS, SALES, SALES_STAMPED
@@ -179,68 +179,97 @@ def monthly_restatement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CUSTOMER_TEXTS = ["customer_name", "email", "city", "state", "country"]
+PRODUCT_FACTS = ["product_name", "category", "price", "cost"]
+
+
 def add_fixed_measures(fact: DataFrame) -> DataFrame:
     """The enriched fact with revenue, profit, order and customer measures of the customer,
     product, category, city, state, country, timestamp, month, quarter and year of each sale.
 
-    The fact is summed once per customer, per product and per timestamp.  Coarser levels are
-    sums of those rows and are attached to them, so the fact itself meets three tables only,
-    and a customer with a huge share of the sales is one row before any join."""
+    The fact is summed once per customer, per product and per timestamp, and coarser levels are
+    sums of those rows, so a customer with a huge share of the sales is one row before any join.  The attributes
+    of customers and products go with their measures, so that they are not shuffled with each
+    sale.  All tables to attach are staged, since Spark need not shuffle the rows that meet a
+    table known to be small."""
 
     def revenue(name: str, column: str = "revenue") -> dict[str, Column]:
         return {name: F.sum(column).cast("decimal(20,2)")}
 
-    summed = {"revenue": F.sum("total_amount"), "profits": F.sum("profit"), "priced": F.count("total_amount")}
-    customers = staged(
-        fixed_values(
-            fact,
-            ["customer_id", "city", "state", "country"],
-            summed
-            | {
-                "customer_orders": F.count(F.lit(1)),
-                "customer_first_sale": F.min("sale_date"),
-                "customer_last_sale": F.max("sale_date"),
-                "customer_avg_order": mean_money("total_amount"),
-            },
-        )
+    def version(columns: list[str]) -> Column:
+        """Tells apart rows of one key with different attributes."""
+        return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+    summed = {
+        "revenue": F.sum("total_amount"),
+        "profits": F.sum("profit"),
+        "priced": F.count("total_amount"),
+        "first_sale": F.min("sale_date"),
+    }
+    orders = {"orders": F.count(F.lit(1)), "last_sale": F.max("sale_date")}
+    customers = fixed_values(fact, ["customer_id", *CUSTOMER_TEXTS], summed | orders)
+    one = Window.partitionBy("customer_id")
+    customers = customers.withColumns(
+        {
+            "customer_version": version(CUSTOMER_TEXTS),
+            "customer_revenue": F.sum("revenue").over(one).cast("decimal(20,2)"),
+            "customer_profit": F.sum("profits").over(one).cast("decimal(32,2)"),
+            "customer_orders": F.sum("orders").over(one),
+            "customer_first_sale": F.min("first_sale").over(one),
+            "customer_last_sale": F.max("last_sale").over(one),
+            "customer_avg_order": ratio(F.sum("revenue").over(one), F.sum("priced").over(one)),
+        }
     )
-    customers = fixed(
-        customers,
-        [
-            (["state"], revenue("state_revenue") | {"state_customers": F.count("customer_id")}),
-            (["city"], {"city_avg_order": ratio(F.sum("revenue"), F.sum("priced"))}),
-            (["country"], {"country_profit": F.sum("profits").cast("decimal(32,2)")}),
-        ],
-    ).withColumnsRenamed({"revenue": "customer_revenue", "profits": "customer_profit"})
-
-    products = staged(
-        fixed_values(
-            fact,
-            ["product_id", "category"],
-            summed
-            | {
-                "product_units": F.sum("quantity"),
-                "product_first_sale": F.min("sale_date"),
-                "product_avg_price": mean_money("unit_price"),
-                "product_margin": ratio(F.sum("profit"), F.sum("total_amount")),
-            },
-        )
+    customers = staged(customers.drop("orders", "first_sale", "last_sale"))
+    places = {
+        "state": revenue("state_revenue") | {"state_customers": F.count_distinct("customer_id")},
+        "city": {"city_avg_order": ratio(F.sum("revenue"), F.sum("priced"))},
+        "country": {"country_profit": F.sum("profits").cast("decimal(32,2)")},
+    }
+    places = {level: staged(fixed_values(customers, [level], measures)) for level, measures in places.items()}
+    for level, values in places.items():
+        customers = attach(customers, values, [level])
+    customers = staged(customers)
+
+    units = {
+        "units": F.sum("quantity"),
+        "prices": F.sum("unit_price"),
+        "n_prices": F.count("unit_price"),
+    }
+    products = fixed_values(fact, ["product_id", *PRODUCT_FACTS], summed | units)
+    one = Window.partitionBy("product_id")
+    products = products.withColumns(
+        {
+            "product_version": version(PRODUCT_FACTS),
+            "product_revenue": F.sum("revenue").over(one).cast("decimal(20,2)"),
+            "product_units": F.sum("units").over(one),
+            "product_first_sale": F.min("first_sale").over(one),
+            "product_avg_price": ratio(F.sum("prices").over(one), F.sum("n_prices").over(one)),
+            "product_margin": ratio(F.sum("profits").over(one), F.sum("revenue").over(one)),
+        }
     )
     by_category = {
-        "category_products": F.count("product_id"),
+        "category_products": F.count_distinct("product_id"),
         "category_margin": ratio(F.sum("profits"), F.sum("revenue")),
     }
-    products = fixed(products, [(["category"], revenue("category_revenue") | by_category)])
-    products = products.withColumnRenamed("revenue", "product_revenue")
+    products = staged(products.drop("first_sale", *units))
+    categories = staged(fixed_values(products, ["category"], revenue("category_revenue") | by_category))
 
     periods = ["month", "quarter", "year"]
     dates = fixed_values(fact, ["sale_date"], {"revenue": F.sum("total_amount"), "date_orders": F.count(F.lit(1))})
-    dates = staged(dates.withColumns({p: F.date_trunc(p, "sale_date") for p in periods}))
-    dates = fixed(dates, [([p], revenue(f"{p}_revenue")) for p in periods])
-
-    rows = attach(fact, customers.drop("city", "state", "country", "priced"), ["customer_id"])
-    rows = attach(rows, products.drop("category", "profits", "priced"), ["product_id"])
-    rows = attach(rows, dates.drop("revenue", *periods), ["sale_date"])
+    dates = staged(dates)
+    by_period = dates.withColumns({p: F.date_trunc(p, "sale_date") for p in periods})
+
+    rows = fact.withColumns(
+        {"customer_version": version(CUSTOMER_TEXTS), "product_version": version(PRODUCT_FACTS)}
+    ).drop(*CUSTOMER_TEXTS, *PRODUCT_FACTS)
+    rows = attach(rows, dates.drop("revenue"), ["sale_date"])
+    rows = attach(rows, products.drop("revenue", "profits", "priced"), ["product_id", "product_version"])
+    rows = attach(rows, customers.drop("revenue", "profits", "priced"), ["customer_id", "customer_version"])
+    # Categories and periods are few, and need not travel with each sale.
+    rows = attach(rows, categories, ["category"]).withColumns({p: F.date_trunc(p, "sale_date") for p in periods})
+    for period in periods:
+        rows = attach(rows, staged(fixed_values(by_period, [period], revenue(f"{period}_revenue"))), [period])
     return rows.select(*fact.columns, *FIXED_MEASURES)
 
 
@@ -269,7 +298,7 @@ def precalculated_extract(spark: SparkSession, folder: str, output: str | None =
     extract; return the written rows.  The fact is built once and staged."""
     extract = add_fixed_measures(staged(consolidate_plan(spark, folder)))
     path = new_version_path(output or run_folder(spark, "precalculated_extract"))
-    extract.write.mode("errorifexists").parquet(path)
+    extract.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     commit(spark, path)
     return spark.read.schema(extract.schema).parquet(path)
 

@@ -25,7 +25,7 @@ def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a new run folder and read it from there, for plans that use it
     several times."""
     path = run_folder(df.sparkSession, "staged")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -15,6 +15,7 @@ from ledgerline.plans import extracts, reconciliation
 from ledgerline.plans.extracts import add_fixed_measures
 from ledgerline.plans.inputs import enriched_fact
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.versions import staged
 from tests.conftest import normalized, table_folder
 
 ROWS = "sale_id long, status string, last_modified timestamp_ntz"
@@ -98,3 +99,18 @@ def test_one_very_large_customer_is_summed_before_any_join(spark):
     total, orders = fact.agg(F.sum("total_amount"), F.count("*")).first()
     assert [tuple(r) for r in rows.select("customer_revenue", "state_revenue", "customer_orders", "state_customers").distinct().collect()] == [(total, total, orders, 1)]
     assert rows.count() == orders
+
+
+def test_sales_are_not_shuffled_to_meet_small_tables(spark):
+    fact = staged(enriched_fact(spark, table_folder("sf0.01")))
+    plan = add_fixed_measures(fact)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_sales_of_one_customer_in_two_cities_are_not_multiplied(spark):
+    fact = enriched_fact(spark, table_folder("sf0.01")).where("customer_id is not null")
+    fact = staged(fact.withColumn("city", F.when(F.col("sale_id") % 2 == 0, "x")))
+    rows = add_fixed_measures(fact)
+    assert rows.count() == fact.count()
+    orders = {r.customer_id: r["count"] for r in fact.groupBy("customer_id").count().collect()}
+    assert all(orders[r.customer_id] == r.customer_orders for r in rows.select("customer_id", "customer_orders").collect())

@@ -34,7 +34,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
-from ledgerline.operators.lod import attach
 from ledgerline.session import run_folder
 
 # The per-slice pass runs in Python workers, which need not have this package
@@ -100,11 +99,8 @@ def sequence(
     # Without an explicit slice count, adaptive execution merges adjacent range
     # partitions up to its advisory size; merged slices stay contiguous in the
     # order, which is all the offsets below rely on.
-    prepared = df.withColumns(held)
     partitioned = (
-        prepared.repartitionByRange(*order_by)
-        if slices is None
-        else prepared.repartitionByRange(slices, *order_by)
+        df.repartitionByRange(*order_by) if slices is None else df.repartitionByRange(slices, *order_by)
     )
     ranged = partitioned.sortWithinPartitions(*order_by).withColumn(_SLICE, F.spark_partition_id())
     out_schema = StructType(
@@ -117,9 +113,10 @@ def sequence(
     summaries_acc = spark.sparkContext.accumulator({}, _SliceSummaries())
     lookback = max(moving, 1) - 1
     local_pass = _make_local_pass(run_key, max(moving, 1), summaries_acc)
-    staged_plan = ranged.mapInArrow(local_pass, out_schema)
+    # The values are only held for the pass: neither the shuffle nor the stage table has them.
+    staged_plan = ranged.withColumns(held).mapInArrow(local_pass, out_schema)
     stage_path = run_folder(spark, "sequence")
-    staged_plan.write.parquet(stage_path)
+    staged_plan.write.option("compression", "zstd").parquet(stage_path)
     staged = spark.read.schema(out_schema).parquet(stage_path)
 
     # One summary per slice: their number is the slice count, a setting, not
@@ -188,12 +185,13 @@ def number_within(
     ``ordered`` comes from :func:`sequence` in any order, so it need not be sorted by group.
     Rows are numbered within blocks of neighbouring positions, and go on from the count of
     their group in all earlier blocks; so a group that holds most rows is spread over tasks."""
-    rows = ordered.withColumn("_block", F.floor(F.col(POS) / block_rows))
-    sizes = rows.groupBy("_block", *group).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_block", *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    local = F.row_number().over(Window.partitionBy("_block", *group).orderBy(POS))
-    numbered = attach(rows.withColumn("_local", local), starts, ["_block", *group])
+    # As one value, groups with nulls are equal too, and the join needs no shuffle of its own.
+    rows = ordered.withColumns({"_block": F.floor(F.col(POS) / block_rows), "_group": F.struct(*group)})
+    sizes = rows.groupBy("_block", "_group").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_block", "_group", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    local = F.row_number().over(Window.partitionBy("_block", "_group").orderBy(POS))
+    numbered = rows.withColumn("_local", local).join(starts, ["_block", "_group"])
     return numbered.select(*ordered.columns, (F.col("_start") + F.col("_local")).cast("int").alias(name))
 
 
@@ -325,9 +323,10 @@ def _make_local_pass(run_key: list[str], moving: int, summaries):
             else:
                 runloc = np.zeros(n, dtype=np.int64)
             figures = (idx, cum_v, cum_f, win_v, win_f, runloc.astype(np.int64))
+            rows = batch.drop_columns([_V, _F])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *map(pa.array, figures)],
-                names=[*batch.schema.names, _LOCAL, _RSUM, _RCNT, _WSUM, _WCNT, _RUNLOC],
+                [*rows.columns, *map(pa.array, figures)],
+                names=[*rows.schema.names, _LOCAL, _RSUM, _RCNT, _WSUM, _WCNT, _RUNLOC],
             )
             local += n
             rsum = int(cum_v[-1])

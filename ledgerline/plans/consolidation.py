@@ -32,7 +32,7 @@ from ledgerline.schemas import CUSTOMERS, ENRICHED, ENRICHED_COLUMNS, PRODUCTS,
 from ledgerline.session import run_folder
 from ledgerline.sources import csv as csv_io
 from ledgerline.sources.tables import Source, read_table
-from ledgerline.sources.versions import commit, new_version_path
+from ledgerline.sources.versions import commit, new_version_path, write_table
 from ledgerline.sources.warehouse import BatchResult, load_batch
 
 log = logging.getLogger(__name__)
@@ -188,12 +188,10 @@ def write_consolidation(
     products_seen = Observation("products")
     customers_path = f"{version}/customers"
     products_path = f"{version}/products"
-    clean_customers(spark, folder).observe(
-        customers_seen, F.count(F.lit(1)).alias("rows")
-    ).write.mode("errorifexists").parquet(customers_path)
-    clean_products(spark, folder).observe(
-        products_seen, F.count(F.lit(1)).alias("rows")
-    ).write.mode("errorifexists").parquet(products_path)
+    customers = clean_customers(spark, folder).observe(customers_seen, F.count(F.lit(1)).alias("rows"))
+    write_table(customers, customers_path)
+    products = clean_products(spark, folder).observe(products_seen, F.count(F.lit(1)).alias("rows"))
+    write_table(products, products_path)
 
     merged = Observation("merged_sales")
     unmatched = Observation("unmatched")
@@ -214,7 +212,7 @@ def write_consolidation(
         final, F.count(F.lit(1)).alias("rows")
     )
     fact_path = f"{version}/sales_enriched"
-    fact.write.mode("errorifexists").parquet(fact_path)
+    write_table(fact, fact_path)
 
     stages[("customers", "dedup")] = customers_seen.get["rows"]
     stages[("products", "dedup")] = products_seen.get["rows"]

@@ -17,7 +17,7 @@ from ledgerline.plans.consolidation import write_consolidation
 from ledgerline.plans.inputs import merged_customers, merged_products, merged_sales
 from ledgerline.session import run_folder
 from ledgerline.sources.tables import Source, read_table
-from ledgerline.sources.versions import commit, latest_committed, new_version_path, staged
+from ledgerline.sources.versions import commit, latest_committed, new_version_path, staged, write_table
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,8 @@ def merged_once(spark: SparkSession, folder: Source) -> Source:
     tables = {}
     for name, rows in merged.items():
         tables[f"{name}_a"] = staged(rows)
-        tables[f"{name}_b"] = spark.createDataFrame([], rows.schema)
+        # A limit of 0 is known to be empty when a report is planned, so nothing is merged again.
+        tables[f"{name}_b"] = tables[f"{name}_a"].limit(0)
     return tables
 
 
@@ -91,7 +92,7 @@ def publish(spark: SparkSession, folder: Source, output: str) -> DataFrame:
     log.info("checks of the consolidated tables")
     check_tables(*map(spark.read.parquet, (run.customers_path, run.products_path, run.fact_path)))
     for name, report in REPORTS.items():
-        report(spark, merged).write.mode("errorifexists").parquet(f"{version}/{PUBLISHED[name][0]}")
+        write_table(report(spark, merged), f"{version}/{PUBLISHED[name][0]}")
 
     totals = None
     for name, (path, revenue) in PUBLISHED.items():

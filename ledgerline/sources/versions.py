@@ -29,6 +29,11 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new table of a version; fails if there is one already."""
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+
+
 def new_version_path(output: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{output.rstrip('/')}/version={stamp}_{uuid.uuid4().hex[:8]}"

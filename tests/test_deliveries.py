@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerline.plans import consolidation, deliveries, publishing
+from ledgerline.plans.inputs import merged_sales
 from ledgerline.schemas import CUSTOMERS, SOURCE_SCHEMAS
 from ledgerline.sources.csv import export_tables, import_tables
 from ledgerline.sources.tables import read_table
@@ -133,6 +134,13 @@ def test_published_tables_equal_their_reports_and_totals(spark, tmp_path):
         assert totals[name].control_total == (tables[name].agg(F.sum(revenue)).first()[0] if revenue else None)
 
 
+def test_reports_over_merged_tables_do_not_merge_again(spark):
+    sales = merged_sales(spark, publishing.merged_once(spark, small_tables(spark)))
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert sorted(r.sale_id for r in sales.collect()) == [10, 11, 12]
+
+
 def test_a_run_that_fails_halfway_leaves_the_old_tables_current(spark, tmp_path, monkeypatch):
     output = str(tmp_path / "out")
     publishing.publish(spark, small_tables(spark), output)

@@ -13,7 +13,7 @@ from ledgerline.operators import quality, reconcile
 from ledgerline.operators.clean import clean_customers
 from ledgerline.operators.incremental import upsert
 from ledgerline.operators.merge import merge_sources, stack_sources
-from ledgerline.operators.windows import sequence
+from ledgerline.operators.windows import number_within, sequence
 from ledgerline.plans.checks import log_failed_checks
 from ledgerline.schemas import CUSTOMERS, SALES_STAMPED
 from ledgerline.sources.versions import latest_committed
@@ -107,6 +107,13 @@ def test_positions_of_far_timestamps(spark):
     assert found == {i: (pos, days[i], 2**60 + i) for i, pos in ((1, 0), (2, 1), (3, 2), (0, 3))}
 
 
+def test_numbers_go_on_over_blocks_in_groups_with_nulls(spark):
+    groups = ["a", None, "a", None, None, "b", "a", None]
+    rows = sequence(spark.createDataFrame(list(enumerate(groups)), "i long, g string"), [F.col("i")])
+    numbers = {r.i: r.n for r in number_within(rows, ["g"], "n", block_rows=3).collect()}
+    assert numbers == {i: groups[: i + 1].count(g) for i, g in enumerate(groups)}
+
+
 def test_a_running_sum_beyond_64_bits_fails(spark):
     rows = spark.createDataFrame([(i, 2**62) for i in range(3)], "i long, v long").coalesce(1)
     with pytest.raises(Exception, match="64 bits"):

@@ -210,6 +210,17 @@ def differences(spokes: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("hub", "doc_id", *sizes, far.alias("far")).dropDuplicates(["hub", "doc_id"])
 
 
+def across_groups(each: DataFrame) -> DataFrame:
+    """``hub``, ``doc_id``, ``shingle``, ``n`` (texts around the hub that have the shingle).
+
+    ``each`` has a row per shingle of a text, with the ``root`` of its group.  Only shingles
+    that texts of different groups have can lead to a new link, so the others are left out."""
+    holders = Window.partitionBy("hub", "shingle")
+    across = F.min("root").over(holders) < F.max("root").over(holders)
+    counted = each.select("*", F.count("*").over(holders).alias("n"), across.alias("across"))
+    return counted.where("across").select("hub", "doc_id", "shingle", "n")
+
+
 def apart_links(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between texts around one hub that no links join yet.
 
@@ -236,9 +247,8 @@ def apart_links(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
         F.min("m").alias("low"), F.max("m").alias("high"), F.max("size").alias("largest")
     )
 
-    each = placed.select("hub", "doc_id", F.explode("far").alias("shingle")).join(least, "hub", "left_semi")
-    common = each.groupBy("hub", "shingle").agg(F.count("*").alias("n")).where("n > 1")
-    ordered = each.join(common, ["hub", "shingle"]).groupBy("hub", "doc_id")
+    each = placed.select("hub", "doc_id", "root", F.explode("far").alias("shingle")).join(least, "hub", "left_semi")
+    ordered = across_groups(each).groupBy("hub", "doc_id")
     ordered = ordered.agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
     texts = placed.drop("far", "hub_root", "hub_size").join(least, "hub")
     texts = texts.join(ordered, ["hub", "doc_id"], "left").withColumn(

@@ -12,7 +12,7 @@ from ledgerline.llm import packing
 from ledgerline.llm.batches import ascii_lower_words, tokenizer_file
 from ledgerline.llm.class_model import exchange, fit_class_model, score_texts
 from ledgerline.llm.language import fit_language_model, identify_language
-from ledgerline.llm.near_duplicates import STEP, apart_links, group_near_duplicates, inverted_lists
+from ledgerline.llm.near_duplicates import STEP, across_groups, apart_links, group_near_duplicates, inverted_lists
 from ledgerline.llm.packing import fullest, pack_documents
 from ledgerline.llm.vector_search import build_index, search
 from tests.llm.odd_texts import ODD, documents
@@ -256,6 +256,13 @@ def test_near_copies_far_from_their_centre_ask_rarely(spark):
     assert pairs == want
 
 
+def test_shingles_of_one_group_are_left_out(spark):
+    rows = [(0, 1, 1, 7), (0, 2, 1, 7), (0, 3, 3, 8), (0, 1, 1, 8), (0, 3, 3, 9), (5, 3, 3, 7)]
+    counted = across_groups(spark.createDataFrame(rows, "hub long, doc_id long, root long, shingle long"))
+    assert sorted(map(tuple, counted.collect())) == [(0, 1, 8, 2), (0, 3, 8, 2)]
+    assert "Join" not in counted._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_inverted_lists_shuffle_their_entries_once(spark):
     texts = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 5]), (3, [7, 8, 9])], "doc_id long, sketch array<int>")
     lists = inverted_lists(texts)

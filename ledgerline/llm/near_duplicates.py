@@ -33,6 +33,7 @@ MIN_SHARED = 0.45
 LEAST_PERCENT = 80  # below this, RUN and MIN_SHARED would miss similar texts
 LONG_LIST = 16
 NO_SHINGLE = -1
+CODES = 32_749  # a prime that fits in 16 bits
 STEP = 1.6  # finer steps ask more often, coarser ones meet more texts in vain
 REMEMBERED_WORDS = 150_000
 BITMAP_BITS = 33_554_393  # a prime, so that regular ids spread over all bits
@@ -231,7 +232,8 @@ def apart_links(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     left out.  Texts are filed by how far they are from the hub, which tightens the bound.
 
     The shingles by which two texts differ from the hub also tell how far they are from each
-    other, so that the similarity of a pair is confirmed where it meets."""
+    other.  Entries carry them as short codes, which overrate what a pair shares but never
+    underrate it.  The few pairs left are confirmed with the shingles themselves."""
     slack = (100 - percent) / (100 + percent)
     root = roots.select("doc_id", "root")
     placed = (
@@ -254,6 +256,8 @@ def apart_links(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     texts = texts.join(ordered, ["hub", "doc_id"], "left").withColumn(
         "ranked", F.coalesce(F.col("ranked.shingle"), F.array().cast("array<bigint>"))
     )
+    codes = F.array_distinct(F.transform("ranked", lambda s: (s % CODES).cast("smallint")))
+    texts = texts.withColumn("codes", codes).withColumn("lost", F.size("ranked") - F.size("codes"))
     texts = saved(texts, "apart")
 
     def entries(partner: Column, bound: Column) -> Column:
@@ -269,7 +273,7 @@ def apart_links(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
 
     largest_partner = F.col("size") * 100 / percent
     filed = texts.select(
-        "hub", "step", "doc_id", "root", "size", "m", "ranked",
+        "hub", "step", "doc_id", "root", "size", "m", "codes", "lost",
         entries(F.col("least"), (F.col("size") + largest_partner) * slack).alias("shingle"),
     )
     bound = (F.col("size") + F.least(largest_partner, F.col("largest"))) * slack
@@ -278,16 +282,28 @@ def apart_links(spokes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
         .drop("step")
         .join(steps, "hub")
         .where((F.col("low") <= F.col("m") + bound + 1e-6) & (F.col("high") >= F.col("m") - bound - 1e-6))
-        .select("hub", "step", "doc_id", "root", "size", "m", "ranked", entries(F.col("low"), bound).alias("shingle"))
+        .select(
+            "hub", "step", "doc_id", "root", "size", "m", "codes", "lost",
+            entries(F.col("low"), bound).alias("shingle"),
+        )
     )
     near = F.abs(F.col("l.m") - F.col("r.m")) <= (F.col("l.size") + F.col("r.size")) * slack + 1e-6
     keys = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in ("hub", "step", "shingle")]
-    # Shingles that both texts have, or both lack, beside the hub do not set them apart.
-    sizes = (F.col("l.size") + F.col("r.size")).cast("bigint")
-    differing = F.col("l.m") + F.col("r.m") - 2 * F.size(F.array_intersect("l.ranked", "r.ranked"))
-    similar = (sizes - differing) * 100 >= (sizes + differing) * percent
-    met = asked.alias("l").join(filed.alias("r"), [*keys, F.col("l.root") != F.col("r.root"), near, similar])
-    return met.select(*paired(F.col("l.doc_id"), F.col("r.doc_id"))).distinct()
+
+    def similar(x: str, y: str, shared: Column) -> Column:
+        """Shingles that both texts have, or both lack, beside the hub do not set them apart."""
+        sizes = (F.col(f"{x}.size") + F.col(f"{y}.size")).cast("bigint")
+        differing = F.col(f"{x}.m") + F.col(f"{y}.m") - 2 * shared
+        return (sizes - differing) * 100 >= (sizes + differing) * percent
+
+    at_most = F.size(F.array_intersect("l.codes", "r.codes")) + F.least("l.lost", "r.lost")
+    likely = [F.col("l.root") != F.col("r.root"), near, similar("l", "r", at_most)]
+    met = asked.alias("l").join(filed.alias("r"), [*keys, *likely])
+    pairs = met.select("l.hub", *paired(F.col("l.doc_id"), F.col("r.doc_id"))).distinct()
+    text = F.struct("size", "m", "ranked")
+    both = pairs.join(texts.select("hub", F.col("doc_id").alias("a"), text.alias("x")), ["hub", "a"])
+    both = both.join(texts.select("hub", F.col("doc_id").alias("b"), text.alias("y")), ["hub", "b"])
+    return both.where(similar("x", "y", F.size(F.array_intersect("x.ranked", "y.ranked")))).select("a", "b").distinct()
 
 
 def near_links(docs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:

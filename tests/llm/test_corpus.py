@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import subprocess
 import sys
 
@@ -12,7 +13,7 @@ from ledgerline.llm import packing
 from ledgerline.llm.batches import ascii_lower_words, tokenizer_file
 from ledgerline.llm.class_model import exchange, fit_class_model, score_texts
 from ledgerline.llm.language import fit_language_model, identify_language
-from ledgerline.llm.near_duplicates import STEP, across_groups, apart_links, group_near_duplicates, inverted_lists
+from ledgerline.llm.near_duplicates import CODES, STEP, across_groups, apart_links, group_near_duplicates, inverted_lists
 from ledgerline.llm.packing import fullest, pack_documents
 from ledgerline.llm.vector_search import build_index, search
 from tests.llm.odd_texts import ODD, documents
@@ -263,6 +264,19 @@ def test_shingles_of_one_group_are_left_out(spark):
     assert "Join" not in counted._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_entries_carry_codes_that_lose_no_link(spark):
+    """Sets made up for the test, whose shingles nearly all have the same code."""
+    far = {1: range(0, 60), 2: range(3, 63), 3: range(40, 100), 4: range(200, 260)}
+    rows = [(0, d, 200, 200, [i * CODES for i in f]) for d, f in far.items()]
+    spokes = spark.createDataFrame(rows, "hub long, doc_id long, size int, hub_size int, far array<long>")
+    links = apart_links(spokes, spark.createDataFrame([(0, 0)], "doc_id long, root long"), 80)
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+    plan = links._jdf.queryExecution().sparkPlan().toString()
+    carried = re.findall(r"Generate explode.*, \[([^\]]*)\], false, \[shingle", plan)
+    assert len(carried) == 2
+    assert not any("ranked" in columns for columns in carried)
+
+
 def test_inverted_lists_shuffle_their_entries_once(spark):
     texts = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 5]), (3, [7, 8, 9])], "doc_id long, sketch array<int>")
     lists = inverted_lists(texts)
